@@ -1,0 +1,88 @@
+"""Every job with reference SQL returns exactly the SQL's rows at sf0.01."""
+
+from __future__ import annotations
+
+import pytest
+
+from clickmart.operators import attribution_sql, mart_sql, reports_sql, touches_sql, traffic_sql
+from clickmart.plans import attribution, dashboard, traffic
+from tests.helpers import assert_same_rows, duckdb_over
+
+# (job, reference SQL, whether the row order is part of the result)
+CASES = {
+    "last_paid_touch": (attribution.last_paid_touch, touches_sql.LAST_PAID_TOUCH_SQL, False),
+    "last_paid_touch_with_ties": (attribution.last_paid_touch_with_ties, touches_sql.LAST_PAID_TOUCH_WITH_TIES_SQL, False),
+    "attributed_leads": (attribution.attributed_leads, attribution_sql.ATTRIBUTED_LEADS_SQL, False),
+    "attributed_leads_with_ties": (attribution.attributed_leads_with_ties, attribution_sql.ATTRIBUTED_LEADS_WITH_TIES_SQL, False),
+    "top_attributed_leads": (dashboard.top_attributed_leads, attribution_sql.TOP_ATTRIBUTED_LEADS_SQL, True),
+    "top_attributed_leads_single_touch": (
+        attribution.top_attributed_leads_single_touch,
+        attribution_sql.TOP_ATTRIBUTED_LEADS_SINGLE_TOUCH_SQL,
+        True,
+    ),
+    "first_paid_touch_leads": (attribution.first_paid_touch_leads, attribution_sql.FIRST_PAID_TOUCH_LEADS_SQL, False),
+    "lead_attribution_status": (attribution.lead_attribution_status, attribution_sql.LEAD_ATTRIBUTION_STATUS_SQL, False),
+    "linear_attribution_by_campaign": (
+        attribution.linear_attribution_by_campaign,
+        attribution_sql.LINEAR_ATTRIBUTION_BY_CAMPAIGN_SQL,
+        False,
+    ),
+    "visitor_paths": (attribution.visitor_paths, attribution_sql.VISITOR_PATHS_SQL, False),
+    "daily_spend_vk": (dashboard.daily_spend_vk, mart_sql.DAILY_SPEND_VK_SQL, False),
+    "daily_spend_yandex": (dashboard.daily_spend_yandex, mart_sql.DAILY_SPEND_YANDEX_SQL, False),
+    "spend_feed_conflicts": (dashboard.spend_feed_conflicts, mart_sql.SPEND_FEED_CONFLICTS_SQL, False),
+    "spend_without_touch": (dashboard.spend_without_touch, mart_sql.SPEND_WITHOUT_TOUCH_SQL, False),
+    "campaign_daily": (dashboard.campaign_daily, mart_sql.CAMPAIGN_DAILY_SQL, False),
+    "campaign_daily_lead_keyed": (dashboard.campaign_daily_lead_keyed, mart_sql.CAMPAIGN_DAILY_LEAD_KEYED_SQL, False),
+    "top_campaign_days": (dashboard.top_campaign_days, mart_sql.TOP_CAMPAIGN_DAYS_SQL, True),
+    "top_campaign_days_lead_keyed": (dashboard.top_campaign_days_lead_keyed, mart_sql.TOP_CAMPAIGN_DAYS_LEAD_KEYED_SQL, True),
+    "dashboard_refresh": (dashboard.dashboard_refresh, mart_sql.CAMPAIGN_DAILY_SQL, False),
+    "visits_per_source": (traffic.visits_per_source, traffic_sql.VISITS_PER_SOURCE_SQL, False),
+    "paid_visits_per_source": (traffic.paid_visits_per_source, traffic_sql.PAID_VISITS_PER_SOURCE_SQL, False),
+    "weekly_paid_visits": (traffic.weekly_paid_visits, traffic_sql.WEEKLY_PAID_VISITS_SQL, True),
+    "daily_paid_visits": (traffic.daily_paid_visits, traffic_sql.DAILY_PAID_VISITS_SQL, True),
+    "daily_visits_wide": (traffic.daily_visits_wide, traffic_sql.DAILY_VISITS_WIDE_SQL, True),
+    "cumulative_visits": (traffic.cumulative_visits, traffic_sql.CUMULATIVE_VISITS_SQL, True),
+    "daily_unique_visitors": (traffic.daily_unique_visitors, traffic_sql.DAILY_UNIQUE_VISITORS_SQL, False),
+    "paid_organic_correlation": (traffic.paid_organic_correlation, traffic_sql.PAID_ORGANIC_CORRELATION_SQL, False),
+    "utm_tag_variants": (traffic.utm_tag_variants, traffic_sql.UTM_TAG_VARIANTS_SQL, False),
+    "funnel_by_channel": (dashboard.funnel_by_channel, reports_sql.FUNNEL_BY_CHANNEL_SQL, False),
+    "leads_by_channel": (dashboard.leads_by_channel, reports_sql.LEADS_BY_CHANNEL_SQL, False),
+    "purchases_by_channel": (dashboard.purchases_by_channel, reports_sql.PURCHASES_BY_CHANNEL_SQL, False),
+    "revenue_by_channel": (dashboard.revenue_by_channel, reports_sql.REVENUE_BY_CHANNEL_SQL, False),
+    "cumulative_spend": (dashboard.cumulative_spend, reports_sql.CUMULATIVE_SPEND_SQL, True),
+    "campaign_spend_vk": (dashboard.campaign_spend_vk, reports_sql.CAMPAIGN_SPEND_VK_SQL, True),
+    "campaign_spend_yandex": (dashboard.campaign_spend_yandex, reports_sql.CAMPAIGN_SPEND_YANDEX_SQL, True),
+    "spend_by_source": (dashboard.spend_by_source, reports_sql.SPEND_BY_SOURCE_SQL, False),
+    "campaign_roi": (dashboard.campaign_roi, reports_sql.CAMPAIGN_ROI_SQL, True),
+    "channel_daily_unit_costs": (dashboard.channel_daily_unit_costs, reports_sql.CHANNEL_DAILY_UNIT_COSTS_SQL, False),
+    "campaign_summary": (dashboard.campaign_summary, reports_sql.CAMPAIGN_SUMMARY_SQL, False),
+    "weekly_channel_funnel": (dashboard.weekly_channel_funnel, reports_sql.WEEKLY_CHANNEL_FUNNEL_SQL, False),
+    "kpi_summary": (dashboard.kpi_summary, reports_sql.KPI_SUMMARY_SQL, True),
+    "purchase_lag_histogram": (attribution.purchase_lag_histogram, reports_sql.PURCHASE_LAG_HISTOGRAM_SQL, True),
+    "purchase_lag_cumulative": (attribution.purchase_lag_cumulative, reports_sql.PURCHASE_LAG_CUMULATIVE_SQL, True),
+    "purchase_lag_by_channel": (attribution.purchase_lag_by_channel, reports_sql.PURCHASE_LAG_BY_CHANNEL_SQL, False),
+    "touch_week_cohorts": (attribution.touch_week_cohorts, reports_sql.TOUCH_WEEK_COHORTS_SQL, False),
+}
+
+
+@pytest.fixture(scope="module")
+def con(sf001):
+    return duckdb_over(sf001)
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sql(spark, sf001, con, name):
+    job, sql, ordered = CASES[name]
+    assert_same_rows(job(spark, sf001), con, sql, ordered=ordered)
+
+
+@pytest.fixture(scope="module")
+def odd_con(odd_dir):
+    return duckdb_over(odd_dir)
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sql_on_odd_rows(spark, odd_dir, odd_con, name):
+    job, sql, ordered = CASES[name]
+    assert_same_rows(job(spark, odd_dir), odd_con, sql, ordered=ordered)
