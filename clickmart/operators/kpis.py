@@ -32,13 +32,18 @@ KPI_NAMES = (
 _TOTALS = ("all_visits", "V", "L", "P", "C", "Cv", "Cy", "R", "Rv", "Ry")
 
 
-def kpi_totals(mart: DataFrame, sessions: DataFrame) -> DataFrame:
+def visit_count(sessions: DataFrame) -> DataFrame:
+    """One row: all_visits = session rows with a known visitor."""
+    return sessions.agg(F.count("visitor_id").alias("all_visits"))
+
+
+def kpi_totals_from(mart: DataFrame, visits: DataFrame) -> DataFrame:
     """One row of the additive totals behind the KPIs.
 
-    The session count and the mart sums are two one-row aggregates; they are
-    stacked with a union and folded by a second global aggregate, so no join
-    of any kind is needed. Spend covers only 'vk' and 'yandex' while revenue
-    and the funnel cover every channel.
+    ``visits`` is the one-row visit count. It and the mart sums are two
+    one-row aggregates, stacked with a union and folded by a second global
+    aggregate, so no join of any kind is needed. Spend covers only 'vk' and
+    'yandex' while revenue and the funnel cover every channel.
     """
     src, cost, rev = F.col("utm_source"), F.col("total_cost"), F.col("revenue")
     mart_sums = mart.agg(
@@ -53,19 +58,18 @@ def kpi_totals(mart: DataFrame, sessions: DataFrame) -> DataFrame:
         F.sum(F.when(src == "vk", rev)).alias("Rv"),
         F.sum(F.when(src == "yandex", rev)).alias("Ry"),
     )
-    visits = sessions.agg(
-        F.count("visitor_id").alias("all_visits"), *[F.lit(None).cast("long").alias(c) for c in _TOTALS[1:]]
+    counted = visits.select(
+        F.col("all_visits").cast("long").alias("all_visits"), *[F.lit(None).cast("long").alias(c) for c in _TOTALS[1:]]
     )
-    return visits.unionByName(mart_sums).agg(*[F.max(c).alias(c) for c in _TOTALS])
+    return counted.unionByName(mart_sums).agg(*[F.max(c).alias(c) for c in _TOTALS])
 
 
-def kpi_summary(mart: DataFrame, sessions: DataFrame) -> DataFrame:
-    """The 18 KPIs as rows of (parameter, value double), always 18 rows.
+def kpi_rows(totals: DataFrame) -> DataFrame:
+    """The 18 KPIs from the one-row totals, as rows of (parameter, value double).
 
     Ratios are exact and rounded half away from zero (percentages to 2
     places, unit costs to whole roubles); a zero or NULL divisor gives NULL.
     """
-    t = kpi_totals(mart, sessions)
     c = F.col
     values = {
         "all_visits": c("all_visits"),
@@ -87,5 +91,10 @@ def kpi_summary(mart: DataFrame, sessions: DataFrame) -> DataFrame:
         "roi_vk_pct": rounded_ratio((c("Rv") - c("Cv")) * 100, "Cv", 2),
         "roi_yandex_pct": rounded_ratio((c("Ry") - c("Cy")) * 100, "Cy", 2),
     }
-    wide = t.select(*[values[name].cast("double").alias(name) for name in KPI_NAMES])
+    wide = totals.select(*[values[name].cast("double").alias(name) for name in KPI_NAMES])
     return wide.unpivot([], list(KPI_NAMES), "parameter", "value")
+
+
+def kpi_summary(mart: DataFrame, sessions: DataFrame) -> DataFrame:
+    """The 18 KPIs over a mart and its session log: always 18 (parameter, value) rows."""
+    return kpi_rows(kpi_totals_from(mart, visit_count(sessions)))

@@ -1,0 +1,142 @@
+"""Per-visitor streaming state behind the live campaign mart.
+
+The mart is additive over visitors: each visitor's touch contributes one
+touch, its (touch, credited lead) pairs and their revenue to one mart key.
+A stateful operator keyed by visitor keeps the current touch and the
+visitor's leads; when new sessions or leads change the contribution, it
+emits the old contribution with negative sign and the new one with positive
+sign. Summing those deltas per mart key keeps the mart exact, even when a
+late paid session moves a touch to another day or campaign.
+
+Touch choice is an associative minimum (latest paid instant first, NULL
+time above all, then the smallest tags), so combining the stored touch with
+the best session of each new chunk gives the same touch as a full recompute.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+
+PURCHASE_STATUS = 142
+DAY_MICROS = 86_400_000_000
+
+# Rows entering the operator: sessions (kind 0) and leads (kind 1) of one visitor.
+EVENT_SCHEMA = (
+    "visitor_id string, kind int, at long, undated boolean, source string, medium string, "
+    "campaign string, lead_known boolean, status_id int, amount long"
+)
+STATE_SCHEMA = (
+    "touched boolean, undated boolean, at long, source string, medium string, campaign string, "
+    "lead_at array<long>, lead_known array<boolean>, lead_status array<int>, lead_amount array<long>"
+)
+DELTA_SCHEMA = (
+    "utm_source string, utm_medium string, utm_campaign string, day int, touches long, "
+    "visitors long, leads long, purchases long, revenue long, revenue_values long"
+)
+DELTA_COLUMNS = [c.split()[0] for c in DELTA_SCHEMA.split(", ")]
+
+
+def _none(v):
+    return None if v is None or (isinstance(v, float) and pd.isna(v)) else v
+
+
+def touch_rank(undated: bool, at, source, medium, campaign) -> tuple:
+    """Smaller is better: undated first, then later times, then smaller tags (NULLs last)."""
+    return (
+        0 if undated else 1,
+        0 if undated else -int(at),
+        source is None,
+        source or "",
+        medium is None,
+        medium or "",
+        campaign is None,
+        campaign or "",
+    )
+
+
+def _best_session(sessions: pd.DataFrame) -> tuple | None:
+    if sessions.empty:
+        return None
+    ranked = sessions.assign(
+        _dated=~sessions["undated"].astype(bool),
+        _neg=-sessions["at"].fillna(0),
+        _sn=sessions["source"].isna(),
+        _mn=sessions["medium"].isna(),
+        _cn=sessions["campaign"].isna(),
+    ).sort_values(
+        ["_dated", "_neg", "_sn", "source", "_mn", "medium", "_cn", "campaign"],
+        na_position="last",
+        kind="mergesort",
+    )
+    top = ranked.iloc[0]
+    undated = bool(top["undated"])
+    return (
+        undated,
+        None if undated else int(top["at"]),
+        _none(top["source"]),
+        _none(top["medium"]),
+        _none(top["campaign"]),
+    )
+
+
+def contribution(touch: tuple | None, leads: tuple[list, list, list, list], visitor_known: bool) -> tuple | None:
+    """The mart key and additive counts one visitor's touch contributes."""
+    if touch is None:
+        return None
+    undated, at, source, medium, campaign = touch
+    lead_at, lead_known, lead_status, lead_amount = leads
+    matched = [] if (undated or not visitor_known) else [i for i, t in enumerate(lead_at) if t >= at]
+    pairs = max(len(matched), 1)
+    amounts = [lead_amount[i] for i in matched if lead_amount[i] is not None]
+    return (
+        source,
+        medium,
+        campaign,
+        None if undated else at // DAY_MICROS,
+        1,
+        pairs if visitor_known else 0,
+        sum(1 for i in matched if lead_known[i]),
+        sum(1 for i in matched if lead_known[i] and lead_status[i] == PURCHASE_STATUS),
+        sum(amounts),
+        len(amounts),
+    )
+
+
+def _negate(row: tuple) -> tuple:
+    return (*row[:4], *[-v for v in row[4:]])
+
+
+def update_visitor(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """applyInPandasWithState function: fold new rows in and emit contribution deltas."""
+    visitor_known = key[0] is not None
+    if state.exists:
+        st = state.get
+        touch = (bool(st[1]), st[2], st[3], st[4], st[5]) if st[0] else None
+        leads = (list(st[6]), list(st[7]), list(st[8]), list(st[9]))
+    else:
+        touch, leads = None, ([], [], [], [])
+    old = contribution(touch, leads, visitor_known)
+    for chunk in chunks:
+        best = _best_session(chunk[chunk["kind"] == 0])
+        if best is not None and (touch is None or touch_rank(*best) < touch_rank(*touch)):
+            touch = best
+        new_leads = chunk[chunk["kind"] == 1]
+        if not new_leads.empty:
+            leads[0].extend(int(v) for v in new_leads["at"])
+            leads[1].extend(bool(v) for v in new_leads["lead_known"])
+            leads[2].extend(_none(v) if _none(v) is None else int(v) for v in new_leads["status_id"])
+            leads[3].extend(_none(v) if _none(v) is None else int(v) for v in new_leads["amount"])
+    new = contribution(touch, leads, visitor_known)
+    if touch is None:
+        state.update((False, None, None, None, None, None, *leads))
+    else:
+        state.update((True, *touch, *leads))
+    rows = []
+    if old != new:
+        if old is not None:
+            rows.append(_negate(old))
+        if new is not None:
+            rows.append(new)
+    yield pd.DataFrame(rows, columns=DELTA_COLUMNS, dtype=object)
