@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickmart.operators import attribution as attr
-from clickmart.operators import reports, touches
+from clickmart.operators import markov, propensity, reports, touches
 from clickmart.sources import read_table
 
 
@@ -99,3 +99,19 @@ def touch_week_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conversion of last paid touches per touch week and ad channel."""
     sessions = _sessions(spark, data_dir)
     return reports.touch_week_cohorts(touches.last_paid_touch(sessions), _leads(spark, data_dir))
+
+
+def markov_channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Channel credit from removal effects in a Markov chain over visitor paths."""
+    return markov.markov_channel_attribution(_sessions(spark, data_dir), _leads(spark, data_dir))
+
+
+def lead_purchase_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each credited lead's modelled chance of ending as a purchase.
+
+    Trains on closed leads outside the holdout (lead ids ending in 0 or 1),
+    then scores every credited lead: one row per distinct lead_id.
+    """
+    credited = attributed_leads(spark, data_dir)
+    model = propensity.train(credited)
+    return propensity.score(model, credited)
