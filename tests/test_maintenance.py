@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from clickmart.operators import crm
+from clickmart.operators.crm_sql import LEAD_UPSERT_SQL
 from clickmart.operators.quality_sql import DEDUPE_SESSIONS_SQL, SESSIONS_BY_DAY_SQL, VALIDATE_MARKETING_INPUTS_SQL
 from clickmart.plans import maintenance
 from clickmart.sources import SchemaMismatch
@@ -137,3 +138,7 @@ def test_lead_upsert_small_cases(spark):
         "1": ("1", "v1", t(2024, 1, 1), 500, "won", 142, t(2024, 1, 2)),
         "2": ("2", None, t(2024, 1, 3), None, "lost", 143, t(2024, 1, 3)),
     }
+
+
+def test_lead_upsert_matches_reference_sql(spark, data_dir, con, tmp_path):
+    assert_same_rows(maintenance.lead_upsert(spark, data_dir, str(tmp_path / "crm")), con, LEAD_UPSERT_SQL)
