@@ -96,19 +96,20 @@ def top_leads(attributed: DataFrame, k: int = 10) -> DataFrame:
     return attributed.orderBy(*order).limit(k)
 
 
-def lead_attribution_status(leads: DataFrame, touches: DataFrame) -> DataFrame:
+def lead_attribution_status(leads: DataFrame, touches: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Why each lead row is or is not credited, for reconciling lead totals.
 
     Status: 'missing_key' (no visitor or creation time, or an undated touch),
     'no_paid_touch', 'attributed' or 'before_touch'. The 'attributed' count
-    equals the row count of ``attributed_leads``.
+    equals the row count of ``attributed_leads``. ``carry`` names extra lead
+    columns to keep.
     """
     touch_side = touches.select(
         F.col("visitor_id").alias("_touch_visitor"),
         F.col("visit_date").alias("_touch_date"),
         F.lit(True).alias("_has_touch"),
     )
-    joined = leads.select("visitor_id", "lead_id", "created_at").join(
+    joined = leads.select("visitor_id", "lead_id", "created_at", *carry).join(
         touch_side, F.col("visitor_id") == F.col("_touch_visitor"), "left"
     )
     status = (
@@ -118,7 +119,84 @@ def lead_attribution_status(leads: DataFrame, touches: DataFrame) -> DataFrame:
         .when(F.col("_touch_date") <= F.col("created_at"), F.lit("attributed"))
         .otherwise(F.lit("before_touch"))
     )
-    return joined.select("visitor_id", "lead_id", "created_at", status.alias("status"))
+    return joined.select("visitor_id", "lead_id", "created_at", status.alias("status"), *carry)
+
+
+def lead_attribution_summary(status_rows: DataFrame) -> DataFrame:
+    """Lead rows, purchases and amounts per attribution status.
+
+    ``status_rows`` is ``lead_attribution_status`` carrying status_id and
+    amount. Columns: status, leads, purchases, amount, purchase_amount.
+    """
+    return status_rows.groupBy("status").agg(
+        F.count(F.lit(1)).alias("leads"),
+        F.count(F.when(F.col("status_id") == PURCHASE_STATUS, F.lit(1))).alias("purchases"),
+        F.sum("amount").alias("amount"),
+        F.sum(F.when(F.col("status_id") == PURCHASE_STATUS, F.col("amount"))).alias("purchase_amount"),
+    )
+
+
+def purchases_by_touch_tags(credited: DataFrame) -> DataFrame:
+    """Credited purchases and their amount per touch tags (utm_*)."""
+    return (
+        credited.filter(F.col("status_id") == PURCHASE_STATUS)
+        .groupBy("utm_source", "utm_medium", "utm_campaign")
+        .agg(F.count(F.lit(1)).alias("purchases"), F.sum("amount").alias("revenue"))
+    )
+
+
+def attribution_model_comparison(last_click: DataFrame, first_click: DataFrame, linear: DataFrame) -> DataFrame:
+    """Purchases and revenue per campaign tags under three attribution models side by side.
+
+    ``last_click`` and ``first_click`` are credited leads of the last and
+    first paid touch; ``linear`` is ``linear_attribution_by_campaign``. Tags
+    match exactly, NULL matching NULL. A model that never credits a campaign
+    leaves its columns NULL there.
+    """
+    utm = ("utm_source", "utm_medium", "utm_campaign")
+    last = purchases_by_touch_tags(last_click).select(
+        *[F.col(c).alias(f"l_{c}") for c in utm],
+        F.col("purchases").alias("last_click_purchases"),
+        F.col("revenue").alias("last_click_revenue"),
+    )
+    first = purchases_by_touch_tags(first_click).select(
+        *[F.col(c).alias(f"f_{c}") for c in utm],
+        F.col("purchases").alias("first_click_purchases"),
+        F.col("revenue").alias("first_click_revenue"),
+    )
+    lin = linear.select(
+        F.col("source").alias("n_utm_source"),
+        F.col("medium").alias("n_utm_medium"),
+        F.col("campaign").alias("n_utm_campaign"),
+        F.col("credited_purchases").alias("linear_purchases"),
+        F.col("credited_revenue").alias("linear_revenue"),
+    )
+
+    def same(a: str, b: str):
+        cond = None
+        for c in utm:
+            term = F.col(f"{a}_{c}").eqNullSafe(F.col(f"{b}_{c}"))
+            cond = term if cond is None else cond & term
+        return cond
+
+    lf = last.join(first, same("l", "f"), "full")
+    lf = lf.select(
+        *[F.coalesce(F.col(f"l_{c}"), F.col(f"f_{c}")).alias(f"k_{c}") for c in utm],
+        "last_click_purchases",
+        "last_click_revenue",
+        "first_click_purchases",
+        "first_click_revenue",
+    )
+    both = lf.join(lin, same("k", "n"), "full")
+    return both.select(
+        *[F.coalesce(F.col(f"k_{c}"), F.col(f"n_{c}")).alias(c) for c in utm],
+        "last_click_purchases",
+        "last_click_revenue",
+        "first_click_purchases",
+        "first_click_revenue",
+        "linear_purchases",
+        "linear_revenue",
+    )
 
 
 def linear_attribution_by_campaign(sessions: DataFrame, leads: DataFrame) -> DataFrame:

@@ -115,3 +115,22 @@ def lead_purchase_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     credited = attributed_leads(spark, data_dir)
     model = propensity.train(credited)
     return propensity.score(model, credited)
+
+
+def lead_attribution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lead rows, purchases and amounts per attribution status, for reconciliation."""
+    sessions = _sessions(spark, data_dir)
+    rows = attr.lead_attribution_status(
+        _leads(spark, data_dir), touches.last_paid_touch(sessions), carry=("status_id", "amount")
+    )
+    return attr.lead_attribution_summary(rows)
+
+
+def attribution_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases and revenue per campaign under last-click, first-click and linear credit."""
+    sessions, leads = _sessions(spark, data_dir), _leads(spark, data_dir)
+    return attr.attribution_model_comparison(
+        attr.attributed_leads(touches.last_paid_touch(sessions), leads),
+        attr.attributed_leads(touches.first_paid_touch(sessions), leads),
+        attr.linear_attribution_by_campaign(sessions, leads),
+    )

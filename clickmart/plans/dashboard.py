@@ -54,6 +54,12 @@ def daily_spend_yandex(spark: SparkSession, data_dir: str) -> DataFrame:
     return spend.daily_spend_yandex(read_inputs(spark, data_dir).ya_ads)
 
 
+def daily_spend_side_by_side(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both feeds' spend per tags and day side by side, NULL where a feed lacks the key."""
+    inputs = read_inputs(spark, data_dir)
+    return spend.spend_side_by_side(spend.daily_spend_vk(inputs.vk_ads), spend.daily_spend_yandex(inputs.ya_ads))
+
+
 def spend_feed_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Campaign-days with spend in both feeds."""
     inputs = read_inputs(spark, data_dir)

@@ -63,6 +63,13 @@ CASES = {
     "purchase_lag_cumulative": (attribution.purchase_lag_cumulative, reports_sql.PURCHASE_LAG_CUMULATIVE_SQL, True),
     "purchase_lag_by_channel": (attribution.purchase_lag_by_channel, reports_sql.PURCHASE_LAG_BY_CHANNEL_SQL, False),
     "touch_week_cohorts": (attribution.touch_week_cohorts, reports_sql.TOUCH_WEEK_COHORTS_SQL, False),
+    "lead_attribution_summary": (attribution.lead_attribution_summary, attribution_sql.LEAD_ATTRIBUTION_SUMMARY_SQL, False),
+    "attribution_model_comparison": (
+        attribution.attribution_model_comparison,
+        attribution_sql.ATTRIBUTION_MODEL_COMPARISON_SQL,
+        False,
+    ),
+    "daily_spend_side_by_side": (dashboard.daily_spend_side_by_side, mart_sql.DAILY_SPEND_SIDE_BY_SIDE_SQL, False),
 }
 
 
