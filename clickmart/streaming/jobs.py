@@ -237,22 +237,35 @@ COUNT_KEYS = [*UTM, "day"]
 COUNT_VALUES = visitor_state.DELTA_COLUMNS[4:]
 
 
+def touch_updates(spark: SparkSession, folders: StreamFolders) -> DataFrame:
+    """The stored last-paid-touch changelog read back as a stream of touch updates.
+
+    Each row is a visitor's new touch after some micro-batch of sessions: the
+    session log already reduced, map-side, to at most one row per visitor and
+    batch. A replayed batch may land its rows twice; taking the best touch
+    again changes nothing, so repeats are harmless downstream.
+    """
+    schema = T.StructType(
+        [*TOUCH_SCHEMA.fields, T.StructField(changelog.DELETED, T.BooleanType()), T.StructField(changelog.BATCH, T.LongType())]
+    )
+    reader = spark.readStream.schema(schema)
+    if folders.max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", folders.max_files_per_trigger)
+    return reader.parquet(folders.result("last_paid_touch"))
+
+
 def _visitor_events(spark: SparkSession, folders: StreamFolders) -> DataFrame:
-    sessions = (
-        read_stream(spark, folders, "sessions")
-        .filter(is_paid("medium"))
-        .select(
-            "visitor_id",
-            F.lit(0).alias("kind"),
-            ntz_micros("visit_date").alias("at"),
-            F.col("visit_date").isNull().alias("undated"),
-            "source",
-            "medium",
-            "campaign",
-            F.lit(None).cast("boolean").alias("lead_known"),
-            F.lit(None).cast("int").alias("status_id"),
-            F.lit(None).cast("long").alias("amount"),
-        )
+    touches = touch_updates(spark, folders).select(
+        "visitor_id",
+        F.lit(0).alias("kind"),
+        ntz_micros("visit_date").alias("at"),
+        F.col("visit_date").isNull().alias("undated"),
+        "source",
+        "medium",
+        "campaign",
+        F.lit(None).cast("boolean").alias("lead_known"),
+        F.lit(None).cast("int").alias("status_id"),
+        F.lit(None).cast("long").alias("amount"),
     )
     leads = (
         read_stream(spark, folders, "leads")
@@ -270,7 +283,7 @@ def _visitor_events(spark: SparkSession, folders: StreamFolders) -> DataFrame:
             "amount",
         )
     )
-    return sessions.unionByName(leads)
+    return touches.unionByName(leads)
 
 
 def _merge_counts(table_dir: str):
@@ -296,10 +309,18 @@ def _merge_counts(table_dir: str):
 def start_campaign_daily(spark: SparkSession, folders: StreamFolders) -> list[StreamingQuery]:
     """Keep the daily campaign mart current while all four inputs stream in.
 
-    Two queries: per-visitor attribution state emitting signed contribution
-    deltas that are summed into stored per-key counts, and the live spend of
-    both feeds. The mart is their join at read time (``campaign_daily``).
+    Three queries. (1) The live last paid touch: Spark's streaming
+    aggregation, combined map-side, so a visitor with a third of all sessions
+    still yields one touch update per batch. (2) Per-visitor attribution
+    state over those touch updates and the lead stream, emitting signed
+    contribution deltas that are summed into stored per-key counts. (3) The
+    live spend of both feeds. The mart is the join of (2) and (3) at read
+    time (``campaign_daily``). With the availableNow trigger the touch query
+    finishes before the state query reads its output.
     """
+    touch_queries = start_last_paid_touch(spark, folders)
+    if folders.trigger.get("availableNow"):
+        await_all(touch_queries)
     deltas = _visitor_events(spark, folders).groupBy("visitor_id").applyInPandasWithState(
         visitor_state.update_visitor,
         visitor_state.DELTA_SCHEMA,
@@ -315,7 +336,7 @@ def start_campaign_daily(spark: SparkSession, folders: StreamFolders) -> list[St
         .trigger(**folders.trigger)
         .start()
     )
-    return [counts, *start_daily_spend(spark, folders)]
+    return [*touch_queries, counts, *start_daily_spend(spark, folders)]
 
 
 def campaign_daily(spark: SparkSession, folders: StreamFolders) -> DataFrame:

@@ -10,7 +10,8 @@ late paid session moves a touch to another day or campaign.
 
 Touch choice is an associative minimum (latest paid instant first, NULL
 time above all, then the smallest tags), so combining the stored touch with
-the best session of each new chunk gives the same touch as a full recompute.
+the best candidate of each new chunk gives the same touch as a full
+recompute, and a candidate seen twice changes nothing.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ import pandas as pd
 PURCHASE_STATUS = 142
 DAY_MICROS = 86_400_000_000
 
-# Rows entering the operator: sessions (kind 0) and leads (kind 1) of one visitor.
+# Rows entering the operator: touch candidates (kind 0) and leads (kind 1) of one visitor.
 EVENT_SCHEMA = (
     "visitor_id string, kind int, at long, undated boolean, source string, medium string, "
     "campaign string, lead_known boolean, status_id int, amount long"
