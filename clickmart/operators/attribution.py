@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickmart.functions import PURCHASE_STATUS, is_paid
+from clickmart.session import work_dir
 
 LEAD_COLUMNS = ("lead_id", "created_at", "amount", "closing_reason", "status_id")
 ATTRIBUTED_COLUMNS = (
@@ -199,7 +200,7 @@ def attribution_model_comparison(last_click: DataFrame, first_click: DataFrame,
     )
 
 
-def linear_attribution_by_campaign(sessions: DataFrame, leads: DataFrame) -> DataFrame:
+def linear_attribution_by_campaign(sessions: DataFrame, leads: DataFrame, chunks: int | None = None) -> DataFrame:
     """Linear multi-touch credit: each purchase split equally over earlier paid visits.
 
     A purchase (status 142, known visitor and time) credits every paid session
@@ -207,38 +208,120 @@ def linear_attribution_by_campaign(sessions: DataFrame, leads: DataFrame) -> Dat
     purchase and amount/n of revenue (NULL amount counts 0). Purchases with no
     such session are not credited.
 
-    The (purchase, session) pairs are first counted per purchase instant and
-    tag triple, a map-side-combined aggregation, so a visitor with a huge
-    history collapses to one row per tag triple before shares are computed,
-    and the per-purchase total is a window over those few rows.
+    No (purchase, session) pairs are formed. With a visitor's sessions and
+    purchases in time order (sessions first at equal times), a purchase's n
+    is the running session count at it, and a session's credit is the sum of
+    1/n over the purchases after it: two running sums. They are computed in
+    chunks of a range partitioning on (visitor, time, tags), which splits
+    even one visitor with a third of all sessions over many tasks; per-chunk
+    totals carry each sum across a visitor's chunks. Repeated sessions are
+    counted into one row first, and only visitors with purchases take part.
     Columns: source, medium, campaign, credited_purchases, credited_revenue.
     """
+    spark = sessions.sparkSession
     purchases = (
         leads.filter(
             (F.col("status_id") == PURCHASE_STATUS)
             & F.col("visitor_id").isNotNull()
             & F.col("created_at").isNotNull()
         )
-        .groupBy(F.col("visitor_id").alias("_buyer"), "created_at")
+        .groupBy("visitor_id", F.col("created_at").alias("at"))
         .agg(
-            F.count(F.lit(1)).alias("_purchases"),
-            F.sum(F.coalesce(F.col("amount"), F.lit(0))).alias("_amount"),
+            F.count(F.lit(1)).alias("_w"),
+            F.sum(F.coalesce(F.col("amount"), F.lit(0))).alias("_a"),
         )
     )
-    paid = sessions.filter(is_paid("medium") & F.col("visit_date").isNotNull()).select(
-        "visitor_id", "visit_date", "source", "medium", "campaign"
+    buyers = purchases.select("visitor_id").distinct()
+    visits = (
+        sessions.filter(is_paid("medium") & F.col("visit_date").isNotNull() & F.col("visitor_id").isNotNull())
+        .groupBy("visitor_id", F.col("visit_date").alias("at"), "source", "medium", "campaign")
+        .agg(F.count(F.lit(1)).alias("_m"))
+        .join(buyers, "visitor_id", "left_semi")
     )
-    pairs = purchases.join(
-        paid, (F.col("_buyer") == F.col("visitor_id")) & (F.col("visit_date") <= F.col("created_at")), "inner"
+    events = visits.select(
+        "visitor_id", "at", F.lit(0).alias("_kind"), "source", "medium", "campaign", "_m",
+        F.lit(0).cast("long").alias("_w"), F.lit(0).cast("long").alias("_a"),
+    ).unionByName(
+        purchases.select(
+            "visitor_id", "at", F.lit(1).alias("_kind"),
+            F.lit(None).cast("string").alias("source"), F.lit(None).cast("string").alias("medium"),
+            F.lit(None).cast("string").alias("campaign"), F.lit(0).cast("long").alias("_m"), "_w", "_a",
+        )
+    )
+    order = ["at", "_kind", "source", "medium", "campaign"]
+    n_chunks = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    work_dir(spark)
+    # Materialized so every use below sees the same chunk of each row.
+    chunked = (
+        events.repartitionByRange(n_chunks, "visitor_id", *order)
+        .withColumn("_chunk", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    in_chunk = Window.partitionBy("visitor_id", "_chunk").orderBy(*order)
+    per_visitor = Window.partitionBy("visitor_id").orderBy("_chunk")
+
+    sessions_before = (
+        chunked.groupBy("visitor_id", "_chunk")
+        .agg(F.sum("_m").alias("_chunk_sessions"))
+        .select(
+            "visitor_id",
+            "_chunk",
+            F.coalesce(
+                F.sum("_chunk_sessions").over(per_visitor.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+            ).alias("_carry_n"),
+        )
+    )
+    n = F.col("_carry_n") + F.sum("_m").over(in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    credited = (F.col("_kind") == 1) & (F.col("_n") > 0)
+    shares = chunked.join(sessions_before, ["visitor_id", "_chunk"]).withColumn("_n", n).select(
+        "visitor_id",
+        "_chunk",
+        *order,
+        "_m",
+        F.when(credited, F.col("_w") / F.col("_n")).otherwise(F.lit(0.0)).alias("_q"),
+        F.when(credited, F.col("_a") / F.col("_n")).otherwise(F.lit(0.0)).alias("_r"),
     )
-    per_tag = pairs.groupBy("_buyer", "created_at", "_purchases", "_amount", "source", "medium", "campaign").agg(
-        F.count(F.lit(1)).alias("_k")
+    shares_after = (
+        shares.groupBy("visitor_id", "_chunk")
+        .agg(F.sum("_q").alias("_cq"), F.sum("_r").alias("_cr"))
+        .select(
+            "visitor_id",
+            "_chunk",
+            F.coalesce(F.sum("_cq").over(per_visitor.rowsBetween(1, Window.unboundedFollowing)), F.lit(0.0)).alias(
+                "_later_q"
+            ),
+            F.coalesce(F.sum("_cr").over(per_visitor.rowsBetween(1, Window.unboundedFollowing)), F.lit(0.0)).alias(
+                "_later_r"
+            ),
+        )
+    )
+    rest_of_chunk = in_chunk.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    per_session = (
+        shares.select(
+            "visitor_id",
+            "_chunk",
+            "_kind",
+            "source",
+            "medium",
+            "campaign",
+            "_m",
+            F.sum("_q").over(rest_of_chunk).alias("_own_q"),
+            F.sum("_r").over(rest_of_chunk).alias("_own_r"),
+        )
+        .filter(F.col("_kind") == 0)
+        .join(shares_after, ["visitor_id", "_chunk"])
+        .select(
+            "source",
+            "medium",
+            "campaign",
+            (F.col("_m") * (F.col("_own_q") + F.col("_later_q"))).alias("_credit"),
+            (F.col("_m") * (F.col("_own_r") + F.col("_later_r"))).alias("_revenue"),
+        )
+        .filter(F.col("_credit") > 0)
     )
-    shares = per_tag.withColumn("_n", F.sum("_k").over(Window.partitionBy("_buyer", "created_at")))
-    weight = F.col("_k").cast("double") / F.col("_n").cast("double")
-    return shares.groupBy("source", "medium", "campaign").agg(
-        F.sum(weight * F.col("_purchases")).alias("credited_purchases"),
-        F.sum(weight * F.col("_amount")).alias("credited_revenue"),
+    return per_session.groupBy("source", "medium", "campaign").agg(
+        F.sum("_credit").alias("credited_purchases"),
+        F.sum("_revenue").alias("credited_revenue"),
     )
 
 

@@ -112,3 +112,40 @@ def test_top_campaign_days_layout(daily):
     top = mart.top_campaign_days(daily, 15)
     assert top.columns[:3] == ["visit_date", "visitors_count", "utm_source"]
     assert [r.revenue for r in top.collect()] == [1200, 300, None, None]
+
+
+def _brute_force_linear(session_rows, lead_rows):
+    """Linear credit by listing every (purchase, earlier paid visit) pair."""
+    credit, revenue = {}, {}
+    for visitor, _, at, amount, _, status in lead_rows:
+        if status != 142 or visitor is None or at is None:
+            continue
+        earlier = [
+            (s, m, c)
+            for v, t, s, m, c in session_rows
+            if v == visitor and t is not None and t <= at and m is not None and m != "organic"
+        ]
+        for key in earlier:
+            credit[key] = credit.get(key, 0.0) + 1.0 / len(earlier)
+            revenue[key] = revenue.get(key, 0.0) + (amount or 0) / len(earlier)
+    return {k: (round(credit[k], 9), round(revenue[k], 9)) for k in credit}
+
+
+def test_linear_credit_matches_pairs_for_a_hot_visitor(spark):
+    from tests.fixtures import leads_df, sessions_df
+
+    # Made-up history: visitor 'hot' has most of the visits, repeated rows,
+    # visits at the same instant as a purchase, and purchases spread between
+    # them, so its rows fall into many range chunks.
+    sessions = [("hot", f"2023-06-{1 + i % 20:02d} {i % 24:02d}:00:00", ["vk", "yandex"][i % 2], "cpc", f"c{i % 3}")
+                for i in range(120)]
+    sessions += sessions[:10]
+    sessions += [("hot", "2023-06-10 05:00:00", "google", "organic", None), ("cold", "2023-06-02 01:00:00", "vk", "cpc", "c0")]
+    leads = [("hot", str(i), f"2023-06-{2 + i * 3:02d} 05:00:00", 100 * i if i % 2 else None, "won", 142) for i in range(6)]
+    leads += [("hot", "x", "2023-06-12 05:00:00", 50, None, 143), ("cold", "y", "2023-06-01 00:00:00", 70, "won", 142)]
+    to_ts = lambda rows, k: [tuple(dt.datetime.fromisoformat(v) if j == k else v for j, v in enumerate(r)) for r in rows]
+    expected = _brute_force_linear(to_ts(sessions, 1), to_ts(leads, 2))
+    got = attr.linear_attribution_by_campaign(sessions_df(spark, sessions), leads_df(spark, leads), chunks=7)
+    rows = {(r.source, r.medium, r.campaign): (round(r.credited_purchases, 9), round(r.credited_revenue, 9))
+            for r in got.collect()}
+    assert rows == expected

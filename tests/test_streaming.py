@@ -16,17 +16,17 @@ from clickmart.streaming.jobs import StreamFolders
 from tests.fixtures import LEAD_ROWS, SESSION_ROWS, VK_ROWS, YA_ROWS, ads_df, leads_df, sessions_df
 from tests.helpers import rows_of
 
-# Made-up arrivals: in round 1 visitor 'a' is only known from its 1 June
+# Made-up arrivals: in the first landing visitor 'a' is only known from its 1 June
 # VK visit; its 2 June Yandex visit and a later 9 June paid visit of 'c'
-# arrive late in round 2 and move both touches to other days.
-ROUND_1_SESSIONS = [r for r in SESSION_ROWS if not (r[0] == "a" and r[1].startswith("2023-06-02"))]
-ROUND_2_SESSIONS = [
+# arrive late in the second landing and move both touches to other days.
+FIRST_LANDING_SESSIONS = [r for r in SESSION_ROWS if not (r[0] == "a" and r[1].startswith("2023-06-02"))]
+SECOND_LANDING_SESSIONS = [
     ("a", "2023-06-02 10:00:00", "yandex", "cpc", "x"),
     ("c", "2023-06-09 09:00:00", "vk", "cpm", "z"),
     (None, "2023-06-09 10:00:00", "vk", "cpc", "x"),
     ("g", None, "vk", "cpc", "x"),
 ]
-ROUND_2_LEADS = [("c", "6", "2023-06-10 09:00:00", 900, "won", 142), ("g", "7", "2023-06-10 09:00:00", 50, None, 143)]
+SECOND_LANDING_LEADS = [("c", "6", "2023-06-10 09:00:00", 900, "won", 142), ("g", "7", "2023-06-10 09:00:00", 50, None, 143)]
 
 
 def _key(row):
@@ -45,7 +45,7 @@ def _land(df, folders, table):
 
 
 def test_campaign_mart_follows_late_sessions(spark, folders):
-    s1, l1 = sessions_df(spark, ROUND_1_SESSIONS), leads_df(spark, LEAD_ROWS)
+    s1, l1 = sessions_df(spark, FIRST_LANDING_SESSIONS), leads_df(spark, LEAD_ROWS)
     vk, ya = ads_df(spark, VK_ROWS), ads_df(spark, YA_ROWS)
     for df, table in ((s1, "sessions"), (l1, "leads"), (vk, "vk_ads"), (ya, "ya_ads")):
         _land(df, folders, table)
@@ -53,7 +53,7 @@ def test_campaign_mart_follows_late_sessions(spark, folders):
     expected = build_mart(MarketingInputs(s1, l1, vk, ya))
     assert sorted(rows_of(jobs.campaign_daily(spark, folders)), key=_key) == sorted(rows_of(expected), key=_key)
 
-    s2, l2 = sessions_df(spark, ROUND_2_SESSIONS), leads_df(spark, ROUND_2_LEADS)
+    s2, l2 = sessions_df(spark, SECOND_LANDING_SESSIONS), leads_df(spark, SECOND_LANDING_LEADS)
     _land(s2, folders, "sessions")
     _land(l2, folders, "leads")
     # A restart from the checkpoints reads only the new files.
@@ -69,11 +69,11 @@ def test_campaign_mart_follows_late_sessions(spark, folders):
 
 
 def test_live_touch_and_traffic(spark, folders):
-    _land(sessions_df(spark, ROUND_1_SESSIONS), folders, "sessions")
+    _land(sessions_df(spark, FIRST_LANDING_SESSIONS), folders, "sessions")
     jobs.await_all(jobs.start_last_paid_touch(spark, folders) + jobs.start_daily_paid_visits(spark, folders))
-    _land(sessions_df(spark, ROUND_2_SESSIONS), folders, "sessions")
+    _land(sessions_df(spark, SECOND_LANDING_SESSIONS), folders, "sessions")
     jobs.await_all(jobs.start_last_paid_touch(spark, folders) + jobs.start_daily_paid_visits(spark, folders))
-    everything = sessions_df(spark, ROUND_1_SESSIONS + ROUND_2_SESSIONS)
+    everything = sessions_df(spark, FIRST_LANDING_SESSIONS + SECOND_LANDING_SESSIONS)
     assert sorted(rows_of(jobs.last_paid_touch_current(spark, folders)), key=_key) == sorted(
         rows_of(touches.last_paid_touch(everything)), key=_key
     )
