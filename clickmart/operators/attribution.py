@@ -105,22 +105,29 @@ def lead_attribution_status(leads: DataFrame, touches: DataFrame, carry: tuple[s
     equals the row count of ``attributed_leads``. ``carry`` names extra lead
     columns to keep.
     """
-    touch_side = touches.select(
+    touch_side = touches.filter(F.col("visitor_id").isNotNull()).select(
         F.col("visitor_id").alias("_touch_visitor"),
         F.col("visit_date").alias("_touch_date"),
         F.lit(True).alias("_has_touch"),
     )
-    joined = leads.select("visitor_id", "lead_id", "created_at", *carry).join(
+    rows = leads.select("visitor_id", "lead_id", "created_at", *carry)
+    # Leads without a visitor can match no touch; they skip the shuffle
+    # instead of all hashing to one join task.
+    unkeyed = rows.filter(F.col("visitor_id").isNull()).select(
+        "visitor_id", "lead_id", "created_at", F.lit("missing_key").alias("status"), *carry
+    )
+    joined = rows.filter(F.col("visitor_id").isNotNull()).join(
         touch_side, F.col("visitor_id") == F.col("_touch_visitor"), "left"
     )
     status = (
-        F.when(F.col("visitor_id").isNull() | F.col("created_at").isNull(), F.lit("missing_key"))
+        F.when(F.col("created_at").isNull(), F.lit("missing_key"))
         .when(F.col("_has_touch").isNull(), F.lit("no_paid_touch"))
         .when(F.col("_touch_date").isNull(), F.lit("missing_key"))
         .when(F.col("_touch_date") <= F.col("created_at"), F.lit("attributed"))
         .otherwise(F.lit("before_touch"))
     )
-    return joined.select("visitor_id", "lead_id", "created_at", status.alias("status"), *carry)
+    keyed = joined.select("visitor_id", "lead_id", "created_at", status.alias("status"), *carry)
+    return keyed.unionByName(unkeyed)
 
 
 def lead_attribution_summary(status_rows: DataFrame) -> DataFrame:

@@ -5,6 +5,13 @@ Each micro-batch writes only the keys it changed, as one folder
 that vanished. Readers keep, per key, the row of the latest batch. Writing a
 batch folder with overwrite makes a replayed batch (after a restart) land on
 the same folder, so every batch applies exactly once.
+
+Every ``compact_every`` batches the live rows are also stored whole as a
+snapshot ``<table>/_snapshots/upto=<n>``. Readers start from the latest
+complete snapshot and read only the batch folders after it, so reading cost
+follows the live table and the recent batches, not the job's whole history.
+Batch folders are kept, so a snapshot that is missing or half written only
+makes readers fall back to an earlier one.
 """
 
 from __future__ import annotations
@@ -15,18 +22,87 @@ from pyspark.sql import types as T
 
 BATCH = "batch_id"
 DELETED = "_deleted"
+SNAPSHOTS = "_snapshots"
+DEFAULT_COMPACT_EVERY = 20
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return fs.exists(hpath)
+
+
+def _numbered_children(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """The numbers n of the sub-folders named ``<prefix><n>`` (one listing, not recursive)."""
+    fs, hpath = _fs(spark, folder)
+    if not fs.exists(hpath):
+        return []
+    found = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix) and name[len(prefix):].isdigit():
+            found.append(int(name[len(prefix):]))
+    return sorted(found)
+
+
+def _table(table_dir: str) -> str:
+    return table_dir.rstrip("/")
+
+
+def _snapshot_path(table_dir: str, upto: int) -> str:
+    return f"{_table(table_dir)}/{SNAPSHOTS}/upto={upto}"
 
 
 def write_changes(changes: DataFrame, table_dir: str, batch_id: int, deleted: Column | None = None) -> None:
     """Store the changed rows of one batch (with an optional tombstone flag)."""
     flag = deleted if deleted is not None else F.lit(False)
-    changes.withColumn(DELETED, flag).write.mode("overwrite").parquet(f"{table_dir.rstrip('/')}/{BATCH}={batch_id}")
+    changes.withColumn(DELETED, flag).write.mode("overwrite").parquet(f"{_table(table_dir)}/{BATCH}={batch_id}")
+
+
+def _latest_snapshot(spark: SparkSession, table_dir: str, below: int | None) -> int | None:
+    """The newest complete snapshot numbered below ``below`` (any when None)."""
+    for upto in reversed(_numbered_children(spark, f"{_table(table_dir)}/{SNAPSHOTS}", "upto=")):
+        if below is not None and upto >= below:
+            continue
+        if path_exists(spark, f"{_snapshot_path(table_dir, upto)}/_SUCCESS"):
+            return upto
+    return None
+
+
+def _live_rows(
+    spark: SparkSession, table_dir: str, schema: T.StructType, keys: list[str], upto_batch: int | None, snapshot_below: int | None
+) -> DataFrame:
+    full = T.StructType([*schema.fields, T.StructField(DELETED, T.BooleanType()), T.StructField(BATCH, T.LongType())])
+    snapshot = _latest_snapshot(spark, table_dir, snapshot_below)
+    batches = [
+        n
+        for n in _numbered_children(spark, table_dir, f"{BATCH}=")
+        if (snapshot is None or n > snapshot) and (upto_batch is None or n <= upto_batch)
+    ]
+    parts = []
+    if snapshot is not None:
+        parts.append(
+            spark.read.schema(schema)
+            .parquet(_snapshot_path(table_dir, snapshot))
+            .select(*schema.fieldNames(), F.lit(False).alias(DELETED), F.lit(snapshot).cast("long").alias(BATCH))
+        )
+    if batches:
+        paths = [f"{_table(table_dir)}/{BATCH}={n}" for n in batches]
+        parts.append(spark.read.schema(full).option("basePath", _table(table_dir)).parquet(*paths))
+    if not parts:
+        return spark.createDataFrame([], schema)
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part)
+    values = [f.name for f in schema.fields if f.name not in keys]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values, DELETED), BATCH).alias("_row"))
+    live = latest.filter(~F.col(f"_row.{DELETED}"))
+    return live.select(*keys, *[F.col(f"_row.{v}").alias(v) for v in values]).select(*schema.fieldNames())
 
 
 def read_current(
@@ -41,13 +117,24 @@ def read_current(
     ``upto_batch`` ignores later batches, which lets a replayed batch rebuild
     its input state from the batches before it.
     """
-    full = T.StructType([*schema.fields, T.StructField(DELETED, T.BooleanType()), T.StructField(BATCH, T.LongType())])
-    if not path_exists(spark, table_dir):
-        return spark.createDataFrame([], schema)
-    rows = spark.read.schema(full).parquet(table_dir)
-    if upto_batch is not None:
-        rows = rows.filter(F.col(BATCH) <= upto_batch)
-    values = [f.name for f in schema.fields if f.name not in keys]
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values, DELETED), BATCH).alias("_row"))
-    live = latest.filter(~F.col(f"_row.{DELETED}"))
-    return live.select(*keys, *[F.col(f"_row.{v}").alias(v) for v in values]).select(*schema.fieldNames())
+    below = None if upto_batch is None else upto_batch + 1
+    return _live_rows(spark, table_dir, schema, keys, upto_batch, below)
+
+
+def compact(
+    spark: SparkSession,
+    table_dir: str,
+    schema: T.StructType,
+    keys: list[str],
+    batch_id: int,
+    every: int = DEFAULT_COMPACT_EVERY,
+) -> None:
+    """Store the live rows up to ``batch_id`` as a snapshot when ``batch_id`` is a multiple of ``every``.
+
+    The snapshot is built from earlier snapshots and batches only, so a
+    replayed batch rebuilds the same snapshot.
+    """
+    if every <= 0 or batch_id <= 0 or batch_id % every:
+        return
+    live = _live_rows(spark, table_dir, schema, keys, batch_id, batch_id)
+    live.write.mode("overwrite").parquet(_snapshot_path(table_dir, batch_id))

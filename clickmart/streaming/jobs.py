@@ -42,6 +42,7 @@ class StreamFolders:
     checkpoints: str
     trigger: dict = field(default_factory=lambda: {"availableNow": True})
     max_files_per_trigger: int | None = None
+    compact_every: int = changelog.DEFAULT_COMPACT_EVERY
 
     def table(self, name: str) -> str:
         return f"{self.landing.rstrip('/')}/{name}"
@@ -61,20 +62,22 @@ def read_stream(spark: SparkSession, folders: StreamFolders, name: str) -> DataF
     return reader.parquet(folders.table(name))
 
 
-def _keyed_sink(spark: SparkSession, table_dir: str):
+def _keyed_sink(table_dir: str, schema: T.StructType, keys: list[str], compact_every: int):
     def sink(batch: DataFrame, batch_id: int) -> None:
         changelog.write_changes(batch, table_dir, batch_id)
+        changelog.compact(batch.sparkSession, table_dir, schema, keys, batch_id, compact_every)
 
     return sink
 
 
-def _start_keyed(updates: DataFrame, folders: StreamFolders, name: str) -> StreamingQuery:
+def _start_keyed(
+    updates: DataFrame, folders: StreamFolders, name: str, schema: T.StructType, keys: list[str]
+) -> StreamingQuery:
     """Run an aggregation in update mode, storing changed keys per batch."""
-    spark = updates.sparkSession
     return (
         updates.writeStream.outputMode("update")
         .queryName(f"clickmart_{name}")
-        .foreachBatch(_keyed_sink(spark, folders.result(name)))
+        .foreachBatch(_keyed_sink(folders.result(name), schema, keys, folders.compact_every))
         .option("checkpointLocation", folders.checkpoint(name))
         .trigger(**folders.trigger)
         .start()
@@ -101,7 +104,7 @@ def start_visits_per_source(spark: SparkSession, folders: StreamFolders) -> list
         .groupBy(traffic_source("source").alias("source"))
         .agg(F.count("visitor_id").alias("visitors_count"))
     )
-    return [_start_keyed(counts, folders, "visits_per_source")]
+    return [_start_keyed(counts, folders, "visits_per_source", VISITS_SCHEMA, ["source"])]
 
 
 def visits_per_source(spark: SparkSession, folders: StreamFolders) -> DataFrame:
@@ -125,7 +128,7 @@ def start_daily_paid_visits(spark: SparkSession, folders: StreamFolders) -> list
         .groupBy(F.to_date("visit_date").alias("visit_date"), ad_channel("source").alias("smc"))
         .agg(F.count("visitor_id").alias("visitors_count"))
     )
-    return [_start_keyed(counts, folders, "daily_paid_visits")]
+    return [_start_keyed(counts, folders, "daily_paid_visits", DAILY_PAID_SCHEMA, ["visit_date", "smc"])]
 
 
 def daily_paid_visits(spark: SparkSession, folders: StreamFolders) -> DataFrame:
@@ -154,7 +157,7 @@ def start_last_paid_touch(spark: SparkSession, folders: StreamFolders) -> list[S
     state store; a late paid session with a later time replaces it.
     """
     touches = last_paid_touch(read_stream(spark, folders, "sessions"))
-    return [_start_keyed(touches, folders, "last_paid_touch")]
+    return [_start_keyed(touches, folders, "last_paid_touch", TOUCH_SCHEMA, ["visitor_id"])]
 
 
 def last_paid_touch_current(spark: SparkSession, folders: StreamFolders) -> DataFrame:
@@ -215,7 +218,7 @@ def start_daily_spend(spark: SparkSession, folders: StreamFolders) -> list[Strea
         F.sum(F.when(F.col("_feed") == "vk", F.col("daily_spent"))).alias("sum_vk"),
         F.sum(F.when(F.col("_feed") == "yandex", F.col("daily_spent"))).alias("sum_ya"),
     )
-    return [_start_keyed(sums, folders, "daily_spend")]
+    return [_start_keyed(sums, folders, "daily_spend", SPEND_SCHEMA, SPEND_KEYS)]
 
 
 def daily_spend(spark: SparkSession, folders: StreamFolders) -> DataFrame:
@@ -286,7 +289,7 @@ def _visitor_events(spark: SparkSession, folders: StreamFolders) -> DataFrame:
     return touches.unionByName(leads)
 
 
-def _merge_counts(table_dir: str):
+def _merge_counts(table_dir: str, compact_every: int):
     """foreachBatch sink: add one batch of contribution deltas to the stored counts."""
 
     def sink(deltas: DataFrame, batch_id: int) -> None:
@@ -302,6 +305,7 @@ def _merge_counts(table_dir: str):
             *[(F.coalesce(before[c], F.lit(0)) + change[f"d_{c}"]).alias(c) for c in COUNT_VALUES],
         )
         changelog.write_changes(merged, table_dir, batch_id, deleted=F.col("touches") <= 0)
+        changelog.compact(spark, table_dir, COUNTS_SCHEMA, COUNT_KEYS, batch_id, compact_every)
 
     return sink
 
@@ -331,7 +335,7 @@ def start_campaign_daily(spark: SparkSession, folders: StreamFolders) -> list[St
     counts = (
         deltas.writeStream.outputMode("append")
         .queryName("clickmart_campaign_counts")
-        .foreachBatch(_merge_counts(folders.result("campaign_counts")))
+        .foreachBatch(_merge_counts(folders.result("campaign_counts"), folders.compact_every))
         .option("checkpointLocation", folders.checkpoint("campaign_counts"))
         .trigger(**folders.trigger)
         .start()

@@ -33,10 +33,13 @@ def _key(row):
     return repr(row)
 
 
-@pytest.fixture()
-def folders(tmp_path):
+@pytest.fixture(params=[changelog.DEFAULT_COMPACT_EVERY, 1], ids=["rare-snapshots", "snapshot-every-batch"])
+def folders(tmp_path, request):
     return StreamFolders(
-        landing=str(tmp_path / "landing"), results=str(tmp_path / "results"), checkpoints=str(tmp_path / "ck")
+        landing=str(tmp_path / "landing"),
+        results=str(tmp_path / "results"),
+        checkpoints=str(tmp_path / "ck"),
+        compact_every=request.param,
     )
 
 
@@ -92,3 +95,36 @@ def test_changelog_replayed_batch_applies_once(spark, tmp_path):
     assert current == sorted([("a", 5), (None, 2)], key=_key)
     before = rows_of(changelog.read_current(spark, table, schema, ["k"], upto_batch=0))
     assert sorted(before, key=_key) == sorted([("a", 1), (None, 2)], key=_key)
+
+
+def test_snapshots_give_the_same_rows_as_the_whole_log(spark, tmp_path):
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
+    table = str(tmp_path / "t")
+    batches = [
+        [("a", 1), (None, 2), ("b", 3)],
+        [("a", 5), ("b", 0)],
+        [("c", 7)],
+        [("b", 4), (None, 0)],
+        [("a", 6)],
+    ]
+    expected_after = []
+    live: dict = {}
+    for n, rows in enumerate(batches):
+        changelog.write_changes(spark.createDataFrame(rows, schema), table, n, deleted=F.col("v") == 0)
+        changelog.compact(spark, table, schema, ["k"], n, every=2)
+        for k, v in rows:
+            if v == 0:
+                live.pop(k, None)
+            else:
+                live[k] = v
+        expected_after.append(sorted(live.items(), key=_key))
+    assert changelog.path_exists(spark, f"{table}/{changelog.SNAPSHOTS}/upto=2/_SUCCESS")
+    assert changelog.path_exists(spark, f"{table}/{changelog.SNAPSHOTS}/upto=4/_SUCCESS")
+    assert sorted(rows_of(changelog.read_current(spark, table, schema, ["k"])), key=_key) == expected_after[-1]
+    for n, expected in enumerate(expected_after):
+        got = rows_of(changelog.read_current(spark, table, schema, ["k"], upto_batch=n))
+        assert sorted(got, key=_key) == expected
+    # A replayed batch rebuilds its snapshot from the batches before it.
+    changelog.write_changes(spark.createDataFrame(batches[4], schema), table, 4, deleted=F.col("v") == 0)
+    changelog.compact(spark, table, schema, ["k"], 4, every=2)
+    assert sorted(rows_of(changelog.read_current(spark, table, schema, ["k"])), key=_key) == expected_after[-1]
