@@ -196,14 +196,15 @@ def frequent_campaigns(sessions: DataFrame, share: float = 0.01) -> DataFrame:
     """Tag triples carrying at least ``share`` of all paid session rows.
 
     Counting per triple is a map-side-combined aggregation whose output is
-    one row per distinct triple, so the counts are exact at no extra cost;
-    the total comes from the same small table. Columns: source, medium,
-    campaign, sessions_est.
+    one row per distinct triple, so the counts are exact at no extra cost.
+    The total is a scalar subquery over those counts, computed once and
+    read by every count partition, instead of gathering every triple into
+    one window task. Columns: source, medium, campaign, sessions_est.
     """
     counts = (
         sessions.filter(is_paid("medium"))
         .groupBy("source", "medium", "campaign")
         .agg(F.count(F.lit(1)).alias("sessions_est"))
     )
-    total = F.sum("sessions_est").over(Window.partitionBy())
-    return counts.withColumn("_total", total).filter(F.col("sessions_est") >= F.col("_total") * share).drop("_total")
+    total = counts.agg(F.sum("sessions_est")).scalar()
+    return counts.filter(F.col("sessions_est") >= total * share)
