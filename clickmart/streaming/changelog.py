@@ -50,6 +50,11 @@ def _numbered_children(spark: SparkSession, folder: str, prefix: str) -> list[in
     return sorted(found)
 
 
+def batch_ids(spark: SparkSession, table_dir: str) -> list[int]:
+    """The batch numbers stored under a table folder, ascending."""
+    return _numbered_children(spark, table_dir, f"{BATCH}=")
+
+
 def _table(table_dir: str) -> str:
     return table_dir.rstrip("/")
 
@@ -81,7 +86,7 @@ def _live_rows(
     snapshot = _latest_snapshot(spark, table_dir, snapshot_below)
     batches = [
         n
-        for n in _numbered_children(spark, table_dir, f"{BATCH}=")
+        for n in batch_ids(spark, table_dir)
         if (snapshot is None or n > snapshot) and (upto_batch is None or n <= upto_batch)
     ]
     parts = []

@@ -21,14 +21,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from clickmart.functions import ad_channel, is_paid, ntz_micros, one_feed_cost, traffic_source
+from clickmart.functions import ad_channel, is_paid, one_feed_cost, traffic_source
 from clickmart.operators import kpis
 from clickmart.operators.attribution import as_utm, credit_leads
 from clickmart.operators.touches import last_paid_touch
 from clickmart.sources import TABLES, read_table
-from clickmart.streaming import changelog, visitor_state
+from clickmart.streaming import changelog, visitor_totals
 
 UTM = ["utm_source", "utm_medium", "utm_campaign"]
 
@@ -227,17 +226,9 @@ def daily_spend(spark: SparkSession, folders: StreamFolders) -> DataFrame:
 
 # --- campaign mart ------------------------------------------------------------------------
 
-COUNTS_SCHEMA = T.StructType(
-    [
-        T.StructField("utm_source", T.StringType()),
-        T.StructField("utm_medium", T.StringType()),
-        T.StructField("utm_campaign", T.StringType()),
-        T.StructField("day", T.IntegerType()),
-        *[T.StructField(c, T.LongType()) for c in visitor_state.DELTA_COLUMNS[4:]],
-    ]
-)
-COUNT_KEYS = [*UTM, "day"]
-COUNT_VALUES = visitor_state.DELTA_COLUMNS[4:]
+COUNTS_SCHEMA = visitor_totals.COUNTS_SCHEMA
+COUNT_KEYS = visitor_totals.COUNT_KEYS
+COUNT_VALUES = visitor_totals.COUNT_VALUES
 
 
 def touch_updates(spark: SparkSession, folders: StreamFolders) -> DataFrame:
@@ -258,15 +249,16 @@ def touch_updates(spark: SparkSession, folders: StreamFolders) -> DataFrame:
 
 
 def _visitor_events(spark: SparkSession, folders: StreamFolders) -> DataFrame:
+    """Touch updates (kind 0) and dated leads of known visitors (kind 1) as one stream."""
     touches = touch_updates(spark, folders).select(
-        "visitor_id",
         F.lit(0).alias("kind"),
-        ntz_micros("visit_date").alias("at"),
-        F.col("visit_date").isNull().alias("undated"),
+        "visitor_id",
+        "visit_date",
         "source",
         "medium",
         "campaign",
-        F.lit(None).cast("boolean").alias("lead_known"),
+        F.lit(None).cast("string").alias("lead_id"),
+        F.lit(None).cast("timestamp_ntz").alias("created_at"),
         F.lit(None).cast("int").alias("status_id"),
         F.lit(None).cast("long").alias("amount"),
     )
@@ -274,38 +266,39 @@ def _visitor_events(spark: SparkSession, folders: StreamFolders) -> DataFrame:
         read_stream(spark, folders, "leads")
         .filter(F.col("visitor_id").isNotNull() & F.col("created_at").isNotNull())
         .select(
-            "visitor_id",
             F.lit(1).alias("kind"),
-            ntz_micros("created_at").alias("at"),
-            F.lit(False).alias("undated"),
+            "visitor_id",
+            F.lit(None).cast("timestamp_ntz").alias("visit_date"),
             F.lit(None).cast("string").alias("source"),
             F.lit(None).cast("string").alias("medium"),
             F.lit(None).cast("string").alias("campaign"),
-            F.col("lead_id").isNotNull().alias("lead_known"),
+            "lead_id",
+            "created_at",
             "status_id",
             "amount",
         )
     )
-    return touches.unionByName(leads)
-
-
-def _merge_counts(table_dir: str, compact_every: int):
-    """foreachBatch sink: add one batch of contribution deltas to the stored counts."""
-
-    def sink(deltas: DataFrame, batch_id: int) -> None:
-        spark = deltas.sparkSession
-        change = deltas.groupBy(*COUNT_KEYS).agg(*[F.sum(c).alias(f"d_{c}") for c in COUNT_VALUES])
-        before = changelog.read_current(spark, table_dir, COUNTS_SCHEMA, COUNT_KEYS, upto_batch=batch_id - 1)
-        cond = None
-        for k in COUNT_KEYS:
-            term = change[k].eqNullSafe(before[k])
-            cond = term if cond is None else cond & term
-        merged = change.join(before, cond, "left").select(
-            *[change[k] for k in COUNT_KEYS],
-            *[(F.coalesce(before[c], F.lit(0)) + change[f"d_{c}"]).alias(c) for c in COUNT_VALUES],
-        )
-        changelog.write_changes(merged, table_dir, batch_id, deleted=F.col("touches") <= 0)
-        changelog.compact(spark, table_dir, COUNTS_SCHEMA, COUNT_KEYS, batch_id, compact_every)
+    return touches.unionByName(leads).select(*visitor_totals.EVENT_COLUMNS)
+
+
+def _mart_tables(folders: StreamFolders) -> dict[str, str]:
+    return {
+        "touches": folders.result("mart_touches"),
+        "leads": folders.result("mart_leads"),
+        "contributions": folders.result("mart_contributions"),
+        "counts": folders.result("campaign_counts"),
+    }
+
+
+def _mart_sink(tables: dict[str, str], compact_every: int):
+    """foreachBatch sink: revise the affected visitors' contributions and the per-key counts."""
+
+    def sink(events: DataFrame, batch_id: int) -> None:
+        events.persist()
+        try:
+            visitor_totals.apply_batch(events, tables, batch_id, compact_every)
+        finally:
+            events.unpersist()
 
     return sink
 
@@ -315,27 +308,22 @@ def start_campaign_daily(spark: SparkSession, folders: StreamFolders) -> list[St
 
     Three queries. (1) The live last paid touch: Spark's streaming
     aggregation, combined map-side, so a visitor with a third of all sessions
-    still yields one touch update per batch. (2) Per-visitor attribution
-    state over those touch updates and the lead stream, emitting signed
-    contribution deltas that are summed into stored per-key counts. (3) The
-    live spend of both feeds. The mart is the join of (2) and (3) at read
-    time (``campaign_daily``). With the availableNow trigger the touch query
-    finishes before the state query reads its output.
+    still yields one touch update per batch. (2) A micro-batch job over those
+    touch updates and the lead stream that revises, with joins and
+    aggregations over stored tables, what each affected visitor adds to its
+    mart key, and adds the differences to stored per-key counts
+    (``visitor_totals``). (3) The live spend of both feeds. The mart is the
+    join of (2) and (3) at read time (``campaign_daily``). With the
+    availableNow trigger the touch query finishes before (2) reads its output.
     """
     touch_queries = start_last_paid_touch(spark, folders)
     if folders.trigger.get("availableNow"):
         await_all(touch_queries)
-    deltas = _visitor_events(spark, folders).groupBy("visitor_id").applyInPandasWithState(
-        visitor_state.update_visitor,
-        visitor_state.DELTA_SCHEMA,
-        visitor_state.STATE_SCHEMA,
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
     counts = (
-        deltas.writeStream.outputMode("append")
+        _visitor_events(spark, folders)
+        .writeStream.outputMode("append")
         .queryName("clickmart_campaign_counts")
-        .foreachBatch(_merge_counts(folders.result("campaign_counts"), folders.compact_every))
+        .foreachBatch(_mart_sink(_mart_tables(folders), folders.compact_every))
         .option("checkpointLocation", folders.checkpoint("campaign_counts"))
         .trigger(**folders.trigger)
         .start()
