@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from clickmart.operators import kpis, touches
 from clickmart.plans.dashboard import build_mart
-from clickmart.sources import MarketingInputs
+from clickmart.sources import MarketingInputs, read_inputs
 from clickmart.streaming import changelog, jobs
 from clickmart.streaming.jobs import StreamFolders
 from tests.fixtures import LEAD_ROWS, SESSION_ROWS, VK_ROWS, YA_ROWS, ads_df, leads_df, sessions_df
@@ -128,3 +128,24 @@ def test_snapshots_give_the_same_rows_as_the_whole_log(spark, tmp_path):
     changelog.write_changes(spark.createDataFrame(batches[4], schema), table, 4, deleted=F.col("v") == 0)
     changelog.compact(spark, table, schema, ["k"], 4, every=2)
     assert sorted(rows_of(changelog.read_current(spark, table, schema, ["k"])), key=_key) == expected_after[-1]
+
+
+def test_live_mart_on_odd_rows_matches_the_batch_mart(spark, odd_dir, tmp_path):
+    inputs = read_inputs(spark, odd_dir)
+    folders = StreamFolders(
+        landing=str(tmp_path / "landing"),
+        results=str(tmp_path / "results"),
+        checkpoints=str(tmp_path / "ck"),
+        compact_every=2,
+    )
+    tables = {"sessions": inputs.sessions, "leads": inputs.leads, "vk_ads": inputs.vk_ads, "ya_ads": inputs.ya_ads}
+    # Each table arrives in three parts cut by a hash of the whole row, so
+    # repeated rows and keys land together or apart in no fixed order.
+    for part in range(3):
+        for name, df in tables.items():
+            piece = df.filter(F.pmod(F.xxhash64(*df.columns), F.lit(3)) == part)
+            _land(piece, folders, name)
+        jobs.await_all(jobs.start_campaign_daily(spark, folders))
+    expected = build_mart(inputs)
+    got = sorted(rows_of(jobs.campaign_daily(spark, folders)), key=_key)
+    assert got == sorted(rows_of(expected), key=_key)
