@@ -341,13 +341,20 @@ def visitor_paths(sessions: DataFrame, leads: DataFrame) -> DataFrame:
 
     The path is the output row itself, so each visitor's sessions are gathered
     into one array; a visitor's group is bounded by the array it produces.
-    Columns: visitor_id, sessions, path, purchased.
+    Repeated sessions are first counted into one row (a map-side-combined
+    aggregation) and expanded again only inside the final array, so repeats
+    cross the shuffle once. Columns: visitor_id, sessions, path, purchased.
     """
     label = (
         F.when(F.col("medium") == "organic", F.lit("organic"))
         .when(F.col("medium").isNull(), F.lit("(unknown)"))
         .otherwise(F.coalesce(F.col("source"), F.lit("(none)")))
     )
+    counted = (
+        sessions.filter(F.col("visitor_id").isNotNull())
+        .groupBy("visitor_id", "visit_date", "source", "medium", "campaign")
+        .agg(F.count(F.lit(1)).cast("int").alias("_copies"))
+    )
     step = F.struct(
         F.col("visit_date").isNull().alias("a"),
         F.col("visit_date").alias("b"),
@@ -358,16 +365,13 @@ def visitor_paths(sessions: DataFrame, leads: DataFrame) -> DataFrame:
         F.col("campaign").isNull().alias("g"),
         F.col("campaign").alias("h"),
         label.alias("label"),
+        F.col("_copies").alias("copies"),
     )
     paths = (
-        sessions.filter(F.col("visitor_id").isNotNull())
-        .groupBy("visitor_id")
+        counted.groupBy("visitor_id")
         .agg(F.sort_array(F.collect_list(step)).alias("_steps"))
-        .select(
-            "visitor_id",
-            F.size("_steps").cast("long").alias("sessions"),
-            F.transform("_steps", lambda s: s["label"]).alias("path"),
-        )
+        .select("visitor_id", F.flatten(F.transform("_steps", lambda s: F.array_repeat(s["label"], s["copies"]))).alias("path"))
+        .select("visitor_id", F.size("path").cast("long").alias("sessions"), "path")
     )
     buyers = (
         leads.filter((F.col("status_id") == PURCHASE_STATUS) & F.col("visitor_id").isNotNull())
