@@ -40,16 +40,17 @@ def _lead_side(leads: DataFrame) -> DataFrame:
     return leads.select(F.col("visitor_id").alias("_lead_visitor"), *LEAD_COLUMNS)
 
 
-def credit_leads(utm_touches: DataFrame, leads: DataFrame, how: str = "inner") -> DataFrame:
+def credit_leads(utm_touches: DataFrame, leads: DataFrame, how: str = "inner", keep: tuple[str, ...] = ()) -> DataFrame:
     """Pair each touch row with each lead of its visitor created at or after it.
 
-    ``utm_touches`` has visitor_id, visit_date and the utm_* tags. With
-    ``how="left"`` a touch without such a lead keeps one row of NULL lead
-    fields. NULL keys or times never match.
+    ``utm_touches`` has visitor_id, visit_date and the utm_* tags, plus any
+    ``keep`` columns carried to the output. With ``how="left"`` a touch
+    without such a lead keeps one row of NULL lead fields. NULL keys or times
+    never match.
     """
     lead_side = _lead_side(leads)
     cond = (F.col("visitor_id") == F.col("_lead_visitor")) & (F.col("visit_date") <= F.col("created_at"))
-    return utm_touches.join(lead_side, cond, how).select(*ATTRIBUTED_COLUMNS)
+    return utm_touches.join(lead_side, cond, how).select(*ATTRIBUTED_COLUMNS, *keep)
 
 
 def attributed_leads(touches: DataFrame, leads: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ def _funnel_aggregates() -> list[Column]:
     ]
 
 
-def attach_cost(funnel: DataFrame, vk_daily: DataFrame, ya_daily: DataFrame) -> DataFrame:
+def attach_cost(funnel: DataFrame, vk_daily: DataFrame, ya_daily: DataFrame, tags: tuple[str, ...] = UTM) -> DataFrame:
     """Join each feed's spend on exact tags and day and pick the one-feed cost.
 
     Spend is already unique per (tags, day), so joining after the funnel
@@ -40,18 +40,18 @@ def attach_cost(funnel: DataFrame, vk_daily: DataFrame, ya_daily: DataFrame) ->
     aggregates; adaptive execution broadcasts them only once their measured
     size is below the broadcast threshold.
     """
-    vk = vk_daily.select(*[F.col(c).alias(f"_v_{c}") for c in UTM], F.col("day_vk").alias("_v_day"), "sum_vk")
-    ya = ya_daily.select(*[F.col(c).alias(f"_y_{c}") for c in UTM], F.col("day_ya").alias("_y_day"), "sum_ya")
+    vk = vk_daily.select(*[F.col(c).alias(f"_v_{c}") for c in tags], F.col("day_vk").alias("_v_day"), "sum_vk")
+    ya = ya_daily.select(*[F.col(c).alias(f"_y_{c}") for c in tags], F.col("day_ya").alias("_y_day"), "sum_ya")
 
     def on(prefix: str) -> Column:
         cond = F.col("visit_date") == F.col(f"{prefix}day")
-        for c in UTM:
+        for c in tags:
             cond = cond & (F.col(c) == F.col(f"{prefix}{c}"))
         return cond
 
     joined = funnel.join(vk, on("_v_"), "left").join(ya, on("_y_"), "left")
     return joined.select(
-        *UTM,
+        *tags,
         "visit_date",
         "visitors_count",
         one_feed_cost("sum_vk", "sum_ya").alias("total_cost"),
@@ -77,6 +77,33 @@ def campaign_daily(touches: DataFrame, leads: DataFrame, vk_daily: DataFrame, ya
     return attach_cost(funnel, vk_daily, ya_daily)
 
 
+def campaign_daily_by_content(
+    ad_touches: DataFrame, leads: DataFrame, vk_ad_daily: DataFrame, ya_ad_daily: DataFrame
+) -> DataFrame:
+    """The daily mart split further by the ad tag of the touch (utm_content).
+
+    ``ad_touches`` is ``last_paid_ad_touch``: the same touch as the campaign
+    mart with its session's content, so summing this mart over utm_content
+    gives the campaign mart's funnel. Cost is ad-level spend (per tags,
+    utm_content and day) under the same one-feed rule, NULL content never
+    matching. Columns: utm_source, utm_medium, utm_campaign, utm_content,
+    visit_date, visitors_count, total_cost, leads_count, purchases_count,
+    revenue.
+    """
+    touches = ad_touches.select(
+        "visitor_id",
+        "visit_date",
+        F.col("source").alias("utm_source"),
+        F.col("medium").alias("utm_medium"),
+        F.col("campaign").alias("utm_campaign"),
+        F.col("content").alias("utm_content"),
+    )
+    pairs = credit_leads(touches, leads, how="left", keep=("utm_content",))
+    tags = (*UTM, "utm_content")
+    funnel = pairs.groupBy(*tags, F.to_date("visit_date").alias("visit_date")).agg(*_funnel_aggregates())
+    return attach_cost(funnel, vk_ad_daily, ya_ad_daily, tags)
+
+
 def campaign_daily_lead_keyed(
     instants: DataFrame, tie_leads: DataFrame, vk_daily: DataFrame, ya_daily: DataFrame
 ) -> DataFrame:

@@ -6,17 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 UTM = ("utm_source", "utm_medium", "utm_campaign")
+AD_TAGS = (*UTM, "utm_content")
 
 
-def daily_spend(ads: DataFrame, day_name: str = "day", sum_name: str = "spent") -> DataFrame:
+def daily_spend(ads: DataFrame, day_name: str = "day", sum_name: str = "spent", tags: tuple[str, ...] = UTM) -> DataFrame:
     """Spend per campaign tags and calendar day of one feed.
 
     NULL tags and days form their own groups and tags are compared exactly.
     Every row counts, repeats and negative corrections included; NULL spend
-    is ignored and a group of only NULLs sums to NULL. Columns: utm_source,
-    utm_medium, utm_campaign, ``day_name``, ``sum_name``.
+    is ignored and a group of only NULLs sums to NULL. Columns: the ``tags``
+    (utm_source, utm_medium, utm_campaign by default), ``day_name``,
+    ``sum_name``.
     """
-    return ads.groupBy(*UTM, F.to_date("campaign_date").alias(day_name)).agg(
+    return ads.groupBy(*tags, F.to_date("campaign_date").alias(day_name)).agg(
         F.sum("daily_spent").alias(sum_name)
     )
 
@@ -26,6 +28,16 @@ def daily_spend_vk(vk_ads: DataFrame) -> DataFrame:
     return daily_spend(vk_ads, "day_vk", "sum_vk")
 
 
+def daily_ad_spend_vk(vk_ads: DataFrame) -> DataFrame:
+    """VK spend per campaign tags, ad tag (utm_content) and day: utm_*, day_vk, sum_vk."""
+    return daily_spend(vk_ads, "day_vk", "sum_vk", AD_TAGS)
+
+
+def daily_ad_spend_yandex(ya_ads: DataFrame) -> DataFrame:
+    """Yandex feed spend per campaign tags, ad tag (utm_content) and day: utm_*, day_ya, sum_ya."""
+    return daily_spend(ya_ads, "day_ya", "sum_ya", AD_TAGS)
+
+
 def daily_spend_yandex(ya_ads: DataFrame) -> DataFrame:
     """Yandex feed spend per campaign tags and day: utm_*, day_ya, sum_ya.
 

@@ -16,18 +16,18 @@ from clickmart.functions import is_paid, ntz_micros
 TOUCH_COLUMNS = ("visitor_id", "visit_date", "source", "medium", "campaign")
 
 
-def _tags_smallest_first() -> list[Column]:
-    """Sort key parts: source, medium, campaign ascending with NULLs last."""
+def _tags_smallest_first(names: tuple[str, ...] = ("source", "medium", "campaign")) -> list[Column]:
+    """Sort key parts: the tags ascending with NULLs last."""
     parts: list[Column] = []
-    for name in ("source", "medium", "campaign"):
+    for name in names:
         parts += [F.col(name).isNull(), F.col(name)]
     return parts
 
 
-def _pick_per_visitor(paid: DataFrame, order_key: Column) -> DataFrame:
-    payload = F.struct(*[F.col(c) for c in TOUCH_COLUMNS[1:]])
+def _pick_per_visitor(paid: DataFrame, order_key: Column, columns: tuple[str, ...] = TOUCH_COLUMNS) -> DataFrame:
+    payload = F.struct(*[F.col(c) for c in columns[1:]])
     best = paid.groupBy("visitor_id").agg(F.min_by(payload, order_key).alias("touch"))
-    return best.select("visitor_id", *[F.col(f"touch.{c}").alias(c) for c in TOUCH_COLUMNS[1:]])
+    return best.select("visitor_id", *[F.col(f"touch.{c}").alias(c) for c in columns[1:]])
 
 
 def last_paid_touch(sessions: DataFrame) -> DataFrame:
@@ -48,6 +48,23 @@ def last_paid_touch(sessions: DataFrame) -> DataFrame:
     return _pick_per_visitor(paid, latest_first)
 
 
+def last_paid_ad_touch(sessions: DataFrame) -> DataFrame:
+    """Each visitor's last paid session with its ad tag (content), one row per visitor.
+
+    The same session as ``last_paid_touch``, with ties on time, source,
+    medium and campaign going to the smallest content (NULLs last). Columns:
+    visitor_id, visit_date, source, medium, campaign, content.
+    """
+    columns = (*TOUCH_COLUMNS, "content")
+    paid = sessions.filter(is_paid("medium")).select(*columns)
+    latest_first = F.struct(
+        F.col("visit_date").isNotNull(),
+        -ntz_micros("visit_date"),
+        *_tags_smallest_first(("source", "medium", "campaign", "content")),
+    )
+    return _pick_per_visitor(paid, latest_first, columns)
+
+
 def first_paid_touch(sessions: DataFrame) -> DataFrame:
     """Each visitor's earliest dated paid session (first-click alternative).
 

@@ -39,6 +39,17 @@ def campaign_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return _mart(spark, data_dir)
 
 
+def campaign_daily_by_content(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily campaign mart split by ad tag (utm_content), with ad-level spend."""
+    inputs = read_inputs(spark, data_dir)
+    return mart.campaign_daily_by_content(
+        touches.last_paid_ad_touch(inputs.sessions),
+        inputs.leads,
+        spend.daily_ad_spend_vk(inputs.vk_ads),
+        spend.daily_ad_spend_yandex(inputs.ya_ads),
+    )
+
+
 def campaign_daily_lead_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lead-keyed variant of the daily campaign mart."""
     return build_lead_keyed_mart(read_inputs(spark, data_dir))

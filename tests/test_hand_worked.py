@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from clickmart.operators import attribution as attr
 from clickmart.operators import kpis, mart, reports, spend, touches
+from clickmart.plans import dashboard
 from clickmart.plans.dashboard import build_lead_keyed_mart, build_mart
-from tests.fixtures import hand_inputs
+from clickmart.sources.schemas import AD_SPEND, SESSIONS
+from tests.fixtures import hand_inputs, leads_df, sessions_df
 
 D = dt.date
 
@@ -132,8 +136,6 @@ def _brute_force_linear(session_rows, lead_rows):
 
 
 def test_linear_credit_matches_pairs_for_a_hot_visitor(spark):
-    from tests.fixtures import leads_df, sessions_df
-
     # Made-up history: visitor 'hot' has most of the visits, repeated rows,
     # visits at the same instant as a purchase, and purchases spread between
     # them, so its rows fall into many range chunks.
@@ -149,3 +151,44 @@ def test_linear_credit_matches_pairs_for_a_hot_visitor(spark):
     rows = {(r.source, r.medium, r.campaign): (round(r.credited_purchases, 9), round(r.credited_revenue, 9))
             for r in got.collect()}
     assert rows == expected
+
+
+def test_content_mart_rolls_up_to_the_campaign_mart(spark, data_root):
+    data = os.path.join(data_root, "sf0.01")
+    keys = ["utm_source", "utm_medium", "utm_campaign", "visit_date"]
+    funnel = ["visitors_count", "leads_count", "purchases_count", "revenue"]
+    rolled = (
+        dashboard.campaign_daily_by_content(spark, data)
+        .groupBy(*keys)
+        .agg(*[F.sum(c).alias(c) for c in funnel])
+    )
+    mart_rows = dashboard.campaign_daily(spark, data).select(*keys, *funnel)
+    assert rolled.exceptAll(mart_rows).count() == 0
+    assert mart_rows.exceptAll(rolled).count() == 0
+
+
+def test_content_mart_takes_ad_level_cost(spark):
+    # Made-up visits and ad spend: visitor 'p' lands from ad 'ad1' and 'q' from 'ad2'
+    # of the same campaign and day; 'r' ties on time and tags, so the smaller
+    # content wins. Only ad1 has VK spend; ad2 has spend in both feeds.
+    at = dt.datetime(2023, 6, 1, 10)
+    sessions = spark.createDataFrame(
+        [
+            ("p", at, None, "vk", "cpc", "x", "ad1"),
+            ("q", at, None, "vk", "cpc", "x", "ad2"),
+            ("r", at, None, "vk", "cpc", "x", "ad2"),
+            ("r", at, None, "vk", "cpc", "x", None),
+        ],
+        SESSIONS,
+    )
+    leads = leads_df(spark, [("p", "1", "2023-06-02 00:00:00", 100, "won", 142)])
+    day = dt.datetime(2023, 6, 1)
+    vk = spark.createDataFrame(
+        [(1, 1, "c", "vk", "cpc", "x", "ad1", day, 30), (1, 1, "c", "vk", "cpc", "x", "ad2", day, 5)], AD_SPEND
+    )
+    ya = spark.createDataFrame([(2, 2, "c", "vk", "cpc", "x", "ad2", day, 7)], AD_SPEND)
+    got = mart.campaign_daily_by_content(
+        touches.last_paid_ad_touch(sessions), leads, spend.daily_ad_spend_vk(vk), spend.daily_ad_spend_yandex(ya)
+    )
+    rows = {r.utm_content: (r.visitors_count, r.total_cost, r.leads_count, r.purchases_count, r.revenue) for r in got.collect()}
+    assert rows == {"ad1": (1, 30, 1, 1, 100), "ad2": (2, None, 0, 0, None)}

@@ -34,6 +34,7 @@ CASES = {
     "spend_without_touch": (dashboard.spend_without_touch, mart_sql.SPEND_WITHOUT_TOUCH_SQL, False),
     "campaign_daily": (dashboard.campaign_daily, mart_sql.CAMPAIGN_DAILY_SQL, False),
     "campaign_daily_lead_keyed": (dashboard.campaign_daily_lead_keyed, mart_sql.CAMPAIGN_DAILY_LEAD_KEYED_SQL, False),
+    "campaign_daily_by_content": (dashboard.campaign_daily_by_content, mart_sql.CAMPAIGN_DAILY_BY_CONTENT_SQL, False),
     "top_campaign_days": (dashboard.top_campaign_days, mart_sql.TOP_CAMPAIGN_DAYS_SQL, True),
     "top_campaign_days_lead_keyed": (dashboard.top_campaign_days_lead_keyed, mart_sql.TOP_CAMPAIGN_DAYS_LEAD_KEYED_SQL, True),
     "dashboard_refresh": (dashboard.dashboard_refresh, mart_sql.CAMPAIGN_DAILY_SQL, False),
