@@ -109,4 +109,15 @@ def last_paid_touch_with_ties(sessions: DataFrame) -> DataFrame:
         F.col("medium").alias("utm_medium"),
         F.col("campaign").alias("utm_campaign"),
     )
-    return instants.join(tagged, ["visitor_id", "visit_date"], "left")
+    # A known instant always matches at least the paid session it came from,
+    # so an inner join (whose skewed side adaptive execution can split, unlike
+    # the sessions side of an outer join) loses no instant; only NULL keys,
+    # which match nothing, are added back with NULL tags.
+    keyed = F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull()
+    matched = instants.filter(keyed).join(tagged, ["visitor_id", "visit_date"], "inner")
+    unmatched = instants.filter(~keyed).select(
+        "visitor_id",
+        "visit_date",
+        *[F.lit(None).cast("string").alias(c) for c in ("utm_source", "utm_medium", "utm_campaign")],
+    )
+    return matched.unionByName(unmatched)
