@@ -48,21 +48,26 @@ def credit_leads(utm_touches: DataFrame, leads: DataFrame, how: str = "inner", k
     without such a lead keeps one row of NULL lead fields. NULL keys or times
     never match.
     """
-    lead_side = _lead_side(leads)
-    cond = (F.col("visitor_id") == F.col("_lead_visitor")) & (F.col("visit_date") <= F.col("created_at"))
-    pairs = utm_touches.join(lead_side, cond, "inner").select(*ATTRIBUTED_COLUMNS, *keep)
     if how == "inner":
-        return pairs
+        lead_side = _lead_side(leads)
+        cond = (F.col("visitor_id") == F.col("_lead_visitor")) & (F.col("visit_date") <= F.col("created_at"))
+        return utm_touches.join(lead_side, cond, "inner").select(*ATTRIBUTED_COLUMNS, *keep)
     if how != "left":
         raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
     # The touches without a credited lead are found against the distinct
     # (visitor, touch time) keys of the pairs rather than by an outer join
     # with the leads: adaptive execution can split a skewed side of an inner
     # join, but never the non-preserved side of an outer one, which is where a
-    # visitor with a third of all leads would sit.
+    # visitor with a third of all leads would sit. NULL keys are dropped on
+    # the lead side only and the touch side is matched NULL-safely, so no
+    # filter is inferred into the touches and all three uses of them share
+    # one exchange (the session log is scanned once).
+    lead_side = _lead_side(leads).filter(F.col("_lead_visitor").isNotNull() & F.col("created_at").isNotNull())
+    cond = F.col("visitor_id").eqNullSafe(F.col("_lead_visitor")) & (F.col("visit_date") <= F.col("created_at"))
+    pairs = utm_touches.join(lead_side, cond, "inner").select(*ATTRIBUTED_COLUMNS, *keep)
     credited = pairs.select(F.col("visitor_id").alias("_cv"), F.col("visit_date").alias("_ct")).distinct()
     alone = utm_touches.join(
-        credited, (F.col("visitor_id") == F.col("_cv")) & (F.col("visit_date") == F.col("_ct")), "left_anti"
+        credited, F.col("visitor_id").eqNullSafe(F.col("_cv")) & F.col("visit_date").eqNullSafe(F.col("_ct")), "left_anti"
     ).select(
         *[c for c in ATTRIBUTED_COLUMNS if c not in LEAD_COLUMNS],
         *[F.lit(None).cast(leads.schema[c].dataType).alias(c) for c in LEAD_COLUMNS],

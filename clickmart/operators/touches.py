@@ -112,10 +112,17 @@ def last_paid_touch_with_ties(sessions: DataFrame) -> DataFrame:
     # A known instant always matches at least the paid session it came from,
     # so an inner join (whose skewed side adaptive execution can split, unlike
     # the sessions side of an outer join) loses no instant; only NULL keys,
-    # which match nothing, are added back with NULL tags.
-    keyed = F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull()
-    matched = instants.filter(keyed).join(tagged, ["visitor_id", "visit_date"], "inner")
-    unmatched = instants.filter(~keyed).select(
+    # which match nothing, are added back with NULL tags. NULL keys are
+    # dropped on the session side and matched NULL-safely, so no filter is
+    # inferred into the instants and both uses of them share one exchange.
+    known = tagged.filter(F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull()).select(
+        F.col("visitor_id").alias("_sv"), F.col("visit_date").alias("_sd"), "utm_source", "utm_medium", "utm_campaign"
+    )
+    same = F.col("visitor_id").eqNullSafe(F.col("_sv")) & F.col("visit_date").eqNullSafe(F.col("_sd"))
+    matched = instants.join(known, same, "inner").select(
+        "visitor_id", "visit_date", "utm_source", "utm_medium", "utm_campaign"
+    )
+    unmatched = instants.filter(F.col("visitor_id").isNull() | F.col("visit_date").isNull()).select(
         "visitor_id",
         "visit_date",
         *[F.lit(None).cast("string").alias(c) for c in ("utm_source", "utm_medium", "utm_campaign")],
