@@ -115,14 +115,26 @@ def campaign_daily_lead_keyed(
     one all-NULL tag group per day (with NULL cost). Cost uses the pair's tags
     and the touch date under the one-feed rule.
     """
-    lead_side = tie_leads.select(
+    lead_side = tie_leads.filter(F.col("visitor_id").isNotNull()).select(
         F.col("visitor_id").alias("_lead_visitor"),
         *UTM,
         "lead_id",
         "status_id",
         "amount",
     )
-    pairs = instants.join(lead_side, F.col("visitor_id") == F.col("_lead_visitor"), "left")
+    # An inner join plus the instants of visitors without tied leads, rather
+    # than an outer join whose lead side adaptive execution could not split
+    # for a visitor with a third of all leads. NULL-safe matching against the
+    # filtered lead side keeps the instants' plan identical in both uses.
+    same = F.col("visitor_id").eqNullSafe(F.col("_lead_visitor"))
+    matched = instants.join(lead_side, same, "inner").select("visitor_id", "visit_date", *UTM, "lead_id", "status_id", "amount")
+    credited = lead_side.select("_lead_visitor").distinct()
+    alone = instants.join(credited, same, "left_anti").select(
+        "visitor_id",
+        "visit_date",
+        *[F.lit(None).cast(lead_side.schema[c].dataType).alias(c) for c in (*UTM, "lead_id", "status_id", "amount")],
+    )
+    pairs = matched.unionByName(alone)
     funnel = pairs.groupBy(*UTM, F.to_date("visit_date").alias("visit_date")).agg(*_funnel_aggregates())
     return attach_cost(funnel, vk_daily, ya_daily)
 
