@@ -76,6 +76,43 @@ def credit_leads(utm_touches: DataFrame, leads: DataFrame, how: str = "inner", k
     return pairs.unionByName(alone)
 
 
+def credited_totals(utm_touches: DataFrame, leads: DataFrame) -> DataFrame:
+    """Each touch row with the totals of the leads credited to it.
+
+    ``utm_touches`` has one touch time per visitor (visitor_id, visit_date and
+    any other columns, all kept). Added columns, NULL when nothing is
+    credited: _pairs (credited lead rows), _leads (those with a lead_id),
+    _purchases (those with a lead_id and status 142), _revenue (sum of their
+    amounts) and _revenue_values (amounts present).
+
+    The (touch, lead) pairs come from an inner join, whose skewed side
+    adaptive execution can split, and are summed per visitor with a
+    map-side-combined aggregation before they meet the touches again, one
+    row per visitor on each side; a visitor with a third of all leads never
+    lands whole in one task. NULL keys are dropped on the lead side and
+    touches are matched NULL-safely, so both uses of the touches share one
+    exchange.
+    """
+    lead_side = leads.filter(F.col("visitor_id").isNotNull() & F.col("created_at").isNotNull()).select(
+        F.col("visitor_id").alias("_lead_visitor"), F.col("created_at").alias("_at"), "lead_id", "status_id", "amount"
+    )
+    touch_keys = utm_touches.select("visitor_id", "visit_date")
+    cond = F.col("visitor_id").eqNullSafe(F.col("_lead_visitor")) & (F.col("visit_date") <= F.col("_at"))
+    per_visitor = (
+        touch_keys.join(lead_side, cond, "inner")
+        .groupBy(F.col("visitor_id").alias("_credited_visitor"))
+        .agg(
+            F.count(F.lit(1)).alias("_pairs"),
+            F.count("lead_id").alias("_leads"),
+            F.count(F.when(F.col("status_id") == PURCHASE_STATUS, F.col("lead_id"))).alias("_purchases"),
+            F.sum("amount").alias("_revenue"),
+            F.count("amount").alias("_revenue_values"),
+        )
+    )
+    joined = utm_touches.join(per_visitor, F.col("visitor_id") == F.col("_credited_visitor"), "left")
+    return joined.drop("_credited_visitor")
+
+
 def attributed_leads(touches: DataFrame, leads: DataFrame) -> DataFrame:
     """Leads credited to each visitor's one last paid touch.
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmart.functions import PURCHASE_STATUS, one_feed_cost
-from clickmart.operators.attribution import as_utm, credit_leads
+from clickmart.operators.attribution import as_utm, credited_totals
 from clickmart.operators.spend import UTM
 
 MART_COLUMNS = (
@@ -22,6 +22,23 @@ MART_COLUMNS = (
 )
 
 
+def _touch_funnel_aggregates() -> list[Column]:
+    """Mart sums over touches carrying ``credited_totals``.
+
+    A known visitor's touch counts once per credited lead, or once with
+    none; the NULL visitor's touch counts no visitor. Revenue is NULL when no
+    credited lead has an amount.
+    """
+    known = F.col("visitor_id").isNotNull()
+    pairs = F.greatest(F.coalesce(F.col("_pairs"), F.lit(0)), F.lit(1))
+    return [
+        F.sum(F.when(known, pairs).otherwise(F.lit(0))).cast("long").alias("visitors_count"),
+        F.sum(F.coalesce(F.col("_leads"), F.lit(0))).cast("long").alias("leads_count"),
+        F.sum(F.coalesce(F.col("_purchases"), F.lit(0))).cast("long").alias("purchases_count"),
+        F.sum("_revenue").alias("revenue"),
+    ]
+
+
 def _funnel_aggregates() -> list[Column]:
     return [
         F.count("visitor_id").alias("visitors_count"),
@@ -72,8 +89,8 @@ def campaign_daily(touches: DataFrame, leads: DataFrame, vk_daily: DataFrame, ya
     without leads). total_cost comes from exactly one feed: NULL when both
     feeds or neither report the key. Spend on days without a touch is absent.
     """
-    pairs = credit_leads(as_utm(touches), leads, how="left")
-    funnel = pairs.groupBy(*UTM, F.to_date("visit_date").alias("visit_date")).agg(*_funnel_aggregates())
+    totals = credited_totals(as_utm(touches), leads)
+    funnel = totals.groupBy(*UTM, F.to_date("visit_date").alias("visit_date")).agg(*_touch_funnel_aggregates())
     return attach_cost(funnel, vk_daily, ya_daily)
 
 
@@ -98,9 +115,9 @@ def campaign_daily_by_content(
         F.col("campaign").alias("utm_campaign"),
         F.col("content").alias("utm_content"),
     )
-    pairs = credit_leads(touches, leads, how="left", keep=("utm_content",))
+    totals = credited_totals(touches, leads)
     tags = (*UTM, "utm_content")
-    funnel = pairs.groupBy(*tags, F.to_date("visit_date").alias("visit_date")).agg(*_funnel_aggregates())
+    funnel = totals.groupBy(*tags, F.to_date("visit_date").alias("visit_date")).agg(*_touch_funnel_aggregates())
     return attach_cost(funnel, vk_ad_daily, ya_ad_daily, tags)
 
 
