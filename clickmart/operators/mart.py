@@ -39,15 +39,6 @@ def _touch_funnel_aggregates() -> list[Column]:
     ]
 
 
-def _funnel_aggregates() -> list[Column]:
-    return [
-        F.count("visitor_id").alias("visitors_count"),
-        F.count("lead_id").alias("leads_count"),
-        F.count(F.when(F.col("status_id") == PURCHASE_STATUS, F.col("lead_id"))).alias("purchases_count"),
-        F.sum("amount").alias("revenue"),
-    ]
-
-
 def attach_cost(funnel: DataFrame, vk_daily: DataFrame, ya_daily: DataFrame, tags: tuple[str, ...] = UTM) -> DataFrame:
     """Join each feed's spend on exact tags and day and pick the one-feed cost.
 
@@ -132,27 +123,27 @@ def campaign_daily_lead_keyed(
     one all-NULL tag group per day (with NULL cost). Cost uses the pair's tags
     and the touch date under the one-feed rule.
     """
-    lead_side = tie_leads.filter(F.col("visitor_id").isNotNull()).select(
-        F.col("visitor_id").alias("_lead_visitor"),
-        *UTM,
-        "lead_id",
-        "status_id",
-        "amount",
+    # Tied leads are first summed per visitor and tag triple (map-side
+    # combined), so the outer join below meets at most one row per tag
+    # triple of a visitor's tied sessions instead of every tied lead.
+    per_tags = (
+        tie_leads.filter(F.col("visitor_id").isNotNull())
+        .groupBy(F.col("visitor_id").alias("_lead_visitor"), *UTM)
+        .agg(
+            F.count(F.lit(1)).alias("_pairs"),
+            F.count("lead_id").alias("_leads"),
+            F.count(F.when(F.col("status_id") == PURCHASE_STATUS, F.col("lead_id"))).alias("_purchases"),
+            F.sum("amount").alias("_revenue"),
+        )
     )
-    # An inner join plus the instants of visitors without tied leads, rather
-    # than an outer join whose lead side adaptive execution could not split
-    # for a visitor with a third of all leads. NULL-safe matching against the
-    # filtered lead side keeps the instants' plan identical in both uses.
-    same = F.col("visitor_id").eqNullSafe(F.col("_lead_visitor"))
-    matched = instants.join(lead_side, same, "inner").select("visitor_id", "visit_date", *UTM, "lead_id", "status_id", "amount")
-    credited = lead_side.select("_lead_visitor").distinct()
-    alone = instants.join(credited, same, "left_anti").select(
-        "visitor_id",
-        "visit_date",
-        *[F.lit(None).cast(lead_side.schema[c].dataType).alias(c) for c in (*UTM, "lead_id", "status_id", "amount")],
+    joined = instants.join(per_tags, F.col("visitor_id") == F.col("_lead_visitor"), "left")
+    known = F.col("visitor_id").isNotNull()
+    funnel = joined.groupBy(*UTM, F.to_date("visit_date").alias("visit_date")).agg(
+        F.sum(F.when(known, F.coalesce(F.col("_pairs"), F.lit(1))).otherwise(F.lit(0))).cast("long").alias("visitors_count"),
+        F.sum(F.coalesce(F.col("_leads"), F.lit(0))).cast("long").alias("leads_count"),
+        F.sum(F.coalesce(F.col("_purchases"), F.lit(0))).cast("long").alias("purchases_count"),
+        F.sum("_revenue").alias("revenue"),
     )
-    pairs = matched.unionByName(alone)
-    funnel = pairs.groupBy(*UTM, F.to_date("visit_date").alias("visit_date")).agg(*_funnel_aggregates())
     return attach_cost(funnel, vk_daily, ya_daily)
 
 
