@@ -40,40 +40,16 @@ def _lead_side(leads: DataFrame) -> DataFrame:
     return leads.select(F.col("visitor_id").alias("_lead_visitor"), *LEAD_COLUMNS)
 
 
-def credit_leads(utm_touches: DataFrame, leads: DataFrame, how: str = "inner", keep: tuple[str, ...] = ()) -> DataFrame:
+def credit_leads(utm_touches: DataFrame, leads: DataFrame) -> DataFrame:
     """Pair each touch row with each lead of its visitor created at or after it.
 
-    ``utm_touches`` has visitor_id, visit_date and the utm_* tags, plus any
-    ``keep`` columns carried to the output. With ``how="left"`` a touch
-    without such a lead keeps one row of NULL lead fields. NULL keys or times
-    never match.
+    ``utm_touches`` has visitor_id, visit_date and the utm_* tags. NULL keys
+    or times never match. An inner join, so adaptive execution can split a
+    visitor with a third of all leads across tasks.
     """
-    if how == "inner":
-        lead_side = _lead_side(leads)
-        cond = (F.col("visitor_id") == F.col("_lead_visitor")) & (F.col("visit_date") <= F.col("created_at"))
-        return utm_touches.join(lead_side, cond, "inner").select(*ATTRIBUTED_COLUMNS, *keep)
-    if how != "left":
-        raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
-    # The touches without a credited lead are found against the distinct
-    # (visitor, touch time) keys of the pairs rather than by an outer join
-    # with the leads: adaptive execution can split a skewed side of an inner
-    # join, but never the non-preserved side of an outer one, which is where a
-    # visitor with a third of all leads would sit. NULL keys are dropped on
-    # the lead side only and the touch side is matched NULL-safely, so no
-    # filter is inferred into the touches and all three uses of them share
-    # one exchange (the session log is scanned once).
-    lead_side = _lead_side(leads).filter(F.col("_lead_visitor").isNotNull() & F.col("created_at").isNotNull())
-    cond = F.col("visitor_id").eqNullSafe(F.col("_lead_visitor")) & (F.col("visit_date") <= F.col("created_at"))
-    pairs = utm_touches.join(lead_side, cond, "inner").select(*ATTRIBUTED_COLUMNS, *keep)
-    credited = pairs.select(F.col("visitor_id").alias("_cv"), F.col("visit_date").alias("_ct")).distinct()
-    alone = utm_touches.join(
-        credited, F.col("visitor_id").eqNullSafe(F.col("_cv")) & F.col("visit_date").eqNullSafe(F.col("_ct")), "left_anti"
-    ).select(
-        *[c for c in ATTRIBUTED_COLUMNS if c not in LEAD_COLUMNS],
-        *[F.lit(None).cast(leads.schema[c].dataType).alias(c) for c in LEAD_COLUMNS],
-        *keep,
-    )
-    return pairs.unionByName(alone)
+    lead_side = _lead_side(leads)
+    cond = (F.col("visitor_id") == F.col("_lead_visitor")) & (F.col("visit_date") <= F.col("created_at"))
+    return utm_touches.join(lead_side, cond, "inner").select(*ATTRIBUTED_COLUMNS)
 
 
 def credited_totals(utm_touches: DataFrame, leads: DataFrame) -> DataFrame:
@@ -82,8 +58,9 @@ def credited_totals(utm_touches: DataFrame, leads: DataFrame) -> DataFrame:
     ``utm_touches`` has one touch time per visitor (visitor_id, visit_date and
     any other columns, all kept). Added columns, NULL when nothing is
     credited: _pairs (credited lead rows), _leads (those with a lead_id),
-    _purchases (those with a lead_id and status 142), _revenue (sum of their
-    amounts) and _revenue_values (amounts present).
+    _purchases (those with a lead_id and status 142), _purchase_rows (rows
+    with status 142), _revenue (sum of their amounts) and _revenue_values
+    (amounts present).
 
     The (touch, lead) pairs come from an inner join, whose skewed side
     adaptive execution can split, and are summed per visitor with a
@@ -105,6 +82,7 @@ def credited_totals(utm_touches: DataFrame, leads: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("_pairs"),
             F.count("lead_id").alias("_leads"),
             F.count(F.when(F.col("status_id") == PURCHASE_STATUS, F.col("lead_id"))).alias("_purchases"),
+            F.count(F.when(F.col("status_id") == PURCHASE_STATUS, F.lit(1))).alias("_purchase_rows"),
             F.sum("amount").alias("_revenue"),
             F.count("amount").alias("_revenue_values"),
         )

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmart.functions import PURCHASE_STATUS, ad_channel, calendar_lag, campaign_label, iso_week, rounded_ratio
-from clickmart.operators.attribution import as_utm, credit_leads
+from clickmart.operators.attribution import as_utm, credited_totals
 from clickmart.operators.traffic import running_totals
 
 
@@ -239,22 +239,19 @@ def approx_lead_amount_quantiles(attributed: DataFrame, accuracy: int = 10_000)
 def touch_week_cohorts(touches: DataFrame, leads: DataFrame) -> DataFrame:
     """Conversion of last paid touches per touch week and ad channel.
 
-    Each touch (known visitor) is first reduced to its own credited lead and
-    purchase counts, then cohorts sum those. conversion_pct is the share of
-    touches with at least one credited lead, exact and rounded to 2 places.
+    Each touch (known visitor) carries its own credited lead and purchase
+    counts (``credited_totals``, summed per visitor before meeting the
+    touch), then cohorts sum those. conversion_pct is the share of touches
+    with at least one credited lead, exact and rounded to 2 places.
     """
     known = touches.filter(F.col("visitor_id").isNotNull())
-    pairs = credit_leads(as_utm(known), leads, how="left")
-    per_touch = pairs.groupBy("visitor_id", "visit_date", "utm_source").agg(
-        F.count("created_at").alias("_leads"),
-        F.count(F.when(F.col("status_id") == PURCHASE_STATUS, F.lit(1))).alias("_purchases"),
-    )
+    per_touch = credited_totals(as_utm(known), leads)
     cohorts = per_touch.groupBy(
         iso_week("visit_date").alias("week_no"), ad_channel("utm_source").alias("channel")
     ).agg(
         F.count(F.lit(1)).alias("touches"),
-        F.count(F.when(F.col("_leads") > 0, F.lit(1))).alias("converted"),
-        F.sum("_leads").alias("leads"),
-        F.sum("_purchases").alias("purchases"),
+        F.count(F.when(F.col("_pairs") > 0, F.lit(1))).alias("converted"),
+        F.sum(F.coalesce(F.col("_pairs"), F.lit(0))).cast("long").alias("leads"),
+        F.sum(F.coalesce(F.col("_purchase_rows"), F.lit(0))).cast("long").alias("purchases"),
     )
     return cohorts.withColumn("conversion_pct", rounded_ratio(F.col("converted") * 100, "touches", 2))

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickmart.functions import PURCHASE_STATUS
+from clickmart.operators.attribution import credited_totals
 from clickmart.operators.touches import last_paid_touch
 from clickmart.streaming import changelog
 
@@ -101,28 +101,16 @@ def contributions(touches: DataFrame, leads: DataFrame) -> DataFrame:
 
     A dated touch of a known visitor pairs with each lead created at or after
     it, or once with none; an undated touch or the NULL visitor credits no
-    lead, and the NULL visitor adds no visitors either.
+    lead, and the NULL visitor adds no visitors either. The crediting is the
+    batch mart's own (``credited_totals``).
     """
-    credited = (
-        touches.filter(F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull())
-        .select(F.col("visitor_id").alias("_v"), F.col("visit_date").alias("_t"))
-        .join(leads, (F.col("_v") == F.col("visitor_id")) & (F.col("created_at") >= F.col("_t")))
-        .groupBy("_v")
-        .agg(
-            F.count(F.lit(1)).alias("_pairs"),
-            F.count("lead_id").alias("_leads"),
-            F.count(F.when(F.col("status_id") == PURCHASE_STATUS, F.col("lead_id"))).alias("_purchases"),
-            F.sum("amount").alias("_revenue"),
-            F.count("amount").alias("_revenue_values"),
-        )
-    )
-    joined = touches.join(credited, touches["visitor_id"] == credited["_v"], "left")
+    totals = credited_totals(touches, leads)
     known = F.col("visitor_id").isNotNull()
 
     def total(name: str) -> Column:
         return F.coalesce(F.col(name), F.lit(0)).cast("long")
 
-    return joined.select(
+    return totals.select(
         "visitor_id",
         F.col("source").alias("utm_source"),
         F.col("medium").alias("utm_medium"),
