@@ -192,3 +192,35 @@ def test_content_mart_takes_ad_level_cost(spark):
     )
     rows = {r.utm_content: (r.visitors_count, r.total_cost, r.leads_count, r.purchases_count, r.revenue) for r in got.collect()}
     assert rows == {"ad1": (1, 30, 1, 1, 100), "ad2": (2, None, 0, 0, None)}
+
+
+def test_credited_totals_match_listed_pairs(spark):
+    # Made-up touches and leads: a NULL visitor, an undated touch, a lead
+    # without an id, purchases with and without amounts, a lead before its touch.
+    t = dt.datetime(2023, 6, 1, 12)
+    touch_rows = [("a", t, "vk", "cpc", "x"), ("b", None, "vk", "cpc", "x"), (None, t, "vk", "cpc", "x"), ("c", t, "ya", "cpc", "y")]
+    lead_rows = [
+        ("a", "1", "2023-06-02 00:00:00", 100, "won", 142),
+        ("a", None, "2023-06-03 00:00:00", None, "won", 142),
+        ("a", "3", "2023-05-30 00:00:00", 50, "won", 142),
+        ("a", "4", "2023-06-01 12:00:00", None, None, 143),
+        ("b", "5", "2023-06-02 00:00:00", 70, "won", 142),
+        (None, "6", "2023-06-02 00:00:00", 80, "won", 142),
+    ]
+    touch_df = spark.createDataFrame(touch_rows, "visitor_id string, visit_date timestamp_ntz, utm_source string, utm_medium string, utm_campaign string")
+    got = {r.visitor_id: r for r in attr.credited_totals(touch_df, leads_df(spark, lead_rows)).collect()}
+    for visitor, at, *_ in touch_rows:
+        pairs = [
+            (lid, amount, status)
+            for v, lid, created, amount, _, status in lead_rows
+            if visitor is not None and v == visitor and at is not None and dt.datetime.fromisoformat(created) >= at
+        ]
+        row = got[visitor]
+        amounts = [a for _, a, _ in pairs if a is not None]
+        assert (row._pairs or 0) == len(pairs)
+        assert (row._leads or 0) == sum(1 for lid, _, _ in pairs if lid is not None)
+        assert (row._purchases or 0) == sum(1 for lid, _, s in pairs if lid is not None and s == 142)
+        assert (row._purchase_rows or 0) == sum(1 for _, _, s in pairs if s == 142)
+        assert row._revenue == (sum(amounts) if amounts else None)
+        assert (row._revenue_values or 0) == len(amounts)
+    assert len(got) == len(touch_rows)
