@@ -6,7 +6,7 @@ distinct people, except in the unique-visitor reports that say so.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickmart.functions import ad_channel, is_organic, is_paid, iso_week, traffic_source
@@ -14,62 +14,101 @@ from clickmart.functions import ad_channel, is_organic, is_paid, iso_week, traff
 SOURCE_COLUMNS = ("vk_visits", "ya_visits", "google_visits", "other_visits", "organic_visits")
 
 
-def visits_per_source(sessions: DataFrame, paid_only: bool = False) -> DataFrame:
-    """Session rows per main source ('vk', 'yandex', 'google', else 'other sources').
+def session_rollup(sessions: DataFrame) -> DataFrame:
+    """Session rows with a known visitor per calendar day, raw source and paid/organic flags.
 
-    With ``paid_only`` only paid visits count. Columns: source, visitors_count.
+    Every traffic chart is a sum over this table, which has at most a few
+    rows per day and source, so a dashboard refresh scans the session log
+    once for all of them. The count is combined map-side before the shuffle.
+    Columns: visit_date (date), source, paid, organic (NULL for a NULL
+    medium), visits.
     """
-    rows = sessions.filter(is_paid("medium")) if paid_only else sessions
-    return rows.groupBy(traffic_source("source").alias("source")).agg(F.count("visitor_id").alias("visitors_count"))
+    return sessions.groupBy(
+        F.to_date("visit_date").alias("visit_date"),
+        "source",
+        is_paid("medium").alias("paid"),
+        is_organic("medium").alias("organic"),
+    ).agg(F.count("visitor_id").alias("visits"))
 
 
-def paid_visits_by_period(sessions: DataFrame, period: str = "day") -> DataFrame:
-    """Paid session rows per period and ad channel.
+def _visits_where(cond) -> Column:
+    return F.coalesce(F.sum(F.when(cond, F.col("visits"))), F.lit(0)).cast("long")
 
-    ``period`` is 'day' (calendar date, column visit_date) or 'week' (ISO
-    'YYYY-WW', column week_no). Ordered by period, then count descending.
-    Columns: the period, visitors_count, smc.
-    """
+
+def rollup_visits_per_source(rollup: DataFrame, paid_only: bool = False) -> DataFrame:
+    """``visits_per_source`` summed from a ``session_rollup``."""
+    rows = rollup.filter(F.col("paid")) if paid_only else rollup
+    return rows.groupBy(traffic_source("source").alias("source")).agg(
+        F.sum("visits").cast("long").alias("visitors_count")
+    )
+
+
+def rollup_paid_visits_by_period(rollup: DataFrame, period: str = "day") -> DataFrame:
+    """``paid_visits_by_period`` summed from a ``session_rollup``."""
     if period == "day":
-        key, name = F.to_date("visit_date"), "visit_date"
+        key, name = F.col("visit_date"), "visit_date"
     elif period == "week":
         key, name = iso_week("visit_date"), "week_no"
     else:
         raise ValueError(f"period must be 'day' or 'week', not {period!r}")
     agg = (
-        sessions.filter(is_paid("medium"))
+        rollup.filter(F.col("paid"))
         .groupBy(key.alias(name), ad_channel("source").alias("smc"))
-        .agg(F.count("visitor_id").alias("visitors_count"))
+        .agg(F.sum("visits").cast("long").alias("visitors_count"))
     )
     return agg.select(name, "visitors_count", "smc").orderBy(
         F.col(name).asc_nulls_last(), F.col("visitors_count").desc_nulls_first(), F.col("smc").asc_nulls_last()
     )
 
 
-def daily_visits_wide(sessions: DataFrame) -> DataFrame:
-    """Daily session rows for vk, yandex, google, other sources and organic side by side.
-
-    A NULL source counts in no source column; organic_visits tests the medium
-    and so overlaps the source columns. NULL times form one row.
-    """
+def rollup_daily_visits_wide(rollup: DataFrame) -> DataFrame:
+    """``daily_visits_wide`` summed from a ``session_rollup``."""
     s = F.col("source")
-
-    def rows_where(cond):
-        return F.count(F.when(cond, F.col("visitor_id")))
-
     return (
-        sessions.groupBy(F.to_date("visit_date").alias("visit_date"))
+        rollup.groupBy("visit_date")
         .agg(
-            rows_where(s == "vk").alias("vk_visits"),
-            rows_where(s == "yandex").alias("ya_visits"),
-            rows_where(s == "google").alias("google_visits"),
-            rows_where(s.isNotNull() & ~s.isin("vk", "yandex", "google")).alias("other_visits"),
-            rows_where(is_organic("medium")).alias("organic_visits"),
+            _visits_where(s == "vk").alias("vk_visits"),
+            _visits_where(s == "yandex").alias("ya_visits"),
+            _visits_where(s == "google").alias("google_visits"),
+            _visits_where(s.isNotNull() & ~s.isin("vk", "yandex", "google")).alias("other_visits"),
+            _visits_where(F.col("organic")).alias("organic_visits"),
         )
         .orderBy(F.col("visit_date").asc_nulls_last())
     )
 
 
+def rollup_visit_count(rollup: DataFrame) -> DataFrame:
+    """One row: all_visits = session rows with a known visitor, from a ``session_rollup``."""
+    return rollup.agg(F.coalesce(F.sum("visits"), F.lit(0)).cast("long").alias("all_visits"))
+
+
+def visits_per_source(sessions: DataFrame, paid_only: bool = False) -> DataFrame:
+    """Session rows per main source ('vk', 'yandex', 'google', else 'other sources').
+
+    With ``paid_only`` only paid visits count. Columns: source, visitors_count.
+    """
+    return rollup_visits_per_source(session_rollup(sessions), paid_only)
+
+
+def paid_visits_by_period(sessions: DataFrame, period: str = "day") -> DataFrame:
+    """Paid session rows per period and ad channel.
+
+    ``period`` is 'day' (calendar date, column visit_date) or 'week' (ISO
+    'YYYY-WW', column week_no). Ordered by period, then count descending.
+    Columns: the period, visitors_count, smc.
+    """
+    return rollup_paid_visits_by_period(session_rollup(sessions), period)
+
+
+def daily_visits_wide(sessions: DataFrame) -> DataFrame:
+    """Daily session rows for vk, yandex, google, other sources and organic side by side.
+
+    A NULL source counts in no source column; organic_visits tests the medium
+    and so overlaps the source columns. NULL times form one row.
+    """
+    return rollup_daily_visits_wide(session_rollup(sessions))
+
+
 def running_totals(daily: DataFrame, order_col: str, columns: dict[str, str]) -> DataFrame:
     """Add running sums ``{new_name: column}`` ordered by ``order_col`` (NULLs last).
 

@@ -222,7 +222,9 @@ def refresh_dashboard(spark: SparkSession, inputs: MarketingInputs, output_dir:
     2. Snapshot the mart once as Parquet under ``output_dir``; every chart
        report reads that snapshot instead of recomputing attribution, and the
        written table cuts the lineage, so a lost executor recomputes nothing
-       upstream of it.
+       upstream of it. The session log is likewise rolled up once per day,
+       source and paid/organic flag, and every traffic chart and the visit
+       KPI are summed from that stored rollup.
     3. Write each chart report and store the KPI table gr_4_1 (dropped and
        recreated), read back from storage.
 
@@ -245,14 +247,18 @@ def refresh_dashboard(spark: SparkSession, inputs: MarketingInputs, output_dir:
     base = output_dir.rstrip("/")
     step_3.write.mode("overwrite").parquet(f"{base}/campaign_daily")
     snapshot = spark.read.parquet(f"{base}/campaign_daily")
+    # One scan of the session log feeds every traffic chart and the visit KPI.
+    traffic.session_rollup(sessions).write.mode("overwrite").parquet(f"{base}/session_rollup")
+    rollup = spark.read.parquet(f"{base}/session_rollup")
+    wide_rows = traffic.rollup_daily_visits_wide(rollup)
     lag_hist = reports.purchase_lag_histogram(step_2)
     built = {
-        "visits_per_source": traffic.visits_per_source(sessions),
+        "visits_per_source": traffic.rollup_visits_per_source(rollup),
         "funnel_by_channel": reports.funnel_by_channel(snapshot),
-        "weekly_paid_visits": traffic.paid_visits_by_period(sessions, "week"),
-        "daily_paid_visits": traffic.paid_visits_by_period(sessions, "day"),
-        "daily_visits_wide": wide,
-        "cumulative_visits": traffic.cumulative_visits(wide),
+        "weekly_paid_visits": traffic.rollup_paid_visits_by_period(rollup, "week"),
+        "daily_paid_visits": traffic.rollup_paid_visits_by_period(rollup, "day"),
+        "daily_visits_wide": wide_rows,
+        "cumulative_visits": traffic.cumulative_visits(wide_rows),
         "leads_by_channel": reports.leads_by_channel(snapshot),
         "purchases_by_channel": reports.purchases_by_channel(snapshot),
         "cumulative_spend": reports.cumulative_spend(snapshot),
@@ -268,9 +274,8 @@ def refresh_dashboard(spark: SparkSession, inputs: MarketingInputs, output_dir:
     for name in CHART_REPORTS:
         built[name].write.mode("overwrite").parquet(f"{base}/reports/{name}")
         stored[name] = spark.read.parquet(f"{base}/reports/{name}")
-    stored["kpi_summary"] = store_table(
-        spark, kpis.kpi_summary(snapshot, sessions), "gr_4_1", f"{base}/gr_4_1"
-    )
+    kpi = kpis.kpi_rows(kpis.kpi_totals_from(snapshot, traffic.rollup_visit_count(rollup)))
+    stored["kpi_summary"] = store_table(spark, kpi, "gr_4_1", f"{base}/gr_4_1")
     return stored
 
 
