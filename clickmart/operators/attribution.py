@@ -87,7 +87,10 @@ def credited_totals(utm_touches: DataFrame, leads: DataFrame) -> DataFrame:
             F.count("amount").alias("_revenue_values"),
         )
     )
-    joined = utm_touches.join(per_visitor, F.col("visitor_id") == F.col("_credited_visitor"), "left")
+    # NULL-safe here too: an ordinary equality would let the optimizer push a
+    # NOT NULL filter through both aggregations into one use of the touches.
+    # The totals hold no NULL visitor, so the result is the same.
+    joined = utm_touches.join(per_visitor, F.col("visitor_id").eqNullSafe(F.col("_credited_visitor")), "left")
     return joined.drop("_credited_visitor")
 
 

@@ -136,7 +136,9 @@ def campaign_daily_lead_keyed(
             F.sum("amount").alias("_revenue"),
         )
     )
-    joined = instants.join(per_tags, F.col("visitor_id") == F.col("_lead_visitor"), "left")
+    # NULL-safe so no NOT NULL filter is pushed into the instants behind the
+    # tied leads; per_tags holds no NULL visitor, so the result is the same.
+    joined = instants.join(per_tags, F.col("visitor_id").eqNullSafe(F.col("_lead_visitor")), "left")
     known = F.col("visitor_id").isNotNull()
     funnel = joined.groupBy(*UTM, F.to_date("visit_date").alias("visit_date")).agg(
         F.sum(F.when(known, F.coalesce(F.col("_pairs"), F.lit(1))).otherwise(F.lit(0))).cast("long").alias("visitors_count"),

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import csv
+import io
 import os
 
 import pytest
@@ -147,3 +149,15 @@ def test_mart_invariants(spark, data_dir):
     last = traffic.cumulative_visits(traffic.daily_visits_wide(read_table(spark, data_dir, "sessions"))).collect()[-1]
     wide = traffic.daily_visits_wide(read_table(spark, data_dir, "sessions")).agg(F.sum("vk_visits")).first()[0]
     assert last.total_vk == wide
+
+
+def test_mart_plan_scans_sessions_once(spark, data_dir):
+    """All uses of the touches share one exchange, so the session log is read once."""
+    mart = dashboard.campaign_daily(spark, data_dir)
+    mart.collect()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        mart.explain()
+    plan = out.getvalue()
+    assert "isFinalPlan=true" in plan
+    assert plan.count("ReusedExchange") >= 1
