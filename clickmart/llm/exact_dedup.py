@@ -61,29 +61,22 @@ def exact_groups(docs: DataFrame, *, salts: int = 16, digest: Callable[[Column],
         "exact-dedup",
     )
     clear = by_digest.where("contents = 1").drop("contents")
-    groups = _with_group(texts.drop("content"), clear, ["digest"]).withColumn("text_sha256", F.lower(F.hex("digest")))
+    # Inner joins of two plain exchanges: adaptive execution splits a text with very many copies.
+    groups = texts.drop("content").join(clear, "digest")
     shared = by_digest.where("contents > 1").select("digest")
     if not shared.isEmpty():
-        unclear = _with_group(
-            texts.join(shared, "digest", "left_semi"),
-            winners.join(shared, "digest", "left_semi"),
-            ["digest", "content"],
-        )
-        groups = groups.unionByName(unclear.withColumn("text_sha256", F.sha2("content", 256)).drop("content"))
+        own_winners = winners.join(shared, "digest", "left_semi")
+        unclear = texts.join(shared, "digest", "left_semi").join(own_winners, ["digest", "content"])
+        groups = groups.unionByName(unclear.drop("content"))
     return groups.select(
         "doc_id",
         "keep_id",
         "group_size",
         F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
-        "text_sha256",
+        F.lower(F.hex("digest")).alias("text_sha256"),
     )
 
 
-def _with_group(texts: DataFrame, groups: DataFrame, key: list[str]) -> DataFrame:
-    # An inner join of two plain exchanges: adaptive execution splits a text with very many copies.
-    return texts.join(groups, key)
-
-
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """The documents without the rows whose text a kept row repeats; all columns stay."""
     kept = exact_groups(docs).where("kept").select(F.col("doc_id").alias("_kept_id"))

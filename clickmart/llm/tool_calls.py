@@ -6,7 +6,7 @@ import json
 import math
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -103,7 +103,7 @@ def link_tool_calls(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
     (errors says why), unanswered, unrequested, or circular where parents form a
     circle. event is canonical JSON with the arguments and the result. Of calls
     or results that repeat an id, the earliest counts; a call without an id is
-    named after its turn and place and stays unanswered.
+    named after its turn and place and stays unanswered, as do calls without conv_id.
     """
     listed = messages.select("conv_id", "turn", F.posexplode("tool_calls").alias("place", "call")).where("call IS NOT NULL")
     own_id = F.coalesce("call.id", F.concat_ws(":", F.lit("unnamed"), "turn", "place"))
@@ -138,31 +138,33 @@ def link_tool_calls(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
         )
     )
 
-    def check(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            checked = [_checked(row, schemas) for row in frame.itertuples(index=False)]
-            frame[["status", "errors", "event"]] = pd.DataFrame(checked, columns=["status", "errors", "event"], index=frame.index)
-            yield frame[["conv_id", "level", "turn", "place", "call_id", "name", "status", "errors", "event"]]
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            checked = [_checked(row, schemas) for row in batch.to_pylist()]
+            status, errors, event = zip(*checked) if checked else ((), (), ())
+            kept = ["conv_id", "level", "turn", "place", "call_id", "name"]
+            made = [pa.array(status, pa.string()), pa.array(errors, pa.list_(pa.string())), pa.array(event, pa.string())]
+            yield pa.RecordBatch.from_arrays([*map(batch.column, kept), *made], [*kept, "status", "errors", "event"])
 
     id_type = messages.schema["conv_id"].dataType.simpleString()
-    return linked.mapInPandas(
+    return linked.mapInArrow(
         check,
         f"conv_id {id_type}, level long, turn long, place long, call_id string, name string, "
         "status string, errors array<string>, event string",
     )
 
 
-def _checked(row, schemas: dict[str, dict]) -> tuple[str, list[str], str]:
-    event = {"id": row.call_id, "name": row.name, "result": row.result}
-    if not row.called:
+def _checked(row: dict, schemas: dict[str, dict]) -> tuple[str, list[str], str]:
+    event = {"id": row["call_id"], "name": row["name"], "result": row["result"]}
+    if not row["called"]:
         return "unrequested", [], canonical_json(event)
     try:
-        event["arguments"] = json.loads(row.arguments or "null")
+        event["arguments"] = json.loads(row["arguments"] or "null")
         event_json = canonical_json(event)
-        schema = schemas.get(row.name)
+        schema = schemas.get(row["name"])
         errors = ["name: unknown tool"] if schema is None else schema_errors(event["arguments"], schema)
     except (ValueError, RecursionError) as error:
-        errors, event_json = [f"arguments: {error}"], canonical_json(event | {"arguments": row.arguments})
-    if pd.isna(row.level):
+        errors, event_json = [f"arguments: {error}"], canonical_json(event | {"arguments": row["arguments"]})
+    if row["level"] is None and row["conv_id"] is not None:
         return "circular", errors, event_json
-    return "invalid" if errors else "linked" if row.answered else "unanswered", errors, event_json
+    return "invalid" if errors else "linked" if row["answered"] else "unanswered", errors, event_json
