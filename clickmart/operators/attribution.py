@@ -44,11 +44,13 @@ def credit_leads(utm_touches: DataFrame, leads: DataFrame) -> DataFrame:
     """Pair each touch row with each lead of its visitor created at or after it.
 
     ``utm_touches`` has visitor_id, visit_date and the utm_* tags. NULL keys
-    or times never match. An inner join, so adaptive execution can split a
-    visitor with a third of all leads across tasks.
+    or times never match. Leads without a visitor are dropped first and the rest
+    matched NULL-safely: the join then shuffles both sides itself instead of
+    reusing the partitioning of the touches' aggregation, and only such a join
+    lets adaptive execution split a visitor with a third of all leads.
     """
-    lead_side = _lead_side(leads)
-    cond = (F.col("visitor_id") == F.col("_lead_visitor")) & (F.col("visit_date") <= F.col("created_at"))
+    lead_side = _lead_side(leads).filter(F.col("_lead_visitor").isNotNull())
+    cond = F.col("visitor_id").eqNullSafe(F.col("_lead_visitor")) & (F.col("visit_date") <= F.col("created_at"))
     return utm_touches.join(lead_side, cond, "inner").select(*ATTRIBUTED_COLUMNS)
 
 
@@ -159,7 +161,7 @@ def lead_attribution_status(leads: DataFrame, touches: DataFrame, carry: tuple[s
         "visitor_id", "lead_id", "created_at", F.lit("missing_key").alias("status"), *carry
     )
     joined = rows.filter(F.col("visitor_id").isNotNull()).join(
-        touch_side, F.col("visitor_id") == F.col("_touch_visitor"), "left"
+        touch_side, F.col("visitor_id").eqNullSafe(F.col("_touch_visitor")), "left"  # splits a hot visitor, as in credit_leads
     )
     status = (
         F.when(F.col("created_at").isNull(), F.lit("missing_key"))
@@ -344,7 +346,9 @@ def linear_attribution_by_campaign(sessions: DataFrame, leads: DataFrame, chunks
             ),
         )
     )
-    rest_of_chunk = in_chunk.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    # The rest of a chunk is a running sum from its end; a frame up to the end is summed anew for every row.
+    backwards = Window.partitionBy("visitor_id", "_chunk").orderBy(*[F.desc_nulls_last(c) for c in order])
+    rest_of_chunk = backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     per_session = (
         shares.select(
             "visitor_id",

@@ -3,7 +3,7 @@
 Each visitor's sessions, in time order, form a path of channel states that
 starts at 'start' and ends in 'conversion' (the visitor has a purchase) or
 'null'. Transition counts give a Markov chain; the probability of reaching
-'conversion' from 'start' is found by value iteration. Removing a channel
+'conversion' from 'start' solves a small linear system. Removing a channel
 (sending every transition into it to 'null') lowers that probability; the
 relative drop is the channel's removal effect, and conversions are credited
 to channels in proportion to their effects.
@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickmart.functions import PURCHASE_STATUS, ad_channel
+from clickmart.session import work_dir
 
 START, CONVERSION, NULL = "start", "conversion", "null"
 # Channel states: the ad channel of a paid visit, organic search, or an unknown medium.
@@ -101,6 +102,9 @@ def transition_counts(sessions: DataFrame, leads: DataFrame, slices: int | None
     pieces = ordered.mapInPandas(
         _slice_pairs, "kind string, visitor_id string, from_state string, to_state string, n long, part int"
     )
+    work_dir(steps.sparkSession)
+    # Range bounds are sampled anew in every run, so both uses below must see one set of slices.
+    pieces = pieces.checkpoint()
     inner = pieces.filter(F.col("kind") == "pair").select("from_state", "to_state", "n")
     edges = pieces.filter(F.col("kind") != "pair")
     # Pair each slice's first step with the previous non-empty slice's last step.
@@ -142,8 +146,11 @@ def transition_counts(sessions: DataFrame, leads: DataFrame, slices: int | None
     )
 
 
-def conversion_probability(table: pd.DataFrame, removed: str | None, tol: float = 1e-12, max_iter: int = 100_000) -> float:
-    """P(reach 'conversion' from 'start') by value iteration, with ``removed`` sent to 'null'."""
+def conversion_probability(table: pd.DataFrame, removed: str | None) -> float:
+    """P(reach 'conversion' from 'start'), with ``removed`` sent to 'null'.
+
+    Every path ends, so the chain has one exact solution, however slowly it mixes.
+    """
     states = sorted(set(table["from_state"]) | set(table["to_state"]))
     idx = {s: i for i, s in enumerate(states)}
     m = np.zeros((len(states), len(states)))
@@ -154,18 +161,12 @@ def conversion_probability(table: pd.DataFrame, removed: str | None, tol: float
     if removed is not None and removed in idx:
         p[:, idx[removed]] = 0.0
         p[idx[removed], :] = 0.0
-    v = np.zeros(len(states))
     if CONVERSION not in idx or START not in idx:
         return 0.0
     conv = idx[CONVERSION]
-    for _ in range(max_iter):
-        nxt = p @ v
-        nxt[conv] = 1.0
-        if np.max(np.abs(nxt - v)) < tol:
-            v = nxt
-            break
-        v = nxt
-    return float(v[idx[START]])
+    p[conv, :] = 0.0
+    reached = np.linalg.solve(np.eye(len(states)) - p, np.eye(len(states))[conv])
+    return float(reached[idx[START]])
 
 
 def _removal_effects(table: pd.DataFrame) -> pd.DataFrame:

@@ -195,7 +195,8 @@ def paid_organic_correlation(sessions: DataFrame) -> DataFrame:
     )
     return daily.agg(
         F.count(F.lit(1)).alias("days"),
-        F.corr(F.col("paid").cast("double"), F.col("organic").cast("double")).alias("correlation"),
+        # corr() fails on a series without variance; the same ratio is NULL here.
+        F.try_divide(F.covar_pop("paid", "organic"), F.stddev_pop("paid") * F.stddev_pop("organic")).alias("correlation"),
     )
 
 

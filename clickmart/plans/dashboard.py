@@ -155,6 +155,7 @@ def top_campaign_days(spark: SparkSession, data_dir: str, csv_path: str | None =
     """
     top = mart.top_campaign_days(_mart(spark, data_dir), 15)
     path = csv_path or fresh_output_dir(spark, "top_campaign_days") + ".csv"
+    work_dir(spark)
     top = top.checkpoint(eager=True)
     write_csv(top, path)
     return top
@@ -188,6 +189,7 @@ def top_attributed_leads(spark: SparkSession, data_dir: str, csv_path: str | Non
     tie_leads = attr.attributed_leads_with_ties(touches.last_paid_touch_with_ties(inputs.sessions), inputs.leads)
     top = attr.top_leads(tie_leads, 10)
     path = csv_path or fresh_output_dir(spark, "top_attributed_leads") + ".csv"
+    work_dir(spark)
     top = top.checkpoint(eager=True)
     write_csv(top, path)
     return top
@@ -251,7 +253,9 @@ def refresh_dashboard(spark: SparkSession, inputs: MarketingInputs, output_dir:
     traffic.session_rollup(sessions).write.mode("overwrite").parquet(f"{base}/session_rollup")
     rollup = spark.read.parquet(f"{base}/session_rollup")
     wide_rows = traffic.rollup_daily_visits_wide(rollup)
-    lag_hist = reports.purchase_lag_histogram(step_2)
+    # The cumulative report sums the stored histogram instead of crediting all leads again.
+    reports.purchase_lag_histogram(step_2).write.mode("overwrite").parquet(f"{base}/purchase_lags")
+    lag_hist = spark.read.parquet(f"{base}/purchase_lags")
     built = {
         "visits_per_source": traffic.rollup_visits_per_source(rollup),
         "funnel_by_channel": reports.funnel_by_channel(snapshot),

@@ -27,8 +27,9 @@ def validate_inputs(
 
     Each table is first checked against its declared schema (a missing column
     or another type raises ``SchemaMismatch``). Bad rows are written to
-    ``<quarantine_dir>/<table>`` with a ``broken_rules`` array. Returns the
-    rule counts (23 rows) and the clean rows of each table, unchanged.
+    ``<quarantine_dir>/<table>`` with a ``broken_rules`` array, the others
+    unchanged to ``<quarantine_dir>/clean/<table>``. Returns the rule counts
+    (23 rows) and the clean rows of each table, read back.
     """
     counts = []
     clean = {}
@@ -37,12 +38,13 @@ def validate_inputs(
         counts.append(quality.rule_counts(df, table))
         good, bad = quality.split_quarantine(df, table)
         bad.write.mode("overwrite").parquet(f"{quarantine_dir.rstrip('/')}/{table}")
-        clean[table] = good
+        good.write.mode("overwrite").parquet(f"{quarantine_dir.rstrip('/')}/clean/{table}")
+        clean[table] = spark.read.schema(df.schema).parquet(f"{quarantine_dir.rstrip('/')}/clean/{table}")
     return reduce(DataFrame.unionByName, counts), clean
 
 
 def validate_marketing_inputs(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
-    """Rule counts of the four attribution inputs, with bad rows quarantined."""
+    """Rule counts of the four attribution inputs, with bad rows quarantined and clean rows stored."""
     folder = quarantine_dir or fresh_output_dir(spark, "quarantine")
     report, _ = validate_inputs(spark, data_dir, folder)
     return report
@@ -55,10 +57,12 @@ def load_sessions_by_day(spark: SparkSession, sessions: DataFrame, table_dir: st
     in this load (NULL days land in their own default partition), so loading
     the same export twice leaves the same content rather than a doubled one,
     and days absent from the load are untouched. Rows are not changed.
-    Each task writes its own files per day, so a busy day is spread over
-    many writers instead of being funnelled into one.
+    Rows are rebalanced by day before the write: a day lands in few files, and
+    adaptive execution splits a busy one over several writers.
     """
-    staged = sessions.select(*SESSIONS.fieldNames()).withColumn("visit_day", F.to_date("visit_date"))
+    staged = (
+        sessions.select(*SESSIONS.fieldNames()).withColumn("visit_day", F.to_date("visit_date")).hint("rebalance", "visit_day")
+    )
     (
         staged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

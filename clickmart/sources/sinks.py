@@ -12,13 +12,20 @@ from clickmart.session import work_dir
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Publish ``df`` as a session view, replacing any earlier view of that name.
 
-    Views are lazy: querying one re-reads its inputs, so a refresh after new
-    input rows shows them. Republishing is always safe, unlike a bare CREATE.
+    A view re-reads its inputs on each query, from the files listed when it was
+    published or last refreshed; ``refresh_views`` makes it see files added
+    later. Republishing is always safe, unlike a bare CREATE.
     """
     df.createOrReplaceTempView(name)
     return df.sparkSession.table(name)
 
 
+def refresh_views(spark: SparkSession, *names: str) -> None:
+    """List the input files of published views anew, so that their next queries see added files."""
+    for name in names:
+        spark.catalog.refreshTable(name)
+
+
 def store_table(spark: SparkSession, df: DataFrame, name: str, location: str) -> DataFrame:
     """Drop and recreate table ``name`` at ``location`` from ``df``, then read it back."""
     spark.sql(f"DROP TABLE IF EXISTS `{name}`")
@@ -45,6 +52,7 @@ def write_csv(
         .option("header", True)
         .option("nullValue", "")
         .option("emptyValue", '""')
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("timestampNTZFormat", timestamp_format)
