@@ -25,7 +25,7 @@ _JOINED_WORDS = 2000
 class TextEncoder:
     """Encodes batches of texts into one flat id array with offsets."""
 
-    def __init__(self, tokenizer_file: str, cached_words: int = 300_000):
+    def __init__(self, tokenizer_file: str, cached_words: int = 600_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
