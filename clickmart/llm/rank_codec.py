@@ -100,7 +100,8 @@ def decode_ids(encoded: DataFrame, rank_file: str) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = rank_codec(rank_file)
         for batch in batches:
-            content = [codec.decode(ids or []) for ids in batch.column(1).to_pylist()]
+            # One text's ids at a time become Python numbers, which take ten times their room.
+            content = [codec.decode(ids.as_py() or []) for ids in batch.column(1)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(content, pa.binary())], ["doc_id", "ids", "content"])
 
     wanted = encoded.select("doc_id", "ids")
