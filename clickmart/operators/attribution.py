@@ -8,7 +8,7 @@ than credited to an earlier visit (this is not an as-of join).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickmart.functions import PURCHASE_STATUS, is_paid
@@ -116,6 +116,25 @@ def attributed_leads_with_ties(tie_rows: DataFrame, leads: DataFrame) -> DataFra
     return credit_leads(tie_rows, leads)
 
 
+def best_leads_per_visitor(instants: DataFrame, leads: DataFrame, k: int = 10) -> DataFrame:
+    """Each visitor's ``k`` largest leads among those created at or after its latest paid instant.
+
+    Every lead meets the same tied sessions, so the ``k`` largest credited
+    leads over all ties come from these rows alone. The ranking keeps ``k``
+    rows a visitor in each task before the shuffle.
+    """
+    keyed = leads.select("visitor_id", *LEAD_COLUMNS).filter(F.col("visitor_id").isNotNull())
+    latest = instants.select(F.col("visitor_id").alias("_v"), F.col("visit_date").alias("_at"))
+    credited = keyed.join(
+        latest, F.col("visitor_id").eqNullSafe(F.col("_v")) & (F.col("_at") <= F.col("created_at")), "inner"
+    ).drop("_v", "_at")
+    largest_first = Window.partitionBy("visitor_id").orderBy(
+        F.desc_nulls_last("amount"),
+        *[F.asc_nulls_last(c) for c in ("lead_id", "created_at", "closing_reason", "status_id")],
+    )
+    return credited.withColumn("_rank", F.row_number().over(largest_first)).filter(F.col("_rank") <= k).drop("_rank")
+
+
 def top_leads(attributed: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` largest attributed leads by amount, with a total tie order.
 
@@ -391,32 +410,33 @@ def visitor_paths(sessions: DataFrame, leads: DataFrame) -> DataFrame:
     aggregation) and expanded again only inside the final array, so repeats
     cross the shuffle once. Columns: visitor_id, sessions, path, purchased.
     """
-    label = (
-        F.when(F.col("medium") == "organic", F.lit("organic"))
-        .when(F.col("medium").isNull(), F.lit("(unknown)"))
-        .otherwise(F.coalesce(F.col("source"), F.lit("(none)")))
-    )
+
+    def label(step: Column) -> Column:
+        return (
+            F.when(step["medium"] == "organic", F.lit("organic"))
+            .when(step["medium"].isNull(), F.lit("(unknown)"))
+            .otherwise(F.coalesce(step["source"], F.lit("(none)")))
+        )
+
     counted = (
         sessions.filter(F.col("visitor_id").isNotNull())
-        .groupBy("visitor_id", "visit_date", "source", "medium", "campaign")
-        .agg(F.count(F.lit(1)).cast("int").alias("_copies"))
+        .groupBy("visitor_id", "visit_date", "source", "medium")
+        .agg(F.count(F.lit(1)).cast("int").alias("copies"))
     )
+    # Sessions that differ in the campaign alone have one label, so their order never shows.
     step = F.struct(
-        F.col("visit_date").isNull().alias("a"),
-        F.col("visit_date").alias("b"),
-        F.col("source").isNull().alias("c"),
-        F.col("source").alias("d"),
-        F.col("medium").isNull().alias("e"),
-        F.col("medium").alias("f"),
-        F.col("campaign").isNull().alias("g"),
-        F.col("campaign").alias("h"),
-        label.alias("label"),
-        F.col("_copies").alias("copies"),
+        F.col("visit_date").isNull().alias("undated"),
+        "visit_date",
+        F.col("source").isNull().alias("unsourced"),
+        "source",
+        F.col("medium").isNull().alias("unknown"),
+        "medium",
+        "copies",
     )
     paths = (
         counted.groupBy("visitor_id")
         .agg(F.sort_array(F.collect_list(step)).alias("_steps"))
-        .select("visitor_id", F.flatten(F.transform("_steps", lambda s: F.array_repeat(s["label"], s["copies"]))).alias("path"))
+        .select("visitor_id", F.flatten(F.transform("_steps", lambda s: F.array_repeat(label(s), s["copies"]))).alias("path"))
         .select("visitor_id", F.size("path").cast("long").alias("sessions"), "path")
     )
     buyers = (

@@ -9,7 +9,7 @@ change_id and collapses to one.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 VALID_OPS = ("upsert", "delete")
@@ -97,3 +97,48 @@ def merge_changes(leads: DataFrame, valid_changes: DataFrame) -> DataFrame:
         F.when(has_upsert, F.col("_last.changed_at")).alias("updated_at"),
     )
     return merged
+
+
+def lead_history(leads: DataFrame, valid_changes: DataFrame) -> DataFrame:
+    """Every state a lead has held, with the period it held.
+
+    A lead's base state comes first, then the state after each upsert in
+    (changed_at, change_id) order, even one that changed nothing. A state ends
+    with the lead's next change, upsert or delete; valid_to is NULL for the
+    current one. An upsert without an amount keeps the amount since the last
+    delete. Columns: lead_id, version (from 1, running on across deletes),
+    valid_from, valid_to, status_id, amount, closing_reason.
+    """
+    base = base_state(leads).select(
+        "lead_id",
+        F.lit(None).cast("long").alias("change_id"),
+        F.col("created_at").alias("valid_from"),
+        F.lit(0).alias("_step"),
+        "status_id",
+        "amount",
+        "closing_reason",
+    )
+    is_delete = F.col("op") == "delete"
+    changes = valid_changes.select(
+        "lead_id",
+        "change_id",
+        F.col("changed_at").alias("valid_from"),
+        F.when(is_delete, F.lit(2)).otherwise(F.lit(1)).alias("_step"),
+        "status_id",
+        F.when(~is_delete, F.col("amount")).alias("amount"),
+        "closing_reason",
+    )
+    order = [F.col("_step") > 0, F.col("valid_from"), F.col("change_id")]
+    per_lead = Window.partitionBy("lead_id").orderBy(*order)
+    since_delete = Window.partitionBy("lead_id", "_life").orderBy(*order)
+    so_far = (Window.unboundedPreceding, Window.currentRow)
+    deleted = F.col("_step") == 2
+    return (
+        base.unionByName(changes)
+        .withColumn("valid_to", F.lead("valid_from").over(per_lead))
+        .withColumn("version", F.count(F.when(~deleted, F.lit(1))).over(per_lead.rowsBetween(*so_far)).cast("int"))
+        .withColumn("_life", F.count(F.when(deleted, F.lit(1))).over(per_lead.rowsBetween(*so_far)))
+        .withColumn("amount", F.last("amount", ignorenulls=True).over(since_delete.rowsBetween(*so_far)))
+        .filter(~deleted)
+        .select("lead_id", "version", "valid_from", "valid_to", "status_id", "amount", "closing_reason")
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickmart.functions import PURCHASE_STATUS, one_feed_cost
+from clickmart.functions import is_paid, one_feed_cost
 from clickmart.operators.attribution import as_utm, credited_totals
 from clickmart.operators.spend import UTM
 
@@ -39,8 +39,8 @@ def _touch_funnel_aggregates() -> list[Column]:
     ]
 
 
-def attach_cost(funnel: DataFrame, vk_daily: DataFrame, ya_daily: DataFrame, tags: tuple[str, ...] = UTM) -> DataFrame:
-    """Join each feed's spend on exact tags and day and pick the one-feed cost.
+def with_cost(rows: DataFrame, vk_daily: DataFrame, ya_daily: DataFrame, tags: tuple[str, ...] = UTM) -> DataFrame:
+    """Add the one-feed cost of each row's exact tags and visit_date as total_cost.
 
     Spend is already unique per (tags, day), so joining after the funnel
     aggregation gives the same rows as joining per touch, on far fewer rows.
@@ -57,12 +57,17 @@ def attach_cost(funnel: DataFrame, vk_daily: DataFrame, ya_daily: DataFrame, tag
             cond = cond & (F.col(c) == F.col(f"{prefix}{c}"))
         return cond
 
-    joined = funnel.join(vk, on("_v_"), "left").join(ya, on("_y_"), "left")
-    return joined.select(
+    joined = rows.join(vk, on("_v_"), "left").join(ya, on("_y_"), "left")
+    return joined.select(*[rows[c] for c in rows.columns], one_feed_cost("sum_vk", "sum_ya").alias("total_cost"))
+
+
+def attach_cost(funnel: DataFrame, vk_daily: DataFrame, ya_daily: DataFrame, tags: tuple[str, ...] = UTM) -> DataFrame:
+    """The mart's columns from its funnel sums and the spend of each key."""
+    return with_cost(funnel, vk_daily, ya_daily, tags).select(
         *tags,
         "visit_date",
         "visitors_count",
-        one_feed_cost("sum_vk", "sum_ya").alias("total_cost"),
+        "total_cost",
         "leads_count",
         "purchases_count",
         "revenue",
@@ -113,42 +118,109 @@ def campaign_daily_by_content(
 
 
 def campaign_daily_lead_keyed(
-    instants: DataFrame, tie_leads: DataFrame, vk_daily: DataFrame, ya_daily: DataFrame
+    instants: DataFrame, tie_rows: DataFrame, leads: DataFrame, vk_daily: DataFrame, ya_daily: DataFrame
 ) -> DataFrame:
     """Variant mart whose tags come from the attributed-lead side.
 
-    ``instants`` holds each visitor's latest paid instant and ``tie_leads``
-    the leads credited to every session at that instant. A visitor without
-    credited leads keeps one pair with NULL tags, so such visitors gather in
-    one all-NULL tag group per day (with NULL cost). Cost uses the pair's tags
-    and the touch date under the one-feed rule.
+    ``instants`` holds each visitor's latest paid instant and ``tie_rows``
+    every session at it; each credited lead pairs with each of those sessions.
+    A visitor without credited leads keeps one pair with NULL tags, so such
+    visitors gather in one all-NULL tag group per day (with NULL cost). Cost
+    uses the pair's tags and the touch date under the one-feed rule.
+
+    The pairs are never listed: all sessions of a tie share one instant and so
+    the same leads, and a visitor's lead totals times its number of tied
+    sessions with some tags are the sums over the pairs.
     """
-    # Tied leads are first summed per visitor and tag triple (map-side
-    # combined), so the outer join below meets at most one row per tag
-    # triple of a visitor's tied sessions instead of every tied lead.
-    per_tags = (
-        tie_leads.filter(F.col("visitor_id").isNotNull())
-        .groupBy(F.col("visitor_id").alias("_lead_visitor"), *UTM)
-        .agg(
-            F.count(F.lit(1)).alias("_pairs"),
-            F.count("lead_id").alias("_leads"),
-            F.count(F.when(F.col("status_id") == PURCHASE_STATUS, F.col("lead_id"))).alias("_purchases"),
-            F.sum("amount").alias("_revenue"),
-        )
-    )
-    # NULL-safe so no NOT NULL filter is pushed into the instants behind the
-    # tied leads; per_tags holds no NULL visitor, so the result is the same.
-    joined = instants.join(per_tags, F.col("visitor_id").eqNullSafe(F.col("_lead_visitor")), "left")
+    ties = tie_rows.groupBy(F.col("visitor_id").alias("_tied_visitor"), *UTM).agg(F.count(F.lit(1)).alias("_ties"))
+    credited = F.col("visitor_id").eqNullSafe(F.col("_tied_visitor")) & F.col("_pairs").isNotNull()
+    joined = credited_totals(instants, leads).join(ties, credited, "left")
     known = F.col("visitor_id").isNotNull()
+
+    def over_ties(name: str) -> Column:
+        return F.sum(F.coalesce(F.col(name) * F.col("_ties"), F.lit(0))).cast("long")
+
     funnel = joined.groupBy(*UTM, F.to_date("visit_date").alias("visit_date")).agg(
-        F.sum(F.when(known, F.coalesce(F.col("_pairs"), F.lit(1))).otherwise(F.lit(0))).cast("long").alias("visitors_count"),
-        F.sum(F.coalesce(F.col("_leads"), F.lit(0))).cast("long").alias("leads_count"),
-        F.sum(F.coalesce(F.col("_purchases"), F.lit(0))).cast("long").alias("purchases_count"),
-        F.sum("_revenue").alias("revenue"),
+        F.sum(F.when(known, F.coalesce(F.col("_pairs") * F.col("_ties"), F.lit(1))).otherwise(F.lit(0)))
+        .cast("long")
+        .alias("visitors_count"),
+        over_ties("_leads").alias("leads_count"),
+        over_ties("_purchases").alias("purchases_count"),
+        F.sum(F.col("_revenue") * F.col("_ties")).alias("revenue"),
     )
     return attach_cost(funnel, vk_daily, ya_daily)
 
 
+def visitor_acquisition_cost(
+    sessions: DataFrame, first_touches: DataFrame, leads: DataFrame, vk_daily: DataFrame, ya_daily: DataFrame
+) -> DataFrame:
+    """What the ads spent to bring each visitor, set against what followed.
+
+    The cost of each campaign-day (the one-feed rule, whether or not a last
+    touch falls on it) is split equally over its paid session rows, repeats
+    included, and summed per visitor; NULL when none of the visitor's
+    campaign-days has a cost. ``first_touches`` is ``first_paid_touch``: the
+    leads, purchases and revenue are those credited to it, 0, 0 and NULL
+    without any. All NULL visitor ids form one row. Columns: visitor_id,
+    paid_visits, ad_cost, leads, purchases, revenue.
+    """
+    visits = (
+        sessions.filter(is_paid("medium"))
+        .groupBy(
+            "visitor_id",
+            F.col("source").alias("utm_source"),
+            F.col("medium").alias("utm_medium"),
+            F.col("campaign").alias("utm_campaign"),
+            F.to_date("visit_date").alias("visit_date"),
+        )
+        .agg(F.count(F.lit(1)).alias("_visits"))
+    )
+    campaign_days = visits.groupBy(*UTM, "visit_date").agg(F.sum("_visits").alias("_all_visits"))
+    shares = with_cost(campaign_days, vk_daily, ya_daily).filter(F.col("total_cost").isNotNull()).select(
+        *[F.col(c).alias(f"_c_{c}") for c in (*UTM, "visit_date")],
+        (F.col("total_cost") / F.col("_all_visits")).alias("_share"),
+    )
+    same_day = F.col("visit_date") == F.col("_c_visit_date")
+    for c in UTM:
+        same_day = same_day & (F.col(c) == F.col(f"_c_{c}"))
+    costs = (
+        visits.join(shares, same_day, "left")
+        .groupBy("visitor_id")
+        .agg(F.sum("_visits").alias("paid_visits"), F.sum(F.col("_visits") * F.col("_share")).alias("ad_cost"))
+    )
+    followed = credited_totals(as_utm(first_touches), leads).select(
+        F.col("visitor_id").alias("_lead_visitor"), "_pairs", "_purchase_rows", "_revenue"
+    )
+    return costs.join(followed, F.col("visitor_id") == F.col("_lead_visitor"), "left").select(
+        "visitor_id",
+        "paid_visits",
+        "ad_cost",
+        F.coalesce("_pairs", F.lit(0)).cast("long").alias("leads"),
+        F.coalesce("_purchase_rows", F.lit(0)).cast("long").alias("purchases"),
+        F.col("_revenue").alias("revenue"),
+    )
+
+
+def restated_days(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The campaign-days whose leads, purchases or revenue differ between two marts of the same touches.
+
+    NULL equals NULL and differs from 0. Columns: the mart's keys, then
+    leads_, purchases_ and revenue_ with the suffixes before and after.
+    """
+    measures = {"leads": "leads_count", "purchases": "purchases_count", "revenue": "revenue"}
+    keys = (*UTM, "visit_date")
+    old = before.select(*keys, *[F.col(c).alias(f"{m}_before") for m, c in measures.items()])
+    new = after.select(*[F.col(k).alias(f"_n_{k}") for k in keys], *[F.col(c).alias(f"{m}_after") for m, c in measures.items()])
+    same_key = F.lit(True)
+    for k in keys:
+        same_key = same_key & F.col(k).eqNullSafe(F.col(f"_n_{k}"))
+    changed = F.lit(False)
+    for m in measures:
+        changed = changed | ~F.col(f"{m}_before").eqNullSafe(F.col(f"{m}_after"))
+    pairs = [f"{m}_{side}" for m in measures for side in ("before", "after")]
+    return old.join(new, same_key, "inner").filter(changed).select(*keys, *pairs)
+
+
 def top_campaign_days(mart: DataFrame, k: int = 15) -> DataFrame:
     """The ``k`` best mart rows by revenue, in the saved campaign-day layout.
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickmart.functions.urls import url_parameter
+
 # Columns whose NULLs break attribution, per table, in report order.
 NULL_RULES = {
     "sessions": ("visitor_id", "visit_date", "medium"),
@@ -78,3 +80,19 @@ def dedupe_rows(df: DataFrame) -> DataFrame:
     Rows differing only by case or white space are different rows and all stay.
     """
     return df.distinct()
+
+
+def restore_session_tags(sessions: DataFrame) -> DataFrame:
+    """Fill lost campaign tags from the utm_* parameters of the landing page.
+
+    Only a NULL source, medium or campaign is filled; empty text is a value and
+    stays. Every row is kept. Added column: tags_restored, how many of the
+    three were filled.
+    """
+    tags = ("source", "medium", "campaign")
+    found = sessions.withColumns({f"_{c}": url_parameter("landing_page", f"utm_{c}") for c in tags})
+    filled = [(F.col(c).isNull() & F.col(f"_{c}").isNotNull()).cast("int") for c in tags]
+    return found.select(
+        *[F.coalesce(F.col(c), F.col(f"_{c}")).alias(c) if c in tags else F.col(c) for c in sessions.columns],
+        (filled[0] + filled[1] + filled[2]).alias("tags_restored"),
+    )

@@ -5,9 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickmart.operators import attribution as attr
-from clickmart.operators import kpis, mart, reports, spend, touches, traffic
+from clickmart.operators import crm, kpis, mart, reports, spend, touches, traffic
 from clickmart.session import work_dir
-from clickmart.sources import MarketingInputs, fresh_output_dir, publish_view, read_inputs, store_table, write_csv
+from clickmart.sources import (
+    MarketingInputs,
+    fresh_output_dir,
+    publish_view,
+    read_inputs,
+    read_table,
+    store_table,
+    write_csv,
+)
 
 
 def build_mart(inputs: MarketingInputs) -> DataFrame:
@@ -22,10 +30,10 @@ def build_mart(inputs: MarketingInputs) -> DataFrame:
 
 def build_lead_keyed_mart(inputs: MarketingInputs) -> DataFrame:
     """The mart variant whose tags come from the tied attributed-lead side."""
-    tie_leads = attr.attributed_leads_with_ties(touches.last_paid_touch_with_ties(inputs.sessions), inputs.leads)
     return mart.campaign_daily_lead_keyed(
         touches.last_paid_instant(inputs.sessions),
-        tie_leads,
+        touches.last_paid_touch_with_ties(inputs.sessions),
+        inputs.leads,
         spend.daily_spend_vk(inputs.vk_ads),
         spend.daily_spend_yandex(inputs.ya_ads),
     )
@@ -88,6 +96,37 @@ def spend_without_touch(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def visitor_acquisition_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the ads spent to bring each visitor, against the leads and revenue that followed."""
+    inputs = read_inputs(spark, data_dir)
+    return mart.visitor_acquisition_cost(
+        inputs.sessions,
+        touches.first_paid_touch(inputs.sessions),
+        inputs.leads,
+        spend.daily_spend_vk(inputs.vk_ads),
+        spend.daily_spend_yandex(inputs.ya_ads),
+    )
+
+
+def restate_campaign_daily(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Restate the mart from the CRM's current lead states and report the campaign-days that changed.
+
+    The touches do not depend on leads, so they are computed and stored once
+    for both marts. The whole restated mart is stored in
+    ``<output_dir>/campaign_daily``.
+    """
+    folder = (output_dir or fresh_output_dir(spark, "restated_mart")).rstrip("/")
+    inputs = read_inputs(spark, data_dir)
+    touches.last_paid_touch(inputs.sessions).write.mode("overwrite").parquet(f"{folder}/last_paid_touch")
+    touch = spark.read.parquet(f"{folder}/last_paid_touch")
+    vk, ya = spend.daily_spend_vk(inputs.vk_ads), spend.daily_spend_yandex(inputs.ya_ads)
+    changes, _ = crm.split_changes(read_table(spark, data_dir, "lead_changes"))
+    current = crm.merge_changes(inputs.leads, changes)
+    mart.campaign_daily(touch, current, vk, ya).write.mode("overwrite").parquet(f"{folder}/campaign_daily")
+    restated = spark.read.parquet(f"{folder}/campaign_daily")
+    return mart.restated_days(mart.campaign_daily(touch, inputs.leads, vk, ya), restated)
+
+
 def funnel_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.funnel_by_channel(_mart(spark, data_dir))
 
@@ -171,12 +210,11 @@ def top_campaign_days_lead_keyed(spark: SparkSession, data_dir: str) -> DataFram
     """
     inputs = read_inputs(spark, data_dir)
     paid_visits = publish_view(touches.last_paid_instant(inputs.sessions), "paid_visits")
-    step_2 = publish_view(
-        attr.attributed_leads_with_ties(touches.last_paid_touch_with_ties(inputs.sessions), inputs.leads), "step_2"
-    )
+    tie_rows = touches.last_paid_touch_with_ties(inputs.sessions)
+    publish_view(attr.attributed_leads_with_ties(tie_rows, inputs.leads), "step_2")
     vk = publish_view(spend.daily_spend_vk(inputs.vk_ads), "vk_date_spent")
     ya = publish_view(spend.daily_spend_yandex(inputs.ya_ads), "ya_date_spent")
-    keyed = mart.campaign_daily_lead_keyed(paid_visits, step_2, vk, ya)
+    keyed = mart.campaign_daily_lead_keyed(paid_visits, tie_rows, inputs.leads, vk, ya)
     return mart.top_campaign_days_lead_keyed(keyed, 15)
 
 
@@ -187,8 +225,8 @@ def top_attributed_leads(spark: SparkSession, data_dir: str, csv_path: str | Non
     and times to milliseconds; the returned rows are the exported ones.
     """
     inputs = read_inputs(spark, data_dir, verify=True)
-    tie_leads = attr.attributed_leads_with_ties(touches.last_paid_touch_with_ties(inputs.sessions), inputs.leads)
-    top = attr.top_leads(tie_leads, 10)
+    best = attr.best_leads_per_visitor(touches.last_paid_instant(inputs.sessions), inputs.leads, 10)
+    top = attr.top_leads(attr.attributed_leads_with_ties(touches.last_paid_touch_with_ties(inputs.sessions), best), 10)
     path = csv_path or fresh_output_dir(spark, "top_attributed_leads") + ".csv"
     work_dir(spark)
     top = top.checkpoint(eager=True)
@@ -248,14 +286,18 @@ def refresh_dashboard(spark: SparkSession, inputs: MarketingInputs, output_dir:
     publish_view(reports.purchase_lag_histogram(step_2), "gr_4_4")
 
     base = output_dir.rstrip("/")
-    step_3.write.mode("overwrite").parquet(f"{base}/campaign_daily")
+    # The mart and the lag reports below share one stored computation of the touches.
+    touch.write.mode("overwrite").parquet(f"{base}/last_paid_touch")
+    stored_touch = spark.read.parquet(f"{base}/last_paid_touch")
+    mart.campaign_daily(stored_touch, inputs.leads, vk, ya).write.mode("overwrite").parquet(f"{base}/campaign_daily")
     snapshot = spark.read.parquet(f"{base}/campaign_daily")
     # One scan of the session log feeds every traffic chart and the visit KPI.
     traffic.session_rollup(sessions).write.mode("overwrite").parquet(f"{base}/session_rollup")
     rollup = spark.read.parquet(f"{base}/session_rollup")
     wide_rows = traffic.rollup_daily_visits_wide(rollup)
     # The cumulative report sums the stored histogram instead of crediting all leads again.
-    reports.purchase_lag_histogram(step_2).write.mode("overwrite").parquet(f"{base}/purchase_lags")
+    credited = attr.attributed_leads(stored_touch, inputs.leads)
+    reports.purchase_lag_histogram(credited).write.mode("overwrite").parquet(f"{base}/purchase_lags")
     lag_hist = spark.read.parquet(f"{base}/purchase_lags")
     built = {
         "visits_per_source": traffic.rollup_visits_per_source(rollup),

@@ -50,6 +50,14 @@ def validate_marketing_inputs(spark: SparkSession, data_dir: str, quarantine_dir
     return report
 
 
+def restore_session_tags(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Recover lost campaign tags from landing pages and store the repaired session log."""
+    folder = table_dir or fresh_output_dir(spark, "restored_sessions")
+    sessions = read_table(spark, data_dir, "sessions").select(*SESSIONS.fieldNames())
+    quality.restore_session_tags(sessions).write.mode("overwrite").parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def load_sessions_by_day(spark: SparkSession, sessions: DataFrame, table_dir: str) -> DataFrame:
     """Store ``sessions`` partitioned by visit_day, replacing the days it loads.
 
@@ -83,6 +91,12 @@ def ingest_sessions_by_day(spark: SparkSession, data_dir: str, table_dir: str |
     return load_sessions_by_day(spark, read_table(spark, data_dir, "sessions"), folder)
 
 
+def lead_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each lead's stages and amounts with the period each held."""
+    changes, _ = crm.split_changes(read_table(spark, data_dir, "lead_changes"))
+    return crm.lead_history(read_table(spark, data_dir, "leads"), changes)
+
+
 def lead_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the CRM change feed into the leads table and store the result.
 

@@ -64,7 +64,7 @@ def write_csv(
 
 
 def _move_single_part(spark: SparkSession, parts_dir: str, target: str) -> None:
-    """Rename the one part file of ``parts_dir`` to ``target`` and remove the folder.
+    """Copy the one part file of ``parts_dir`` to ``target`` and remove the parts.
 
     Uses the Hadoop file system of the target path, so it works the same on a
     local disk and on shared cluster storage.
@@ -77,10 +77,8 @@ def _move_single_part(spark: SparkSession, parts_dir: str, target: str) -> None:
     if len(part_files) != 1:
         raise RuntimeError(f"expected one part file in {parts_dir}, found {len(part_files)}")
     dst = jvm.org.apache.hadoop.fs.Path(target)
-    if fs.exists(dst):
-        fs.delete(dst, False)
-    if not fs.rename(part_files[0], dst):
-        raise RuntimeError(f"could not move {part_files[0]} to {target}")
+    if not jvm.org.apache.hadoop.fs.FileUtil.copy(fs, part_files[0], fs, dst, False, True, conf):
+        raise RuntimeError(f"could not copy {part_files[0]} to {target}")
     fs.delete(src_dir, True)
 
 

@@ -63,6 +63,42 @@ def _snapshot_path(table_dir: str, upto: int) -> str:
     return f"{_table(table_dir)}/{SNAPSHOTS}/upto={upto}"
 
 
+def ensure_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder if it is missing, so that a stream can watch it before its first file."""
+    fs, hpath = _fs(spark, path)
+    fs.mkdirs(hpath)
+
+
+def append_rows(rows: DataFrame, table_dir: str, batch_id: int) -> None:
+    """Store one batch of an append-only table; a replayed batch replaces its own folder."""
+    rows.write.mode("overwrite").parquet(f"{_table(table_dir)}/{BATCH}={batch_id}")
+
+
+def read_appended(spark: SparkSession, table_dir: str, schema: T.StructType, upto_batch: int) -> DataFrame:
+    """All rows of an append-only table up to a batch: its latest snapshot and the batches after it."""
+    snapshot = _latest_snapshot(spark, table_dir, upto_batch + 1)
+    paths = [] if snapshot is None else [_snapshot_path(table_dir, snapshot)]
+    paths += [
+        f"{_table(table_dir)}/{BATCH}={n}"
+        for n in batch_ids(spark, table_dir)
+        if n <= upto_batch and (snapshot is None or n > snapshot)
+    ]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
+def compact_appended(
+    spark: SparkSession, table_dir: str, schema: T.StructType, batch_id: int, every: int = DEFAULT_COMPACT_EVERY
+) -> None:
+    """Store the rows of an append-only table as one snapshot every ``every`` batches."""
+    if every <= 0 or batch_id <= 0 or batch_id % every:
+        return
+    # Read below this batch's snapshot, so that a replay never reads the folder it rewrites.
+    before = read_appended(spark, table_dir, schema, batch_id - 1)
+    latest = spark.read.schema(schema).parquet(f"{_table(table_dir)}/{BATCH}={batch_id}")
+    rows = before.unionByName(latest).hint("rebalance")
+    rows.write.mode("overwrite").parquet(_snapshot_path(table_dir, batch_id))
+
+
 def write_changes(changes: DataFrame, table_dir: str, batch_id: int, deleted: Column | None = None) -> None:
     """Store the changed rows of one batch (with an optional tombstone flag)."""
     flag = deleted if deleted is not None else F.lit(False)

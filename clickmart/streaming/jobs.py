@@ -319,6 +319,8 @@ def start_campaign_daily(spark: SparkSession, folders: StreamFolders) -> list[St
     touch_queries = start_last_paid_touch(spark, folders)
     if folders.trigger.get("availableNow"):
         await_all(touch_queries)
+    # An always-on job starts watching the touches before the first of them is written.
+    changelog.ensure_folder(spark, folders.result("last_paid_touch"))
     counts = (
         _visitor_events(spark, folders)
         .writeStream.outputMode("append")

@@ -5,7 +5,7 @@ touch, its (touch, credited lead) pairs and their revenue to one mart key.
 Three changelog tables keep what a batch needs to revise those sums:
 
 - ``touches``: each visitor's current last paid touch;
-- ``leads``: every lead received so far, one folder per batch;
+- ``leads``: every lead received so far, stored whole every few batches;
 - ``contributions``: what each visitor currently adds to its mart key.
 
 For the visitors a batch touches (a new touch candidate or a new lead), the
@@ -87,15 +87,6 @@ def _of_visitors(rows: DataFrame, visitors: DataFrame) -> DataFrame:
     return rows.join(visitors, _same_visitor(rows, visitors), "left_semi")
 
 
-def _lead_rows(spark: SparkSession, leads_dir: str, upto_batch: int) -> DataFrame:
-    """All stored leads up to a batch (append-only: every batch folder counts)."""
-    batches = [n for n in changelog.batch_ids(spark, leads_dir) if n <= upto_batch]
-    if not batches:
-        return spark.createDataFrame([], LEAD_SCHEMA)
-    paths = [f"{leads_dir.rstrip('/')}/{changelog.BATCH}={n}" for n in batches]
-    return spark.read.schema(LEAD_SCHEMA).parquet(*paths)
-
-
 def contributions(touches: DataFrame, leads: DataFrame) -> DataFrame:
     """What each visitor's touch adds to its mart key (one row per touched visitor).
 
@@ -136,7 +127,7 @@ def apply_batch(events: DataFrame, tables: dict[str, str], batch_id: int, compac
     spark = events.sparkSession
     before = batch_id - 1
     new_leads = events.filter(F.col("kind") == 1).select(*LEAD_SCHEMA.fieldNames())
-    new_leads.write.mode("overwrite").parquet(f"{tables['leads'].rstrip('/')}/{changelog.BATCH}={batch_id}")
+    changelog.append_rows(new_leads, tables["leads"], batch_id)
 
     affected = events.select("visitor_id").distinct()
     candidates = events.filter(F.col("kind") == 0).select(*TOUCH_SCHEMA.fieldNames())
@@ -146,7 +137,7 @@ def apply_batch(events: DataFrame, tables: dict[str, str], batch_id: int, compac
 
     stored = f"{tables['touches'].rstrip('/')}/{changelog.BATCH}={batch_id}"
     touches = spark.read.schema(TOUCH_SCHEMA).parquet(stored)
-    new = contributions(touches, _lead_rows(spark, tables["leads"], batch_id))
+    new = contributions(touches, changelog.read_appended(spark, tables["leads"], LEAD_SCHEMA, batch_id))
     changelog.write_changes(new, tables["contributions"], batch_id)
 
     old = changelog.read_current(
@@ -160,6 +151,7 @@ def apply_batch(events: DataFrame, tables: dict[str, str], batch_id: int, compac
         old.select(*COUNT_KEYS, *[(-F.col(c)).alias(c) for c in COUNT_VALUES])
     )
     merge_counts(deltas, tables["counts"], batch_id)
+    changelog.compact_appended(spark, tables["leads"], LEAD_SCHEMA, batch_id, compact_every)
     for name, schema, keys in (
         ("touches", TOUCH_SCHEMA, ["visitor_id"]),
         ("contributions", CONTRIBUTION_SCHEMA, ["visitor_id"]),

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickmart.operators import reports, traffic
+from clickmart.operators.attribution import top_leads
 from clickmart.plans import attribution, dashboard
 from clickmart.plans import traffic as traffic_jobs
 from clickmart.sources import read_inputs, read_table
@@ -151,13 +152,40 @@ def test_mart_invariants(spark, data_dir):
     assert last.total_vk == wide
 
 
-def test_mart_plan_scans_sessions_once(spark, data_dir):
-    """All uses of the touches share one exchange, so the session log is read once."""
-    mart = dashboard.campaign_daily(spark, data_dir)
-    mart.collect()
+def _session_scans(df) -> int:
+    """How often the executed plan of a collected DataFrame reads the session log."""
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
-        mart.explain()
-    plan = out.getvalue()
-    assert "isFinalPlan=true" in plan
-    assert plan.count("ReusedExchange") >= 1
+        df.explain()
+    final = out.getvalue().split("== Initial Plan ==")[0]
+    assert "isFinalPlan=true" in final
+    return sum("FileScan" in line and "/sessions.parquet" in line for line in final.splitlines())
+
+
+def test_marts_read_the_session_log_as_often_as_needed(spark, data_dir):
+    once = dashboard.campaign_daily(spark, data_dir)
+    once.collect()
+    assert _session_scans(once) == 1
+    # Once for the latest instants and once for the sessions at them.
+    twice = dashboard.campaign_daily_lead_keyed(spark, data_dir)
+    twice.collect()
+    assert _session_scans(twice) == 2
+
+
+def test_lead_keyed_mart_sums_the_listed_pairs(spark, data_dir):
+    mart = dashboard.campaign_daily_lead_keyed(spark, data_dir).filter("utm_medium IS NOT NULL")
+    pairs = attribution.attributed_leads_with_ties(spark, data_dir).filter("utm_medium IS NOT NULL")
+    listed = pairs.groupBy("utm_source", "utm_medium", "utm_campaign", F.to_date("visit_date")).agg(
+        F.count(F.lit(1)), F.count("lead_id"), F.count(F.when(F.col("status_id") == 142, F.col("lead_id"))), F.sum("amount")
+    )
+    got = mart.select(
+        "utm_source", "utm_medium", "utm_campaign", "visit_date",
+        "visitors_count", "leads_count", "purchases_count", "revenue",
+    )
+    assert sorted(rows_of(got), key=repr) == sorted(rows_of(listed), key=repr)
+
+
+def test_top_leads_equal_the_top_of_all_pairs(spark, data_dir, tmp_path):
+    pairs = attribution.attributed_leads_with_ties(spark, data_dir)
+    top = dashboard.top_attributed_leads(spark, data_dir, csv_path=str(tmp_path / "top.csv"))
+    assert rows_of(top) == rows_of(top_leads(pairs, 10))

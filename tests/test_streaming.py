@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickmart.operators import kpis, touches
+from clickmart.operators.attribution import attributed_leads
 from clickmart.plans.dashboard import build_mart
 from clickmart.sources import MarketingInputs, read_inputs
 from clickmart.streaming import changelog, jobs
 from clickmart.streaming.jobs import StreamFolders
-from tests.fixtures import LEAD_ROWS, SESSION_ROWS, VK_ROWS, YA_ROWS, ads_df, leads_df, sessions_df
+from tests.fixtures import LEAD_ROWS, SESSION_ROWS, VK_ROWS, YA_ROWS, ads_df, hand_inputs, leads_df, sessions_df
 from tests.helpers import rows_of
 
 # Made-up arrivals: in the first landing visitor 'a' is only known from its 1 June
@@ -149,3 +151,49 @@ def test_live_mart_on_odd_rows_matches_the_batch_mart(spark, odd_dir, tmp_path):
     expected = build_mart(inputs)
     got = sorted(rows_of(jobs.campaign_daily(spark, folders)), key=_key)
     assert got == sorted(rows_of(expected), key=_key)
+
+
+def test_always_on_mart_starts_before_any_touch_exists(spark, tmp_path):
+    always_on = StreamFolders(
+        landing=str(tmp_path / "landing"),
+        results=str(tmp_path / "results"),
+        checkpoints=str(tmp_path / "ck"),
+        trigger={"processingTime": "1 second"},
+    )
+    inputs = hand_inputs(spark)
+    for table in ("sessions", "leads", "vk_ads", "ya_ads"):
+        _land(getattr(inputs, table), always_on, table)
+    expected = sorted(rows_of(build_mart(inputs)), key=_key)
+    queries = jobs.start_campaign_daily(spark, always_on)
+    try:
+        deadline = time.monotonic() + 120
+        got = None
+        while got != expected and time.monotonic() < deadline:
+            time.sleep(1)
+            assert all(q.exception() is None for q in queries)
+            got = sorted(rows_of(jobs.campaign_daily(spark, always_on)), key=_key)
+    finally:
+        for q in queries:
+            q.stop()
+    assert got == expected
+
+
+def test_appended_rows_are_read_once_across_snapshots(spark, tmp_path):
+    schema = T.StructType([T.StructField("v", T.LongType())])
+    table = str(tmp_path / "t")
+    for n in range(5):
+        for _ in range(2):  # every batch is replayed once
+            changelog.append_rows(spark.createDataFrame([(n,), (n,)], schema), table, n)
+            changelog.compact_appended(spark, table, schema, n, every=2)
+        got = sorted(r.v for r in changelog.read_appended(spark, table, schema, n).collect())
+        assert got == sorted(2 * list(range(n + 1)))
+    assert changelog.path_exists(spark, f"{table}/{changelog.SNAPSHOTS}/upto=4/_SUCCESS")
+
+
+def test_streamed_leads_equal_the_batch_credit(spark, folders):
+    sessions = sessions_df(spark)
+    for part in (LEAD_ROWS[:2], LEAD_ROWS[2:]):
+        _land(leads_df(spark, part), folders, "leads")
+        jobs.await_all(jobs.start_attributed_leads(spark, folders, sessions))
+    expected = attributed_leads(touches.last_paid_touch(sessions), leads_df(spark))
+    assert sorted(rows_of(jobs.attributed_leads(spark, folders)), key=_key) == sorted(rows_of(expected), key=_key)
