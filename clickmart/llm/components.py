@@ -35,13 +35,23 @@ def _fingerprint(edges: DataFrame) -> tuple:
     return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
 
 
+def _with_least(edges: DataFrame, least: DataFrame) -> DataFrame:
+    """Add the least neighbour of node a to each edge.
+
+    Matching NULL-safely makes the join shuffle both sides itself instead of
+    reusing the partitioning of the aggregation, and only such a join lets
+    adaptive execution split a node with very many neighbours.
+    """
+    return edges.join(least.withColumnRenamed("a", "node"), F.col("a").eqNullSafe(F.col("node"))).drop("node")
+
+
 def _point_larger(edges: DataFrame) -> DataFrame:
     both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-    return _downward(both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")))
+    return _downward(_with_least(both.where("b > a"), least).select(F.col("b").alias("a"), F.col("least").alias("b")))
 
 
 def _point_smaller(edges: DataFrame) -> DataFrame:
     least = edges.groupBy("a").agg(F.min("b").alias("least"))
-    others = edges.join(least, "a").where("b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    others = _with_least(edges, least).where("b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))
     return _downward(others.unionByName(least.select("a", F.col("least").alias("b"))))

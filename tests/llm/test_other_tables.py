@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickmart.llm import neighbours, tool_calls, warc
-from clickmart.llm.components import connected_components
+from clickmart.llm.components import _point_larger, connected_components
 
 
 def test_components(spark):
@@ -19,6 +19,27 @@ def test_components(spark):
     assert found == {**{i: 0 for i in range(1, 41)}, **{i: 100 for i in range(101, 160)}, 201: 200}
 
 
+def test_a_node_with_very_many_neighbours_is_split(spark):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    edges = spark.range(1, 40_001, 1, 8).selectExpr("id AS a", "IF(id % 2 = 0, 0, id - 1) AS b")
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        pointed = _point_larger(edges)
+        assert {r.b for r in pointed.collect()} == {0}
+        assert "skew=true" in pointed._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
 def vector_rows():
     generator = np.random.default_rng(4)
     centres = generator.standard_normal((8, 24))
