@@ -18,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # White space before a space belongs to the same word run, so such texts are not cut.
-_SPACE_RUN = r"[\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}] "
+SPACE_RUN = r"[\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}] "
 _JOINED_WORDS = 2000
 
 
@@ -52,7 +52,7 @@ class TextEncoder:
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
         if not self._cuts_words:
             return _joined(self._encode_whole(texts.to_pylist()))
-        whole = pc.match_substring_regex(texts, _SPACE_RUN).to_numpy(zero_copy_only=False)
+        whole = pc.match_substring_regex(texts, SPACE_RUN).to_numpy(zero_copy_only=False)
         cut = pc.if_else(pa.array(~whole), texts, "")
         ids, offsets = self._encode_cut(cut)
         if not whole.any():

@@ -37,8 +37,8 @@ def exact_document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's sequences in padded training batches."""
-    tokenizer_file = tokenizer_path("byte_bpe_50k.json", tokenizer_dir)
-    return packing.pack(packing.token_lengths(read_text_table(spark, data_dir, "documents"), tokenizer_file))
+    rank_file = tokenizer_path("byte_bpe_50k.tiktoken", tokenizer_dir)
+    return packing.pack(packing.token_lengths(read_text_table(spark, data_dir, "documents"), rank_file))
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,10 +14,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickmart.llm.encoding import text_encoder
+from clickmart.llm.encoding import SPACE_RUN
+from clickmart.llm.rank_codec import rank_codec
 from clickmart.llm.storage import stored
 
 
@@ -52,14 +54,61 @@ def best_boundaries(lengths: np.ndarray, counts: np.ndarray, buckets: int) -> li
     return bounds[::-1]
 
 
-def token_lengths(docs: DataFrame, tokenizer_file: str) -> DataFrame:
-    """doc_id and n_tokens of every whole text; NULL counts as empty, with 0 tokens."""
+class TokenCounter:
+    """Counts the tokens of texts, encoding each distinct word once while the cache has room.
+
+    A space after a non-space character always starts a new word of the
+    vocabulary's split pattern, so the counts of the words between such spaces
+    add up to that of the text. Texts with longer runs of space are encoded whole.
+    """
+
+    def __init__(self, rank_file: str, cached_words: int = 600_000):
+        self._codec = rank_codec(rank_file)
+        self._cached_words = cached_words
+        self._words: dict[str, int] = {}
+
+    def count(self, texts: pa.Array) -> np.ndarray:
+        """The number of tokens of each text; NULL counts as empty, with 0 tokens."""
+        texts = pc.fill_null(texts.cast(pa.large_string()), "")
+        whole = pc.match_substring_regex(texts, SPACE_RUN).to_numpy(zero_copy_only=False)
+        words = pc.split_pattern(pc.if_else(pa.array(~whole), texts, ""), " ")
+        bounds = words.offsets.to_numpy()
+        bounds = bounds - bounds[0]
+        flat = words.flatten()
+        coded = flat.dictionary_encode()
+        sizes = self._word_sizes(coded.dictionary.to_numpy(zero_copy_only=False).tolist())[coded.indices.to_numpy()]
+        # A text's first word has no space before it.
+        firsts = flat.take(pa.array(bounds[:-1])).to_pylist()
+        sizes[bounds[:-1]] = [len(self._codec.encode(word)) for word in firsts]
+        counts = np.diff(np.concatenate([[0], np.cumsum(sizes)])[bounds])
+        for i in np.flatnonzero(whole):
+            counts[i] = len(self._codec.encode(texts[int(i)].as_py()))
+        return counts
+
+    def _word_sizes(self, words: list[str]) -> np.ndarray:
+        """The number of tokens of each word with a space before it."""
+        cache, sizes = self._words, np.empty(len(words), np.int64)
+        for i, word in enumerate(words):
+            size = cache.get(word)
+            if size is None:
+                size = len(self._codec.encode(" " + word))
+                if len(cache) < self._cached_words:
+                    cache[word] = size
+            sizes[i] = size
+        return sizes
+
+
+def token_lengths(docs: DataFrame, rank_file: str) -> DataFrame:
+    """doc_id and n_tokens of every whole text; NULL counts as empty, with 0 tokens.
+
+    ``rank_file`` has the vocabulary as byte sequences with their ranks.
+    """
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = text_encoder(tokenizer_file)
+        counter = TokenCounter(rank_file)
         for batch in batches:
-            _, bounds = encoder.encode(batch.column(1))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.diff(bounds))], ["doc_id", "n_tokens"])
+            counts = pa.array(counter.count(batch.column(1)), pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column(0), counts], ["doc_id", "n_tokens"])
 
     wanted = docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"].alias("text"))
     return wanted.mapInArrow(measure, "doc_id long, n_tokens long")

@@ -40,7 +40,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 def pack_batches(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Place every token of the remaining documents in a training batch."""
-    return packing.pack(packing.token_lengths(docs, tokenizer_path("byte_bpe_50k.json")))
+    return packing.pack(packing.token_lengths(docs, tokenizer_path("byte_bpe_50k.tiktoken")))
 
 
 STAGES = [
