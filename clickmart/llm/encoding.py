@@ -75,8 +75,8 @@ class TextEncoder:
         others = flat.dictionary_encode()
         index = others.indices.to_numpy().astype(np.int64)
         index[bounds[:-1]] = firsts.indices.to_numpy() + len(others.dictionary)
-        coded = self._word_ids([" " + w for w in others.dictionary.to_pylist()])
-        coded += self._word_ids(firsts.dictionary.to_pylist())
+        coded = self._word_ids([" " + w for w in _strings(others.dictionary)])
+        coded += self._word_ids(_strings(firsts.dictionary))
         table = np.frombuffer(b"".join(coded), np.uint32)
         sizes = np.fromiter(map(len, coded), np.int64, len(coded)) // 4
         starts = np.concatenate([[0], np.cumsum(sizes)[:-1]]) if len(sizes) else sizes
@@ -110,6 +110,11 @@ class TextEncoder:
         return found
 
 
+def _strings(texts: pa.Array) -> list[str]:
+    # By way of numpy, which takes a fraction of the time of to_pylist.
+    return texts.to_numpy(zero_copy_only=False).tolist()
+
+
 def _joined(parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     offsets = np.concatenate([[0], np.cumsum([len(p) for p in parts])]).astype(np.int64)
     return (np.concatenate(parts) if parts else np.zeros(0)).astype(np.uint32), offsets
