@@ -24,6 +24,8 @@ ATTRIBUTED_COLUMNS = (
     *LEAD_COLUMNS,
 )
 
+_EVENT_ORDER = ["at", "_kind", "source", "medium", "campaign"]
+
 
 def as_utm(touches: DataFrame) -> DataFrame:
     """Rename a touch's source, medium, campaign to utm_source, utm_medium, utm_campaign."""
@@ -288,6 +290,70 @@ def linear_attribution_by_campaign(sessions: DataFrame, leads: DataFrame, chunks
     counted into one row first, and only visitors with purchases take part.
     Columns: source, medium, campaign, credited_purchases, credited_revenue.
     """
+    events = _purchases_after_visits(sessions, leads, chunks)
+    return _shared_credit(events.withColumn("_weight", F.col("_m")), ["visitor_id"])
+
+
+# Half-lives that one stretch of a visitor's history spans. Half of the range of a double's
+# exponents, so the weights of a stretch and of the one before it never overflow or vanish.
+_STRETCH = 512
+
+
+def time_decay_attribution_by_campaign(
+    sessions: DataFrame, leads: DataFrame, half_life_days: float = 7.0, chunks: int | None = None
+) -> DataFrame:
+    """Multi-touch credit that halves with every ``half_life_days`` between visit and purchase.
+
+    Purchases, paid visits and columns are those of ``linear_attribution_by_campaign``;
+    only the shares differ. A visit's share of a purchase is 2^(-age / half-life)
+    over the sum of that for all the purchase's visits, so the only visit before a
+    purchase gets full credit however old it is.
+
+    The purchase's own time cancels out of a share, which leaves one weight per
+    visit, 2^(time / half-life), and the same two running sums as for linear
+    credit. Such weights outgrow any number type over the decades, so history is
+    cut into stretches with weights relative to their start: a purchase belongs to
+    the stretch of the last visit before it, and a visit to its own stretch and
+    the next one. Visits further back weigh less than a double can tell.
+    """
+    events = _purchases_after_visits(sessions, leads, chunks)
+    visit_time = F.when(F.col("_kind") == 0, F.col("at"))
+    in_chunk = Window.partitionBy("visitor_id", "_chunk").orderBy(*_EVENT_ORDER)
+    earlier_chunks = Window.partitionBy("visitor_id").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    before = (
+        events.groupBy("visitor_id", "_chunk")
+        .agg(F.max(visit_time).alias("_latest"))
+        .select("visitor_id", "_chunk", F.max("_latest").over(earlier_chunks).alias("_carried"))
+    )
+    running = F.max(visit_time).over(in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    age = _days_since_1970(F.col("_last_visit")) / F.lit(float(half_life_days))
+    own = F.floor(F.col("_age") / _STRETCH)
+    stretches = F.when(F.col("_kind") == 0, F.array(own, own + 1)).otherwise(F.array(own))
+    weighed = (
+        events.withColumn("_running", running)
+        .join(before, ["visitor_id", "_chunk"])
+        .withColumn("_last_visit", F.greatest("_running", "_carried"))
+        .filter(F.col("_last_visit").isNotNull())
+        .withColumn("_age", age)
+        .withColumn("_stretch", F.explode(stretches))
+        .withColumn("_weight", F.col("_m") * F.pow(F.lit(2.0), F.col("_age") - F.col("_stretch") * _STRETCH))
+    )
+    return _shared_credit(weighed, ["visitor_id", "_stretch"])
+
+
+def _days_since_1970(at: Column) -> Column:
+    """Days with fractions, by the wall clock."""
+    seconds = F.hour(at) * 3600 + F.minute(at) * 60 + F.date_part(F.lit("SECOND"), at).cast("double")
+    return F.datediff(at, F.lit("1970-01-01").cast("date")) + seconds / 86_400
+
+
+def _purchases_after_visits(sessions: DataFrame, leads: DataFrame, chunks: int | None) -> DataFrame:
+    """Purchases and the paid visits before them in time order, cut into chunks and stored.
+
+    Rows are visits (_kind 0, _m of them) or purchases (_kind 1, _w of them with
+    the amount _a) of one visitor at one time. Visits after the visitor's last
+    purchase are left out.
+    """
     spark = sessions.sparkSession
     purchases = (
         leads.filter(
@@ -301,12 +367,13 @@ def linear_attribution_by_campaign(sessions: DataFrame, leads: DataFrame, chunks
             F.sum(F.coalesce(F.col("amount"), F.lit(0))).alias("_a"),
         )
     )
-    buyers = purchases.select("visitor_id").distinct()
+    buyers = purchases.groupBy("visitor_id").agg(F.max("at").alias("_last_purchase"))
     visits = (
         sessions.filter(is_paid("medium") & F.col("visit_date").isNotNull() & F.col("visitor_id").isNotNull())
         .groupBy("visitor_id", F.col("visit_date").alias("at"), "source", "medium", "campaign")
         .agg(F.count(F.lit(1)).alias("_m"))
-        .join(buyers, "visitor_id", "left_semi")
+        .join(buyers, "visitor_id")
+        .filter(F.col("at") <= F.col("_last_purchase"))
     )
     events = visits.select(
         "visitor_id", "at", F.lit(0).alias("_kind"), "source", "medium", "campaign", "_m",
@@ -318,82 +385,64 @@ def linear_attribution_by_campaign(sessions: DataFrame, leads: DataFrame, chunks
             F.lit(None).cast("string").alias("campaign"), F.lit(0).cast("long").alias("_m"), "_w", "_a",
         )
     )
-    order = ["at", "_kind", "source", "medium", "campaign"]
     n_chunks = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     work_dir(spark)
-    # Materialized so every use below sees the same chunk of each row.
-    chunked = (
-        events.repartitionByRange(n_chunks, "visitor_id", *order)
+    # Materialized so every use sees the same chunk of each row.
+    return (
+        events.repartitionByRange(n_chunks, "visitor_id", *_EVENT_ORDER)
         .withColumn("_chunk", F.spark_partition_id())
         .checkpoint(eager=True)
     )
-    in_chunk = Window.partitionBy("visitor_id", "_chunk").orderBy(*order)
-    per_visitor = Window.partitionBy("visitor_id").orderBy("_chunk")
 
-    sessions_before = (
-        chunked.groupBy("visitor_id", "_chunk")
-        .agg(F.sum("_m").alias("_chunk_sessions"))
-        .select(
-            "visitor_id",
-            "_chunk",
-            F.coalesce(
-                F.sum("_chunk_sessions").over(per_visitor.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-            ).alias("_carry_n"),
-        )
+
+def _shared_credit(events: DataFrame, keys: list[str]) -> DataFrame:
+    """Split each purchase over the visits before it by their _weight, totalled per campaign tags.
+
+    Only events with equal ``keys`` meet.
+    """
+    in_chunk = Window.partitionBy(*keys, "_chunk").orderBy(*_EVENT_ORDER)
+    by_chunk = Window.partitionBy(*keys).orderBy("_chunk")
+    earlier = by_chunk.rowsBetween(Window.unboundedPreceding, -1)
+    later = by_chunk.rowsBetween(1, Window.unboundedFollowing)
+
+    weight_before = (
+        events.groupBy(*keys, "_chunk")
+        .agg(F.sum("_weight").alias("_chunk_weight"))
+        .select(*keys, "_chunk", F.coalesce(F.sum("_chunk_weight").over(earlier), F.lit(0)).alias("_carry"))
     )
-    n = F.col("_carry_n") + F.sum("_m").over(in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    credited = (F.col("_kind") == 1) & (F.col("_n") > 0)
-    shares = chunked.join(sessions_before, ["visitor_id", "_chunk"]).withColumn("_n", n).select(
-        "visitor_id",
+    total = F.col("_carry") + F.sum("_weight").over(in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    credited = (F.col("_kind") == 1) & (F.col("_total") > 0)
+    shares = events.join(weight_before, [*keys, "_chunk"]).withColumn("_total", total).select(
+        *keys,
         "_chunk",
-        *order,
-        "_m",
-        F.when(credited, F.col("_w") / F.col("_n")).otherwise(F.lit(0.0)).alias("_q"),
-        F.when(credited, F.col("_a") / F.col("_n")).otherwise(F.lit(0.0)).alias("_r"),
+        *_EVENT_ORDER,
+        "_weight",
+        F.when(credited, F.col("_w") / F.col("_total")).otherwise(F.lit(0.0)).alias("_q"),
+        F.when(credited, F.col("_a") / F.col("_total")).otherwise(F.lit(0.0)).alias("_r"),
     )
     shares_after = (
-        shares.groupBy("visitor_id", "_chunk")
+        shares.groupBy(*keys, "_chunk")
         .agg(F.sum("_q").alias("_cq"), F.sum("_r").alias("_cr"))
         .select(
-            "visitor_id",
+            *keys,
             "_chunk",
-            F.coalesce(F.sum("_cq").over(per_visitor.rowsBetween(1, Window.unboundedFollowing)), F.lit(0.0)).alias(
-                "_later_q"
-            ),
-            F.coalesce(F.sum("_cr").over(per_visitor.rowsBetween(1, Window.unboundedFollowing)), F.lit(0.0)).alias(
-                "_later_r"
-            ),
+            F.coalesce(F.sum("_cq").over(later), F.lit(0.0)).alias("_later_q"),
+            F.coalesce(F.sum("_cr").over(later), F.lit(0.0)).alias("_later_r"),
         )
     )
     # The rest of a chunk is a running sum from its end; a frame up to the end is summed anew for every row.
-    backwards = Window.partitionBy("visitor_id", "_chunk").orderBy(*[F.desc_nulls_last(c) for c in order])
+    backwards = Window.partitionBy(*keys, "_chunk").orderBy(*[F.desc_nulls_last(c) for c in _EVENT_ORDER])
     rest_of_chunk = backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    per_session = (
-        shares.select(
-            "visitor_id",
-            "_chunk",
-            "_kind",
-            "source",
-            "medium",
-            "campaign",
-            "_m",
-            F.sum("_q").over(rest_of_chunk).alias("_own_q"),
-            F.sum("_r").over(rest_of_chunk).alias("_own_r"),
-        )
+    return (
+        shares.withColumn("_own_q", F.sum("_q").over(rest_of_chunk))
+        .withColumn("_own_r", F.sum("_r").over(rest_of_chunk))
         .filter(F.col("_kind") == 0)
-        .join(shares_after, ["visitor_id", "_chunk"])
-        .select(
-            "source",
-            "medium",
-            "campaign",
-            (F.col("_m") * (F.col("_own_q") + F.col("_later_q"))).alias("_credit"),
-            (F.col("_m") * (F.col("_own_r") + F.col("_later_r"))).alias("_revenue"),
+        .join(shares_after, [*keys, "_chunk"])
+        .groupBy("source", "medium", "campaign")
+        .agg(
+            F.sum(F.col("_weight") * (F.col("_own_q") + F.col("_later_q"))).alias("credited_purchases"),
+            F.sum(F.col("_weight") * (F.col("_own_r") + F.col("_later_r"))).alias("credited_revenue"),
         )
-        .filter(F.col("_credit") > 0)
-    )
-    return per_session.groupBy("source", "medium", "campaign").agg(
-        F.sum("_credit").alias("credited_purchases"),
-        F.sum("_revenue").alias("credited_revenue"),
     )
 
 

@@ -65,6 +65,11 @@ def linear_attribution_by_campaign(spark: SparkSession, data_dir: str) -> DataFr
     return attr.linear_attribution_by_campaign(_sessions(spark, data_dir), _leads(spark, data_dir))
 
 
+def time_decay_attribution_by_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Multi-touch credit of purchases that halves with every week since the visit, per campaign tags."""
+    return attr.time_decay_attribution_by_campaign(_sessions(spark, data_dir), _leads(spark, data_dir))
+
+
 def visitor_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each visitor's ordered traffic sources with a purchase flag."""
     return attr.visitor_paths(_sessions(spark, data_dir), _leads(spark, data_dir))

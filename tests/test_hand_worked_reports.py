@@ -202,6 +202,31 @@ def test_linear_credit_over_chunks_equals_listing_pairs(spark):
         assert {r.source: r.credited_purchases for r in found} == pytest.approx(dict(expected))
 
 
+def test_time_decay_credit_equals_listing_pairs(spark):
+    # Made-up history: visits decades apart, at the instant of a purchase and repeated, with NULL tags and amounts.
+    visits = [("a", f"2023-06-{1 + i:02d} {i % 24:02d}:30:15", "vk" if i % 3 else "yandex", "cpc", None) for i in range(24)]
+    visits += [("a", "1931-01-05 00:00:00", "old", "cpc", "x"), ("b", "1970-01-01 00:00:00", "only", "cpc", "x")]
+    visits += [("a", "2023-06-05 04:30:15", "vk", "cpc", None), ("a", "2023-07-20 00:00:00", "late", "cpc", "x")]
+    visits += [("c", f"{year}-03-01 12:00:00", f"y{year}", "cpc", None) for year in range(1950, 2020, 3)]
+    buys = [("a", "2023-06-05 04:30:15", 100), ("a", "2023-06-17 00:00:00", None), ("a", "2023-07-01 00:00:00", 70)]
+    buys += [("b", "2023-01-01 00:00:00", 10), ("a", "1931-01-04 00:00:00", 9), ("c", "1980-01-01 00:00:00", 5), ("c", "2024-01-01 00:00:00", 7)]
+    buys.append(buys[0])
+    expected = defaultdict(lambda: [0.0, 0.0])
+    at = dt.datetime.fromisoformat
+    for visitor, bought, amount in buys:
+        ages = [(v[2], (at(bought) - at(v[1])) / dt.timedelta(days=7)) for v in visits if v[0] == visitor and at(v[1]) <= at(bought)]
+        newest = min((age for _, age in ages), default=0)
+        total = sum(2 ** (newest - age) for _, age in ages)
+        for source, age in ages:
+            expected[source][0] += 2 ** (newest - age) / total
+            expected[source][1] += 2 ** (newest - age) / total * (amount or 0)
+    leads = leads_df(spark, [(v, str(i), t, amount, None, 142) for i, (v, t, amount) in enumerate(buys)])
+    for chunks in (1, 6):
+        found = attribution.time_decay_attribution_by_campaign(sessions_df(spark, visits), leads, chunks=chunks).collect()
+        assert {r.source: r.credited_purchases for r in found} == pytest.approx({s: c[0] for s, c in expected.items()}, abs=1e-12)
+        assert {r.source: r.credited_revenue for r in found} == pytest.approx({s: c[1] for s, c in expected.items()}, abs=1e-10)
+
+
 def test_refreshed_reports_equal_their_queries(spark, odd_dir, tmp_path):
     stored = dashboard.refresh_dashboard(spark, read_inputs(spark, odd_dir), str(tmp_path))
     for name in dashboard.CHART_REPORTS:
