@@ -7,7 +7,7 @@ import math
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickmart.llm.storage import stored
@@ -90,6 +90,66 @@ def call_levels(calls: DataFrame) -> DataFrame:
     return known.select("conv_id", "call_id", F.when(F.col("up").isNull(), F.col("level")).alias("level"))
 
 
+def _apart(*content: str) -> Column:
+    """NULL within a chat; rows without conv_id may come from different chats, so it sets each of them apart."""
+    return F.when(F.col("conv_id").isNull(), F.xxhash64(*content)).alias("apart")
+
+
+def _numbered(calls: DataFrame) -> DataFrame:
+    """Merge exact repeats and give each call its number among those of its id and turn, and a key unique in its chat.
+
+    ``calls`` has conv_id, call_id and call (turn, place and content). A call
+    without a turn counts as the first of its chat. Ranking before merging lets
+    both use one shuffle.
+    """
+    same_id = Window.partitionBy("conv_id", "call_id", "apart", "asked").orderBy("call")
+    return (
+        calls.select("*", _apart("call"), F.coalesce("call.turn", F.lit(-(2**63))).alias("asked"))
+        .withColumn("nth", F.dense_rank().over(same_id))
+        .distinct()
+        .withColumn("key", F.concat_ws(":", "asked", "nth", "call_id"))
+    )
+
+
+def _paired(calls: DataFrame, answers: DataFrame) -> DataFrame:
+    """Give each numbered call the answer that follows it before its id is called again.
+
+    One row per call or left-over answer: conv_id, call_id, level, call, answer,
+    asked (the turn that called the id, NULL for answers before any call) and
+    contested (whether that turn's calls have any answer). An answer without a
+    turn counts as the last of its chat; exact repeats are merged.
+    """
+    own_id = ["conv_id", "call_id", "apart"]
+    events = calls.select(*own_id, F.col("asked").alias("at"), "asked", "nth", "level", "call").unionByName(
+        answers.select("conv_id", "call_id", _apart("answer"), F.coalesce("answer.turn", F.lit(2**63 - 1)).alias("at"), "answer"), True
+    )
+    nth_answer = F.dense_rank().over(Window.partitionBy(*own_id, "asked", F.col("call").isNull()).orderBy("answer"))
+    return (
+        events.withColumn("asked", F.max("asked").over(Window.partitionBy(*own_id).orderBy("at")))
+        .withColumn("nth", F.coalesce("nth", nth_answer))
+        .groupBy(*own_id, "asked", "nth")
+        .agg(*(F.max(c).alias(c) for c in ("level", "call", "answer")))
+        .withColumn("contested", F.max(F.col("answer").isNotNull()).over(Window.partitionBy(*own_id, "asked")))
+    )
+
+
+def _with_parent_keys(calls: DataFrame) -> DataFrame:
+    """conv_id, call_id and parent_id with keys for ids: of the parent's calls, the latest before the child or else the first.
+
+    ``calls`` has conv_id, call_id, parent_id, asked, place, nth and key.
+    """
+    parents = calls.select("conv_id", F.col("call_id").alias("id"), "asked", "place", "nth", "key")
+    children = calls.where("parent_id IS NOT NULL").select(
+        "conv_id", F.col("parent_id").alias("id"), "asked", "place", F.col("key").alias("child")
+    )
+    in_order = Window.partitionBy("conv_id", "id").orderBy("asked", "place", F.col("key").isNotNull(), "nth")
+    latest = F.last("key", ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    earliest = F.first("key", ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    found = parents.unionByName(children, True).select("conv_id", "child", F.coalesce(latest, earliest).alias("parent_id"))
+    tops = calls.where("parent_id IS NULL").select("conv_id", F.col("key").alias("call_id"), "parent_id")
+    return tops.unionByName(found.where("child IS NOT NULL").withColumnRenamed("child", "call_id"))
+
+
 def link_tool_calls(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
     """Join each tool call with its result and check its arguments.
 
@@ -97,45 +157,41 @@ def link_tool_calls(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
     name, arguments) and tool_call_id (set where text is a tool's result).
     ``schemas`` has the JSON schema of each tool's arguments.
 
-    Returns one row per call or unrequested result: conv_id, level, turn,
+    Returns one row per call or result without a call: conv_id, level, turn,
     place, call_id, name, status, errors, event. Sorting a chat by level, turn,
-    place and call_id puts every call after the one it came from. status is linked, invalid
-    (errors says why), unanswered, unrequested, or circular where parents form a
-    circle. event is canonical JSON with the arguments and the result. Of calls
-    or results that repeat an id, the earliest counts; a call without an id is
-    named after its turn and place and stays unanswered, as do calls without conv_id.
+    place, call_id and event puts every call after the one it came from. status is linked, invalid
+    (errors says why), unanswered, unrequested, repeated, or circular where parents form a
+    circle. event is canonical JSON with the arguments and the result.
+
+    Only exact repeats are merged. A chat may use an id again: a result belongs
+    to the latest turn that called its id, and a parent_id means the latest call
+    of that id before the child. Calls that share an id within one turn take its
+    results in order. What is then left over, a further call or a further
+    result, is repeated. A call without an id is named after its turn and place
+    and stays unanswered, as do calls without conv_id.
     """
-    listed = messages.select("conv_id", "turn", F.posexplode("tool_calls").alias("place", "call")).where("call IS NOT NULL")
-    own_id = F.coalesce("call.id", F.concat_ws(":", F.lit("unnamed"), "turn", "place"))
-    first_call = F.min(F.struct("turn", "place", "call.name", "call.arguments", "call.parent_id"))
-    calls = stored(
-        listed.groupBy("conv_id", own_id.alias("call_id")).agg(first_call.alias("c")).select("conv_id", "call_id", "c.*"),
-        "tool-calls",
+    turn = F.col("turn").cast("long").alias("turn")
+    listed = messages.select("conv_id", turn, F.posexplode("tool_calls").alias("place", "call")).where("call IS NOT NULL")
+    own_id = F.coalesce("call.id", F.concat_ws(":", F.lit("unnamed"), "turn", "place")).alias("call_id")
+    content = F.struct("turn", "place", "call.name", "call.arguments", "call.parent_id").alias("call")
+    calls = stored(_numbered(listed.select("conv_id", own_id, content)), "tool-calls")
+    named = calls.where("conv_id IS NOT NULL").select("conv_id", "call_id", "call.parent_id", "asked", "call.place", "nth", "key")
+    levels = call_levels(_with_parent_keys(named)).withColumnRenamed("call_id", "key")
+    answers = messages.where("tool_call_id IS NOT NULL").select(
+        "conv_id", F.col("tool_call_id").alias("call_id"), F.struct(turn, "text").alias("answer")
     )
-    results = (
-        messages.where("tool_call_id IS NOT NULL")
-        .groupBy("conv_id", F.col("tool_call_id").alias("call_id"))
-        .agg(F.min(F.struct("turn", "text")).alias("result"))
-    )
-    named = calls.where("conv_id IS NOT NULL")
-    levels = call_levels(named.select("conv_id", "call_id", "parent_id"))
-    linked = (
-        calls.join(levels, ["conv_id", "call_id"], "left")
-        .withColumn("called", F.lit(True))
-        .withColumnRenamed("turn", "call_turn")
-        .join(results, ["conv_id", "call_id"], "full")
-        .select(
-            "conv_id",
-            "level",
-            F.coalesce("call_turn", "result.turn").cast("long").alias("turn"),
-            F.col("place").cast("long").alias("place"),
-            "call_id",
-            "name",
-            "arguments",
-            F.coalesce("called", F.lit(False)).alias("called"),
-            F.col("result").isNotNull().alias("answered"),
-            F.col("result.text").alias("result"),
-        )
+    linked = _paired(calls.join(levels, ["conv_id", "key"], "left"), answers).select(
+        "conv_id",
+        "level",
+        F.when(F.col("call").isNotNull(), F.col("call.turn")).otherwise(F.col("answer.turn")).alias("turn"),
+        F.col("call.place").cast("long").alias("place"),
+        "call_id",
+        "call.name",
+        "call.arguments",
+        F.col("call").isNotNull().alias("called"),
+        F.col("answer").isNotNull().alias("answered"),
+        F.col("answer.text").alias("result"),
+        F.when(F.col("call").isNotNull(), F.col("contested")).otherwise(F.col("asked").isNotNull()).alias("repeated"),
     )
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,7 +213,7 @@ def link_tool_calls(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
 def _checked(row: dict, schemas: dict[str, dict]) -> tuple[str, list[str], str]:
     event = {"id": row["call_id"], "name": row["name"], "result": row["result"]}
     if not row["called"]:
-        return "unrequested", [], canonical_json(event)
+        return "repeated" if row["repeated"] else "unrequested", [], canonical_json(event)
     try:
         event["arguments"] = json.loads(row["arguments"] or "null")
         event_json = canonical_json(event)
@@ -167,4 +223,6 @@ def _checked(row: dict, schemas: dict[str, dict]) -> tuple[str, list[str], str]:
         errors, event_json = [f"arguments: {error}"], canonical_json(event | {"arguments": row["arguments"]})
     if row["level"] is None and row["conv_id"] is not None:
         return "circular", errors, event_json
-    return "invalid" if errors else "linked" if row["answered"] else "unanswered", errors, event_json
+    if errors:
+        return "invalid", errors, event_json
+    return "linked" if row["answered"] else "repeated" if row["repeated"] else "unanswered", errors, event_json

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import json
 
 import numpy as np
 import pytest
@@ -139,7 +140,14 @@ def test_tool_calls(spark):
         (None, 0, None, [("a", None, "add", '{"n":3}')], None),
     ]
     df = spark.createDataFrame(messages, f"conv_id long, turn long, text string, tool_calls {call}, tool_call_id string")
-    found = {(r.conv_id, r.call_id): r for r in tool_calls.link_tool_calls(df, SCHEMAS).collect()}
+    rows = tool_calls.link_tool_calls(df, SCHEMAS).collect()
+    again = {(r.turn, r.status, r.level, r.event) for r in rows if (r.conv_id, r.call_id) == (1, "a") and r.turn > 0}
+    assert again == {
+        (3, "repeated", None, '{"id":"a","name":null,"result":"late"}'),
+        (4, "invalid", 3, '{"arguments":{},"id":"a","name":"add","result":null}'),
+    }
+    found = {(r.conv_id, r.call_id): r for r in rows if (r.conv_id, r.call_id) != (1, "a") or r.turn == 0}
+    assert len(rows) == len(found) + len(again)
     assert {k: (v.status, v.level) for k, v in found.items() if k[0] is not None} == {
         (1, "a"): ("linked", 0),
         (1, "b"): ("invalid", 1),
@@ -155,6 +163,64 @@ def test_tool_calls(spark):
     assert tool_calls.link_tool_calls(df.limit(0), SCHEMAS).count() == 0
 
 
+def test_calls_that_reuse_an_id_are_all_kept(spark):
+    """The chats are made up for this test."""
+    call = "array<struct<id:string,parent_id:string,name:string,arguments:string>>"
+
+    def add(n, parent=None):
+        return ("call_0", parent, "add", f'{{"n":{n}}}')
+
+    messages = [
+        (1, 0, "early", None, "call_0"),
+        (1, 1, None, [add(1)], None),
+        (1, 2, "one", None, "call_0"),
+        (1, 3, None, [add(2, "call_0")], None),
+        (1, 5, None, [add(2, "call_0")], None),
+        (1, 5, None, [add(2, "call_0")], None),
+        (1, 6, "one", None, "call_0"),
+        (1, 7, "more", None, "call_0"),
+        (2, 1, None, [add(9), add(8), add(7)], None),
+        (2, 2, "nine", None, "call_0"),
+        (2, 3, "eight", None, "call_0"),
+        (3, 1, None, [add(1)], None),
+        (3, 1, None, [add(2)], None),
+        (3, 2, "one of them", None, "call_0"),
+        (4, None, None, [add(1)], None),
+        (4, None, "no turn", None, "call_0"),
+        (5, None, None, [(None, None, "add", '{"n":1}')], None),
+        (5, None, None, [(None, None, "add", '{"n":2}')], None),
+        (None, 1, None, [add(1)], None),
+        (None, 1, None, [add(2)], None),
+        (None, 2, "whose", None, "call_0"),
+    ]
+    df = spark.createDataFrame(messages, f"conv_id long, turn long, text string, tool_calls {call}, tool_call_id string")
+    found = []
+    for r in tool_calls.link_tool_calls(df, SCHEMAS).collect():
+        event = json.loads(r.event)
+        found.append((r.conv_id, r.turn, r.place, r.level, r.status, event.get("arguments", {}).get("n"), event["result"]))
+    assert sorted(found, key=repr) == sorted(
+        [
+            (1, 0, None, None, "unrequested", None, "early"),
+            (1, 1, 0, 0, "linked", 1, "one"),
+            (1, 3, 0, 1, "unanswered", 2, None),
+            (1, 5, 0, 2, "linked", 2, "one"),
+            (1, 7, None, None, "repeated", None, "more"),
+            (2, 1, 0, 0, "linked", 9, "nine"),
+            (2, 1, 1, 0, "linked", 8, "eight"),
+            (2, 1, 2, 0, "repeated", 7, None),
+            (3, 1, 0, 0, "linked", 1, "one of them"),
+            (3, 1, 0, 0, "repeated", 2, None),
+            (4, None, 0, 0, "linked", 1, "no turn"),
+            (5, None, 0, 0, "unanswered", 1, None),
+            (5, None, 0, 0, "unanswered", 2, None),
+            (None, 1, 0, None, "unanswered", 1, None),
+            (None, 1, 0, None, "unanswered", 2, None),
+            (None, 2, None, None, "unrequested", None, "whose"),
+        ],
+        key=repr,
+    )
+
+
 def test_long_chains_of_calls_take_few_rounds(spark):
     chain = spark.range(500).select(
         F.lit(1).alias("conv_id"), F.col("id").cast("string").alias("call_id"), F.when(F.col("id") > 0, (F.col("id") - 1).cast("string")).alias("parent_id")
