@@ -12,10 +12,32 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickmart.llm import exact_dedup, neighbours, ngram_join, packing, quality, rank_codec, secret_scan, token_files
+from clickmart.llm import (
+    exact_dedup,
+    manifest,
+    neighbours,
+    ngram_join,
+    packing,
+    prefix_trie,
+    quality,
+    rank_codec,
+    secret_scan,
+    token_files,
+    url_rules,
+)
 from clickmart.llm.storage import read_text_table
 
 END_ID = 2
+# Host, path and verdict of the rules that pages are judged by.
+PAGE_RULES_SQL = """
+SELECT * FROM VALUES
+    ('com', '/', 'allow'),
+    ('example.com', '/en/', 'block'),
+    ('www.example.com', '/en/', 'allow'),
+    ('net', '/es/', 'block'),
+    ('net', '/fr/', 'block')
+AS rules (host, path, verdict)
+"""
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -92,3 +114,49 @@ def rank_encoded_documents(spark: SparkSession, data_dir: str, tokenizer_dir: st
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("content", 256).alias("decoded_sha256"),
     )
+
+
+def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's url with the rule that decides whether to keep it."""
+    return url_rules.judge_urls(read_text_table(spark, data_dir, "pages"), spark.sql(PAGE_RULES_SQL))
+
+
+def checked_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A Merkle manifest of the documents, and whether it tells which texts have lost their line breaks since.
+
+    The loss is simulated in every document whose id has an even CRC-32.
+    """
+    docs = read_text_table(spark, data_dir, "documents")
+    damaged = F.when(F.crc32(docs["doc_id"].cast("string")) % 2 == 0, F.replace(docs["text"], F.lit("\n"), F.lit("")))
+    return (
+        manifest.dataset_manifest(docs, checked=F.coalesce(damaged, docs["text"]))
+        .withColumn("folded_root", manifest.folded(F.col("found"), F.col("path")))
+        .select(
+            "doc_id",
+            "leaf",
+            "subroot",
+            "root",
+            manifest.path_hash(F.col("path")).alias("proof_sha256"),
+            "folded_root",
+            (F.col("folded_root") == F.col("root")).alias("verified"),
+        )
+    )
+
+
+def shared_beginnings(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Every distinct beginning of the conversations, with digests of those that end there."""
+    nodes, members = prefix_trie.prefix_trie(turns, conversations)
+    several = nodes.where("n_ends > 1").select("end_id")
+    digests = prefix_trie.id_list_digests(members.join(several, "end_id"))
+    lone = F.sha2(F.coalesce(F.col("end_id").cast("string"), F.lit("")), 256)
+    listed = nodes.where("n_ends > 1").join(digests, "end_id")
+    return nodes.where("n_ends < 2").withColumn("digest", lone).unionByName(listed).select(
+        "conv_id",
+        "depth",
+        "parent_conv_id",
+        "n_convs",
+        "n_children",
+        "n_leaves",
+        F.col("saved_bytes").alias("saved_tokens"),
+        F.col("digest").alias("ends_sha256"),
+    )
