@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import json
 import math
+import re
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -17,10 +19,20 @@ _TYPES = {
 }
 
 
+_KEYWORDS = {"type", "enum", "minimum", "maximum", "minLength", "properties", "required", "additionalProperties", "items"}
+_NOTES = {"$schema", "$id", "$comment", "title", "description", "default", "examples"}
+
+
+def storable(text: str) -> str:
+    """The text with half surrogate pairs, which UTF-8 can't hold, as JSON escapes."""
+    return re.sub("[\ud800-\udfff]", lambda half: f"\\u{ord(half[0]):04x}", text)
+
+
 def canonical_json(value: object) -> str:
     """One text for equal values: keys sorted, no spaces, whole numbers without a fraction.
 
-    Raises ValueError for NaN and infinity, which JSON doesn't have.
+    Half surrogate pairs, as in cut-off text, stay escaped. Raises ValueError
+    for NaN and infinity, which JSON doesn't have.
     """
 
     def plain(v: object) -> object:
@@ -30,23 +42,49 @@ def canonical_json(value: object) -> str:
             return [plain(x) for x in v]
         return int(v) if isinstance(v, float) and v.is_integer() and abs(v) < 2**53 else v
 
-    return json.dumps(plain(value), ensure_ascii=False, allow_nan=False, separators=(",", ":"))
+    return storable(json.dumps(plain(value), ensure_ascii=False, allow_nan=False, separators=(",", ":")))
+
+
+def check_schema(schema: object, where: str) -> None:
+    """Raise ValueError if a schema has anything that ``schema_errors`` doesn't know, so that no check is skipped silently."""
+    if not isinstance(schema, dict):
+        raise ValueError(f"{where}: a schema must be an object")
+    if unknown := schema.keys() - _KEYWORDS - _NOTES:
+        raise ValueError(f"{where}: unsupported schema keywords {sorted(unknown)}")
+    if not set(_kinds(schema)) <= _TYPES.keys():
+        raise ValueError(f"{where}: unknown type {schema['type']!r}")
+    if not isinstance(schema.get("additionalProperties", True), bool):
+        raise ValueError(f"{where}: additionalProperties must be true or false")
+    for name, inner in schema.get("properties", {}).items():
+        check_schema(inner, f"{where}.{name}")
+    if "items" in schema:
+        check_schema(schema["items"], f"{where}[]")
+
+
+def _kinds(schema: dict) -> list[str]:
+    kind = schema.get("type", [])
+    return [kind] if isinstance(kind, str) else kind
+
+
+def _is_kind(value: object, kind: str) -> bool:
+    if isinstance(value, bool):
+        return kind == "boolean"
+    return isinstance(value, _TYPES[kind]) or kind == "integer" and isinstance(value, float) and value.is_integer()
 
 
 def schema_errors(value: object, schema: dict, where: str = "arguments") -> list[str]:
     """What in ``value`` breaks a JSON schema.
 
-    Knows type, enum, minimum, maximum, minLength, properties, required,
-    additionalProperties (true or false) and items.
+    Knows type (one or a list), enum, minimum, maximum, minLength, properties,
+    required, additionalProperties (true or false) and items.
     """
-    kind = schema.get("type")
-    right = kind is None or isinstance(value, _TYPES[kind]) or kind == "integer" and isinstance(value, float) and value.is_integer()
-    if not right or isinstance(value, bool) and kind in ("integer", "number"):
-        return [f"{where}: not of type {kind}"]
+    kinds = _kinds(schema)
+    if kinds and not any(_is_kind(value, kind) for kind in kinds):
+        return [f"{where}: not of type {' or '.join(kinds)}"]
     errors = []
     if "enum" in schema and value not in schema["enum"]:
         errors.append(f"{where}: not an allowed value")
-    if isinstance(value, (int, float)) and not schema.get("minimum", -math.inf) <= value <= schema.get("maximum", math.inf):
+    if _is_kind(value, "number") and not schema.get("minimum", -math.inf) <= value <= schema.get("maximum", math.inf):
         errors.append(f"{where}: out of range")
     if isinstance(value, str) and len(value) < schema.get("minLength", 0):
         errors.append(f"{where}: too short")
@@ -114,21 +152,32 @@ def _numbered(calls: DataFrame) -> DataFrame:
 def _paired(calls: DataFrame, answers: DataFrame) -> DataFrame:
     """Give each numbered call the answer that follows it before its id is called again.
 
-    One row per call or left-over answer: conv_id, call_id, level, call, answer,
+    Each answer first learns which turn's calls of its id it belongs to and its
+    number among their answers; then calls and answers with equal ids, turns and
+    numbers are joined. One row per call or left-over answer: conv_id, call_id, level, call, answer,
     asked (the turn that called the id, NULL for answers before any call) and
     contested (whether that turn's calls have any answer). An answer without a
     turn counts as the last of its chat; exact repeats are merged.
     """
     own_id = ["conv_id", "call_id", "apart"]
-    events = calls.select(*own_id, F.col("asked").alias("at"), "asked", "nth", "level", "call").unionByName(
+    events = calls.select(*own_id, F.col("asked").alias("at"), "asked").distinct().unionByName(
         answers.select("conv_id", "call_id", _apart("answer"), F.coalesce("answer.turn", F.lit(2**63 - 1)).alias("at"), "answer"), True
     )
-    nth_answer = F.dense_rank().over(Window.partitionBy(*own_id, "asked", F.col("call").isNull()).orderBy("answer"))
-    return (
+    nth_answer = F.dense_rank().over(Window.partitionBy(*own_id, "asked").orderBy("answer"))
+    results = (
         events.withColumn("asked", F.max("asked").over(Window.partitionBy(*own_id).orderBy("at")))
-        .withColumn("nth", F.coalesce("nth", nth_answer))
-        .groupBy(*own_id, "asked", "nth")
-        .agg(*(F.max(c).alias(c) for c in ("level", "call", "answer")))
+        .where("answer IS NOT NULL")
+        .withColumn("nth", nth_answer)
+        .select(*own_id, "asked", "nth", "answer")
+        .distinct()
+    )
+    use = [*own_id, "asked", "nth"]
+    asked, answered = calls.select(*use, "level", "call"), results.select(*(F.col(c).alias(f"_{c}") for c in use), "answer")
+    same_use = reduce(Column.__and__, (F.col(c).eqNullSafe(F.col(f"_{c}")) for c in use))
+    one_side = F.col("call").isNotNull()
+    return (
+        asked.join(answered, same_use, "full")
+        .select(*(F.when(one_side, F.col(c)).otherwise(F.col(f"_{c}")).alias(c) for c in use), "level", "call", "answer")
         .withColumn("contested", F.max(F.col("answer").isNotNull()).over(Window.partitionBy(*own_id, "asked")))
     )
 
@@ -168,8 +217,13 @@ def link_tool_calls(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
     of that id before the child. Calls that share an id within one turn take its
     results in order. What is then left over, a further call or a further
     result, is repeated. A call without an id is named after its turn and place
-    and stays unanswered, as do calls without conv_id.
+    and stays unanswered, as do calls without conv_id. Half surrogate pairs in
+    arguments stay escaped in errors and event. An empty table gives an empty
+    result, and other columns are ignored. Raises ValueError at once if a schema
+    has keywords that can't be checked.
     """
+    for name, schema in schemas.items():
+        check_schema(schema, name)
     turn = F.col("turn").cast("long").alias("turn")
     listed = messages.select("conv_id", turn, F.posexplode("tool_calls").alias("place", "call")).where("call IS NOT NULL")
     own_id = F.coalesce("call.id", F.concat_ws(":", F.lit("unnamed"), "turn", "place")).alias("call_id")
@@ -218,7 +272,7 @@ def _checked(row: dict, schemas: dict[str, dict]) -> tuple[str, list[str], str]:
         event["arguments"] = json.loads(row["arguments"] or "null")
         event_json = canonical_json(event)
         schema = schemas.get(row["name"])
-        errors = ["name: unknown tool"] if schema is None else schema_errors(event["arguments"], schema)
+        errors = ["name: unknown tool"] if schema is None else [storable(e) for e in schema_errors(event["arguments"], schema)]
     except (ValueError, RecursionError) as error:
         errors, event_json = [f"arguments: {error}"], canonical_json(event | {"arguments": row["arguments"]})
     if row["level"] is None and row["conv_id"] is not None:

@@ -53,7 +53,21 @@ def warc_date(digits: str) -> str:
 
 def record_id(archive: str, number: int) -> str:
     """The same id whenever a capture is converted, whichever executor does it."""
-    return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{archive.rsplit("/", 1)[-1]}#{number}')}>"
+    return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{archive}#{number}')}>"
+
+
+def place_in(header: bytes, name: str) -> int | None:
+    """The whole number in an HTTP header field; None if there is none or it needs more than 64 bits."""
+    value = http_field(header, name) or ""
+    if not re.fullmatch(r"-?[0-9]{1,19}", value):
+        return None
+    return int(value) if -(2**63) <= int(value) < 2**63 else None
+
+
+def _frame(rows: list[tuple], columns: list[str]) -> pd.DataFrame:
+    """The rows with exact places; beside a missing one, pandas would round large numbers."""
+    frame = pd.DataFrame(rows, columns=columns, dtype=object)
+    return frame.assign(place=pd.array(frame["place"].tolist(), "Int64"))
 
 
 def warc_record(fields: dict[str, object], block: bytes) -> bytes:
@@ -94,8 +108,11 @@ def convert_archives(
     stays a full response (ties and captures without it: smallest record id);
     the others become revisits. Captures that aren't HTTP are never revisits.
     A task that is run again writes a file of a new name, and the list has only
-    the finished ones.
+    the finished ones. Archives are told apart by their whole path; a path given
+    several times or as NULL is converted once or not at all. An empty list of
+    archives gives an empty list of files.
     """
+    archives = archives.select("file").where("file IS NOT NULL").distinct()
     folder = folder or fresh_output_dir(archives.sparkSession, "warc")
     tasks = max(1, archives.count())  # one archive each, as the list alone is too short to be spread
 
@@ -107,19 +124,17 @@ def convert_archives(
                     rows = []
                     for capture in read_arc(source):
                         header, payload = split_http(capture.content)
-                        order = http_field(header, order_field)
                         rows.append(
                             (
                                 archive,
                                 capture.number,
                                 record_id(archive, capture.number),
-                                int(order) if order and re.fullmatch(r"-?\d{1,18}", order) else None,
+                                place_in(header, order_field),
                                 hashlib.sha256(payload).hexdigest(),
                                 len(payload) if header else -1,
                             )
                         )
-                columns = ["archive", "number", "record_id", "place", "payload_digest", "payload_bytes"]
-                yield pd.DataFrame(rows, columns=columns).astype({"place": "Int64"})
+                yield _frame(rows, ["archive", "number", "record_id", "place", "payload_digest", "payload_bytes"])
 
     spread = archives.select("file").repartitionByRange(tasks, "file")
     index = stored(
@@ -218,12 +233,9 @@ def read_captures(files: DataFrame, *, order_field: str) -> DataFrame:
                         elif hashlib.sha256(payload).hexdigest() != digest:
                             raise ValueError(f"{file}: {fields['WARC-Record-ID']} has a damaged payload")
                         own, first = fields["WARC-Record-ID"], fields.get("WARC-Refers-To")
-                        place = http_field(header, order_field)
-                        rows.append(
-                            (own, first or own, int(place) if place else None, fields["WARC-Target-URI"], size, digest, fields["WARC-Type"])
-                        )
-                columns = ["record_id", "first_id", "place", "url", "payload_bytes", "payload_digest", "record_type"]
-                yield pd.DataFrame(rows, columns=columns).astype({"place": "Int64"})
+                        place = place_in(header, order_field)
+                        rows.append((own, first or own, place, fields["WARC-Target-URI"], size, digest, fields["WARC-Type"]))
+                yield _frame(rows, ["record_id", "first_id", "place", "url", "payload_bytes", "payload_digest", "record_type"])
 
     schema = (
         "record_id string, first_id string, place long, url string, "

@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 import hashlib
 import json
+import random
 
 import numpy as np
 import pytest
@@ -116,6 +117,30 @@ def test_bad_archives_are_reported(spark, tmp_path):
     assert warc.warc_date("20209999") == "1970-01-01T00:00:00Z" and warc.warc_date("2020") == "2020-01-01T00:00:00Z"
 
 
+def test_the_smallest_place_stays_whatever_its_size(spark, tmp_path):
+    """Archives of one name in two folders, places of 19 digits next to missing ones, and repeated or missing paths."""
+    body, paths = b"<p>" + b"z" * 200, []
+    places = [[2**63 - 1, 10**18 + 7, None], [10**18 + 3, 10**18 + 4, 2**70]]
+    for folder, own in zip("ab", places):
+        (tmp_path / folder).mkdir()
+        captures = [
+            (f"http://{folder}{i}", "2020", b"HTTP/1.1 200 OK\r\n\r\n" + body if place is None else http(place, body)) for i, place in enumerate(own)
+        ]
+        (tmp_path / folder / "same.arc").write_bytes(arc(1, captures))
+        paths.append((str(tmp_path / folder / "same.arc"), 1))
+    archives = spark.createDataFrame([*paths, paths[0], (None, 1)], "file string, records int")
+    found = warc.read_captures(warc.convert_archives(archives, order_field="X-Place"), order_field="X-Place").collect()
+    assert sorted((r.url, r.place, r.record_type, r.refers_to) for r in found) == [
+        ("http://a0", 2**63 - 1, "revisit", 10**18 + 3),
+        ("http://a1", 10**18 + 7, "revisit", 10**18 + 3),
+        ("http://a2", None, "revisit", 10**18 + 3),
+        ("http://b0", 10**18 + 3, "response", None),
+        ("http://b1", 10**18 + 4, "revisit", 10**18 + 3),
+        ("http://b2", None, "revisit", 10**18 + 3),
+    ]
+    assert warc.read_captures(warc.convert_archives(archives.limit(0), order_field="X-Place"), order_field="X-Place").count() == 0
+
+
 def test_canonical_json():
     assert tool_calls.canonical_json({"b": [1.0, 1.5], "a": {"é": None}}) == '{"a":{"é":null},"b":[1,1.5]}'
     with pytest.raises(ValueError):
@@ -226,3 +251,46 @@ def test_long_chains_of_calls_take_few_rounds(spark):
         F.lit(1).alias("conv_id"), F.col("id").cast("string").alias("call_id"), F.when(F.col("id") > 0, (F.col("id") - 1).cast("string")).alias("parent_id")
     )
     assert {r.call_id: r.level for r in tool_calls.call_levels(chain).collect()} == {str(i): i for i in range(500)}
+
+
+def test_cut_off_characters_and_unknown_schemas(spark):
+    """The chat is made up for this test; its arguments hold half an emoji."""
+    call = "array<struct<id:string,parent_id:string,name:string,arguments:string>>"
+    arguments = ['{"n": 1, "t": "\\ud83d"}', '{"n": 1, "\\udc00": 0}', '{"n": "\\ud83d', '{"n": null}', '{"n": true, "t": "' + "x" * 1_000_000 + '"}']
+    messages = [(1, i, None, [(str(i), None, "add", a)], None, "x") for i, a in enumerate(arguments)]
+    df = spark.createDataFrame(messages, f"conv_id long, turn long, text string, tool_calls {call}, tool_call_id string, level string")
+    schema = {"type": "object", "properties": {"n": {"type": ["integer", "null"]}, "t": {"type": "string"}}, "additionalProperties": False}
+    rows = {r.turn: r for r in tool_calls.link_tool_calls(df, {"add": schema}).collect()}
+    assert [rows[i].status for i in range(5)] == ["unanswered", "invalid", "invalid", "unanswered", "invalid"]
+    assert json.loads(rows[0].event)["arguments"] == {"n": 1, "t": "\ud83d"}
+    assert rows[1].errors == ["arguments.\\udc00: unknown"] and rows[4].errors == ["arguments.n: not of type integer or null"]
+    for bad in ({"pattern": "a"}, {"type": "text"}, {"properties": {"n": {"items": {"format": "x"}}}}):
+        with pytest.raises(ValueError):
+            tool_calls.link_tool_calls(df, {"add": bad})
+
+
+def test_links_equal_walking_through_each_chat(spark):
+    """Random made-up chats in which ids are called again and results go missing or come twice."""
+    pick = random.Random(8)
+    messages, expected = [], []
+    for conv in range(60):
+        open_calls, seen = {}, {}
+        for turn in range(pick.randrange(12)):
+            name = pick.choice("abc")
+            if pick.random() < 0.5:
+                messages.append((conv, turn, None, [(name, None, "add", f'{{"n":{turn + 1}}}')], None))
+                if name in open_calls:
+                    expected.append((conv, open_calls[name], name, "unanswered", None))
+                open_calls[name], seen[name] = turn, True
+            else:
+                messages.append((conv, turn, f"r{turn}", None, name))
+                if name in open_calls:
+                    expected.append((conv, open_calls.pop(name), name, "linked", f"r{turn}"))
+                else:
+                    expected.append((conv, turn, name, "repeated" if name in seen else "unrequested", f"r{turn}"))
+        expected += [(conv, turn, name, "unanswered", None) for name, turn in open_calls.items()]
+    call = "array<struct<id:string,parent_id:string,name:string,arguments:string>>"
+    df = spark.createDataFrame(messages, f"conv_id long, turn long, text string, tool_calls {call}, tool_call_id string").repartition(5)
+    rows = tool_calls.link_tool_calls(df, SCHEMAS).collect()
+    found = [(r.conv_id, r.turn, r.call_id, r.status, json.loads(r.event)["result"]) for r in rows]
+    assert sorted(found, key=repr) == sorted(expected, key=repr)
