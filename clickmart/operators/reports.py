@@ -255,3 +255,20 @@ def touch_week_cohorts(touches: DataFrame, leads: DataFrame) -> DataFrame:
         F.sum(F.coalesce(F.col("_purchase_rows"), F.lit(0))).cast("long").alias("purchases"),
     )
     return cohorts.withColumn("conversion_pct", rounded_ratio(F.col("converted") * 100, "touches", 2))
+
+
+def totals_by_tag_level(mart: DataFrame) -> DataFrame:
+    """Whole-period totals at every level of campaign tags, from each full set of tags up to the grand total.
+
+    by_source, by_medium and by_campaign tell which tags a row is split by. So a
+    NULL tag beside true is a missing tag, and beside false a subtotal. The mart
+    is summed over its days first, so only one row per set of tags is copied to
+    the eight levels. An empty mart gives no rows.
+    """
+    measures = {"visitors": "visitors_count", "cost": "total_cost", "leads": "leads_count", "purchases": "purchases_count", "revenue": "revenue"}
+    tags = {"by_source": "utm_source", "by_medium": "utm_medium", "by_campaign": "utm_campaign"}
+    whole_period = mart.groupBy(*tags.values()).agg(*[F.sum(column).alias(name) for name, column in measures.items()])
+    totals = whole_period.cube(*tags.values()).agg(
+        *[(F.grouping(tag) == 0).alias(name) for name, tag in tags.items()], *[F.sum(name).alias(name) for name in measures]
+    )
+    return totals.select(*tags, *tags.values(), *measures)

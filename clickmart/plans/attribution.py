@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickmart.operators import attribution as attr
-from clickmart.operators import markov, propensity, reports, touches
+from clickmart.operators import crm, lead_stages, markov, propensity, reports, shapley, touches
 from clickmart.sources import read_table
 
 
@@ -139,3 +139,21 @@ def attribution_model_comparison(spark: SparkSession, data_dir: str) -> DataFram
         attr.attributed_leads(touches.first_paid_touch(sessions), leads),
         attr.linear_attribution_by_campaign(sessions, leads),
     )
+
+
+def shapley_channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Channel credit by what each channel adds to every mix of channels."""
+    return shapley.shapley_channel_attribution(_sessions(spark, data_dir), _leads(spark, data_dir))
+
+
+def visit_lead_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every visit with the stage that its visitor's lead was in at that time."""
+    changes, _ = crm.split_changes(read_table(spark, data_dir, "lead_changes"))
+    return lead_stages.visit_lead_stage(_sessions(spark, data_dir), _leads(spark, data_dir), changes)
+
+
+def purchase_curve_with_open_leads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of credited leads that have bought within so many days of the ad visit, open leads counted."""
+    changes = read_table(spark, data_dir, "lead_changes")
+    valid, _ = crm.split_changes(changes)
+    return lead_stages.purchase_curve(attributed_leads(spark, data_dir), _leads(spark, data_dir), changes, valid)
