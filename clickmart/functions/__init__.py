@@ -17,6 +17,7 @@ from clickmart.functions.columns import (
     iso_week,
     ntz_micros,
     one_feed_cost,
+    plain_spelling,
     rounded_ratio,
     traffic_source,
 )
@@ -38,6 +39,7 @@ __all__ = [
     "iso_week",
     "ntz_micros",
     "one_feed_cost",
+    "plain_spelling",
     "rounded_ratio",
     "traffic_source",
 ]

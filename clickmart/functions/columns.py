@@ -21,6 +21,9 @@ OTHER_TRAFFIC = "other sources"
 # The two ad platforms the spend feeds come from; the rest fall into one bucket.
 AD_CHANNELS = ("vk", "yandex")
 OTHER_AD_CHANNEL = "other_adv_campaign"
+# White space stripped around a tag: ASCII and Unicode spaces, line and
+# paragraph separators, and the C0/C1 separator controls.
+_EDGE_SPACE = r"^[\s\p{Z}\x{1C}-\x{1F}\x{85}]+|[\s\p{Z}\x{1C}-\x{1F}\x{85}]+$"
 
 
 def col(c: str | Column) -> Column:
@@ -128,3 +131,8 @@ def one_feed_cost(vk: str | Column = "sum_vk", ya: str | Column = "sum_ya") -> C
     """
     v, y = col(vk), col(ya)
     return F.when(v.isNull(), y).when(y.isNull(), v)
+
+
+def plain_spelling(tag: str | Column) -> Column:
+    """A campaign tag without white space around it and in lower case; NULL stays NULL."""
+    return F.lower(F.regexp_replace(col(tag), _EDGE_SPACE, ""))

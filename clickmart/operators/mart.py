@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickmart.functions import is_paid, one_feed_cost
+from clickmart.functions import ad_channel, is_paid, iso_week, one_feed_cost
 from clickmart.operators.attribution import as_utm, credited_totals
 from clickmart.operators.spend import UTM
 
@@ -201,6 +201,24 @@ def visitor_acquisition_cost(
     )
 
 
+def acquisition_cost_by_week(first_touches: DataFrame, visitor_costs: DataFrame) -> DataFrame:
+    """What new visitors cost per week of their first paid visit and its ad channel, and what they brought.
+
+    ``visitor_costs`` is ``visitor_acquisition_cost``; all that was spent on a
+    visitor or earned from it counts in the week of the first visit. Columns:
+    week_no, channel, new_visitors, ad_cost, cost_per_visitor, revenue.
+    """
+    first = first_touches.select(
+        F.col("visitor_id").alias("_new"), iso_week("visit_date").alias("week_no"), ad_channel("source").alias("channel")
+    )
+    return (
+        first.join(visitor_costs, F.col("_new") == F.col("visitor_id"), "left")
+        .groupBy("week_no", "channel")
+        .agg(F.count("*").alias("new_visitors"), F.sum("ad_cost").alias("ad_cost"), F.sum("revenue").alias("revenue"))
+        .select("week_no", "channel", "new_visitors", "ad_cost", (F.col("ad_cost") / F.col("new_visitors")).alias("cost_per_visitor"), "revenue")
+    )
+
+
 def restated_days(before: DataFrame, after: DataFrame) -> DataFrame:
     """The campaign-days whose leads, purchases or revenue differ between two marts of the same touches.
 

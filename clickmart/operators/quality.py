@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickmart.functions import plain_spelling
 from clickmart.functions.urls import url_parameter
 
 # Columns whose NULLs break attribution, per table, in report order.
@@ -96,3 +97,8 @@ def restore_session_tags(sessions: DataFrame) -> DataFrame:
         *[F.coalesce(F.col(c), F.col(f"_{c}")).alias(c) if c in tags else F.col(c) for c in sessions.columns],
         (filled[0] + filled[1] + filled[2]).alias("tags_restored"),
     )
+
+
+def with_plain_tags(rows: DataFrame, *tags: str) -> DataFrame:
+    """The rows with white space around their tags removed and the tags in lower case, then one copy of each row."""
+    return dedupe_rows(rows.withColumns({tag: plain_spelling(tag) for tag in tags}))

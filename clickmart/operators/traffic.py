@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickmart.functions import ad_channel, is_organic, is_paid, iso_week, traffic_source
+from clickmart.functions import ad_channel, is_organic, is_paid, iso_week, plain_spelling, traffic_source
 
 SOURCE_COLUMNS = ("vk_visits", "ya_visits", "google_visits", "other_visits", "organic_visits")
 
@@ -200,11 +200,6 @@ def paid_organic_correlation(sessions: DataFrame) -> DataFrame:
     )
 
 
-# White space stripped around a tag: ASCII and Unicode spaces, line and
-# paragraph separators, and the C0/C1 separator controls.
-_EDGE_SPACE = r"^[\s\p{Z}\x{1C}-\x{1F}\x{85}]+|[\s\p{Z}\x{1C}-\x{1F}\x{85}]+$"
-
-
 def utm_tag_variants(sessions: DataFrame) -> DataFrame:
     """Tags spelled several ways (case, white space) in source, medium and campaign.
 
@@ -223,7 +218,7 @@ def utm_tag_variants(sessions: DataFrame) -> DataFrame:
         cells.filter(F.col("raw").isNotNull())
         .groupBy("column_name", "raw")
         .agg(F.count(F.lit(1)).alias("_rows"))
-        .withColumn("normalized", F.lower(F.regexp_replace("raw", _EDGE_SPACE, "")))
+        .withColumn("normalized", plain_spelling("raw"))
     )
     grouped = spellings.groupBy("column_name", "normalized").agg(
         F.sort_array(F.collect_list("raw")).alias("variants"),

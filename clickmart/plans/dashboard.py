@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickmart.operators import attribution as attr
-from clickmart.operators import crm, kpis, mart, reports, spend, touches, traffic
+from clickmart.operators import crm, kpis, mart, quality, reports, spend, touches, traffic
 from clickmart.session import work_dir
 from clickmart.sources import (
     MarketingInputs,
@@ -108,6 +108,42 @@ def visitor_acquisition_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def visitor_acquisition_cost_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What new visitors cost per week and ad channel of their first paid visit, next to the revenue that followed."""
+    first = touches.first_paid_touch(read_table(spark, data_dir, "sessions"))
+    return mart.acquisition_cost_by_week(first, visitor_acquisition_cost(spark, data_dir))
+
+
+def clean_marketing_inputs(spark: SparkSession, data_dir: str, output_dir: str) -> MarketingInputs:
+    """Clean the mart's four inputs and store them as tables under ``output_dir``.
+
+    Lost session tags are restored from the landing pages, then tags are spelled
+    one way and repeated rows removed. Leads are at their current state in the
+    CRM; invalid lead changes go to ``<output_dir>/quarantine`` with their reason.
+    """
+    folder = output_dir.rstrip("/")
+    inputs = read_inputs(spark, data_dir)
+    sessions = quality.restore_session_tags(inputs.sessions).drop("tags_restored")
+    valid, invalid = crm.split_changes(read_table(spark, data_dir, "lead_changes"))
+    invalid.write.mode("overwrite").parquet(f"{folder}/quarantine")
+    cleaned = {
+        "sessions": quality.with_plain_tags(sessions, "source", "medium", "campaign"),
+        "leads": crm.merge_changes(inputs.leads, valid),
+        "vk_ads": quality.with_plain_tags(inputs.vk_ads, *spend.UTM),
+        "ya_ads": quality.with_plain_tags(inputs.ya_ads, *spend.UTM),
+    }
+    for name, rows in cleaned.items():
+        rows.write.mode("overwrite").parquet(f"{folder}/{name}")
+    return MarketingInputs(**{name: spark.read.schema(rows.schema).parquet(f"{folder}/{name}") for name, rows in cleaned.items()})
+
+
+def clean_campaign_daily(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Rebuild the daily campaign mart from cleaned inputs and store it as ``<output_dir>/campaign_daily``."""
+    folder = (output_dir or fresh_output_dir(spark, "clean_mart")).rstrip("/")
+    build_mart(clean_marketing_inputs(spark, data_dir, folder)).write.mode("overwrite").parquet(f"{folder}/campaign_daily")
+    return spark.read.parquet(f"{folder}/campaign_daily")
+
+
 def restate_campaign_daily(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Restate the mart from the CRM's current lead states and report the campaign-days that changed.
 
