@@ -12,10 +12,16 @@ complete snapshot and read only the batch folders after it, so reading cost
 follows the live table and the recent batches, not the job's whole history.
 Batch folders are kept, so a snapshot that is missing or half written only
 makes readers fall back to an earlier one.
+
+A large table can have a column ``part``, a hash of its key, which becomes a
+folder level. A batch that filters its reads on the parts of its own keys
+(``parts_of``) then opens only their files.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,6 +30,27 @@ BATCH = "batch_id"
 DELETED = "_deleted"
 SNAPSHOTS = "_snapshots"
 DEFAULT_COMPACT_EVERY = 20
+PART = "part"
+PARTS = 32
+PART_FIELD = T.StructField(PART, T.IntegerType())
+
+
+def with_part(rows: DataFrame, key: str) -> DataFrame:
+    """The rows with the part that their key belongs to."""
+    return rows.withColumn(PART, F.pmod(F.xxhash64(key), F.lit(PARTS)).cast("int"))
+
+
+def parts_of(keys: DataFrame, key: str) -> list[int]:
+    """The parts that hold any of these keys, at most ``PARTS`` numbers."""
+    return sorted(r[PART] for r in with_part(keys, key).select(PART).distinct().collect())
+
+
+def replace_rows(rows: DataFrame, path: str) -> None:
+    """Replace a folder, with a level of part folders if the rows have a part."""
+    if PART in rows.columns:
+        rows.hint("rebalance", PART).write.mode("overwrite").partitionBy(PART).parquet(path)
+    else:
+        rows.write.mode("overwrite").parquet(path)
 
 
 def _fs(spark: SparkSession, path: str):
@@ -71,19 +98,23 @@ def ensure_folder(spark: SparkSession, path: str) -> None:
 
 def append_rows(rows: DataFrame, table_dir: str, batch_id: int) -> None:
     """Store one batch of an append-only table; a replayed batch replaces its own folder."""
-    rows.write.mode("overwrite").parquet(f"{_table(table_dir)}/{BATCH}={batch_id}")
+    replace_rows(rows, f"{_table(table_dir)}/{BATCH}={batch_id}")
 
 
 def read_appended(spark: SparkSession, table_dir: str, schema: T.StructType, upto_batch: int) -> DataFrame:
     """All rows of an append-only table up to a batch: its latest snapshot and the batches after it."""
     snapshot = _latest_snapshot(spark, table_dir, upto_batch + 1)
-    paths = [] if snapshot is None else [_snapshot_path(table_dir, snapshot)]
-    paths += [
+    batches = [
         f"{_table(table_dir)}/{BATCH}={n}"
         for n in batch_ids(spark, table_dir)
         if n <= upto_batch and (snapshot is None or n > snapshot)
     ]
-    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+    parts = [] if snapshot is None else [spark.read.schema(schema).parquet(_snapshot_path(table_dir, snapshot))]
+    if batches:
+        parts.append(spark.read.schema(schema).option("basePath", _table(table_dir)).parquet(*batches))
+    if not parts:
+        return spark.createDataFrame([], schema)
+    return reduce(DataFrame.unionByName, (part.select(*schema.fieldNames()) for part in parts))
 
 
 def compact_appended(
@@ -95,14 +126,13 @@ def compact_appended(
     # Read below this batch's snapshot, so that a replay never reads the folder it rewrites.
     before = read_appended(spark, table_dir, schema, batch_id - 1)
     latest = spark.read.schema(schema).parquet(f"{_table(table_dir)}/{BATCH}={batch_id}")
-    rows = before.unionByName(latest).hint("rebalance")
-    rows.write.mode("overwrite").parquet(_snapshot_path(table_dir, batch_id))
+    replace_rows(before.unionByName(latest).hint("rebalance"), _snapshot_path(table_dir, batch_id))
 
 
 def write_changes(changes: DataFrame, table_dir: str, batch_id: int, deleted: Column | None = None) -> None:
     """Store the changed rows of one batch (with an optional tombstone flag)."""
     flag = deleted if deleted is not None else F.lit(False)
-    changes.withColumn(DELETED, flag).write.mode("overwrite").parquet(f"{_table(table_dir)}/{BATCH}={batch_id}")
+    replace_rows(changes.withColumn(DELETED, flag), f"{_table(table_dir)}/{BATCH}={batch_id}")
 
 
 def _latest_snapshot(spark: SparkSession, table_dir: str, below: int | None) -> int | None:
@@ -116,7 +146,13 @@ def _latest_snapshot(spark: SparkSession, table_dir: str, below: int | None) ->
 
 
 def _live_rows(
-    spark: SparkSession, table_dir: str, schema: T.StructType, keys: list[str], upto_batch: int | None, snapshot_below: int | None
+    spark: SparkSession,
+    table_dir: str,
+    schema: T.StructType,
+    keys: list[str],
+    upto_batch: int | None,
+    snapshot_below: int | None,
+    where: Column | None = None,
 ) -> DataFrame:
     full = T.StructType([*schema.fields, T.StructField(DELETED, T.BooleanType()), T.StructField(BATCH, T.LongType())])
     snapshot = _latest_snapshot(spark, table_dir, snapshot_below)
@@ -140,6 +176,8 @@ def _live_rows(
     rows = parts[0]
     for part in parts[1:]:
         rows = rows.unionByName(part)
+    if where is not None:
+        rows = rows.filter(where)
     values = [f.name for f in schema.fields if f.name not in keys]
     latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values, DELETED), BATCH).alias("_row"))
     live = latest.filter(~F.col(f"_row.{DELETED}"))
@@ -152,14 +190,16 @@ def read_current(
     schema: T.StructType,
     keys: list[str],
     upto_batch: int | None = None,
+    where: Column | None = None,
 ) -> DataFrame:
     """The live rows: per key (NULLs forming keys) the latest batch's row, tombstones dropped.
 
     ``upto_batch`` ignores later batches, which lets a replayed batch rebuild
-    its input state from the batches before it.
+    its input state from the batches before it. ``where`` is a condition on keys
+    or on part.
     """
     below = None if upto_batch is None else upto_batch + 1
-    return _live_rows(spark, table_dir, schema, keys, upto_batch, below)
+    return _live_rows(spark, table_dir, schema, keys, upto_batch, below, where)
 
 
 def compact(
@@ -178,4 +218,4 @@ def compact(
     if every <= 0 or batch_id <= 0 or batch_id % every:
         return
     live = _live_rows(spark, table_dir, schema, keys, batch_id, batch_id)
-    live.write.mode("overwrite").parquet(_snapshot_path(table_dir, batch_id))
+    replace_rows(live, _snapshot_path(table_dir, batch_id))

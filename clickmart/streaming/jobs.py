@@ -69,7 +69,7 @@ def _keyed_sink(table_dir: str, schema: T.StructType, keys: list[str], compact_e
     return sink
 
 
-def _start_keyed(
+def start_keyed(
     updates: DataFrame, folders: StreamFolders, name: str, schema: T.StructType, keys: list[str]
 ) -> StreamingQuery:
     """Run an aggregation in update mode, storing changed keys per batch."""
@@ -103,7 +103,7 @@ def start_visits_per_source(spark: SparkSession, folders: StreamFolders) -> list
         .groupBy(traffic_source("source").alias("source"))
         .agg(F.count("visitor_id").alias("visitors_count"))
     )
-    return [_start_keyed(counts, folders, "visits_per_source", VISITS_SCHEMA, ["source"])]
+    return [start_keyed(counts, folders, "visits_per_source", VISITS_SCHEMA, ["source"])]
 
 
 def visits_per_source(spark: SparkSession, folders: StreamFolders) -> DataFrame:
@@ -127,7 +127,7 @@ def start_daily_paid_visits(spark: SparkSession, folders: StreamFolders) -> list
         .groupBy(F.to_date("visit_date").alias("visit_date"), ad_channel("source").alias("smc"))
         .agg(F.count("visitor_id").alias("visitors_count"))
     )
-    return [_start_keyed(counts, folders, "daily_paid_visits", DAILY_PAID_SCHEMA, ["visit_date", "smc"])]
+    return [start_keyed(counts, folders, "daily_paid_visits", DAILY_PAID_SCHEMA, ["visit_date", "smc"])]
 
 
 def daily_paid_visits(spark: SparkSession, folders: StreamFolders) -> DataFrame:
@@ -156,7 +156,7 @@ def start_last_paid_touch(spark: SparkSession, folders: StreamFolders) -> list[S
     state store; a late paid session with a later time replaces it.
     """
     touches = last_paid_touch(read_stream(spark, folders, "sessions"))
-    return [_start_keyed(touches, folders, "last_paid_touch", TOUCH_SCHEMA, ["visitor_id"])]
+    return [start_keyed(touches, folders, "last_paid_touch", TOUCH_SCHEMA, ["visitor_id"])]
 
 
 def last_paid_touch_current(spark: SparkSession, folders: StreamFolders) -> DataFrame:
@@ -217,7 +217,7 @@ def start_daily_spend(spark: SparkSession, folders: StreamFolders) -> list[Strea
         F.sum(F.when(F.col("_feed") == "vk", F.col("daily_spent"))).alias("sum_vk"),
         F.sum(F.when(F.col("_feed") == "yandex", F.col("daily_spent"))).alias("sum_ya"),
     )
-    return [_start_keyed(sums, folders, "daily_spend", SPEND_SCHEMA, SPEND_KEYS)]
+    return [start_keyed(sums, folders, "daily_spend", SPEND_SCHEMA, SPEND_KEYS)]
 
 
 def daily_spend(spark: SparkSession, folders: StreamFolders) -> DataFrame:

@@ -17,6 +17,9 @@ or campaign. Nothing is gathered per visitor: a visitor with a third of all
 leads is one join key that adaptive execution splits, and its lead totals
 are a map-side-combined aggregation.
 
+The three visitor tables are stored in parts by a hash of the visitor, and a
+batch reads only the parts that hold its own visitors.
+
 Every read is limited to batches before the current one (plus the current
 batch's own lead folder), and every write replaces the current batch's
 folders, so a replayed batch produces the same tables.
@@ -62,6 +65,7 @@ COUNTS_SCHEMA = T.StructType(
     ]
 )
 CONTRIBUTION_SCHEMA = T.StructType([T.StructField("visitor_id", T.StringType()), *COUNTS_SCHEMA.fields])
+VISITOR_KEY = "visitor_id"
 
 # Rows entering a batch: touch candidates (kind 0) and leads (kind 1).
 EVENT_COLUMNS = [
@@ -78,6 +82,10 @@ EVENT_COLUMNS = [
 ]
 
 
+def _in_parts(schema: T.StructType) -> T.StructType:
+    return T.StructType([*schema.fields, changelog.PART_FIELD])
+
+
 def _same_visitor(left: DataFrame, right: DataFrame) -> Column:
     return left["visitor_id"].eqNullSafe(right["visitor_id"])
 
@@ -127,34 +135,32 @@ def apply_batch(events: DataFrame, tables: dict[str, str], batch_id: int, compac
     spark = events.sparkSession
     before = batch_id - 1
     new_leads = events.filter(F.col("kind") == 1).select(*LEAD_SCHEMA.fieldNames())
-    changelog.append_rows(new_leads, tables["leads"], batch_id)
+    changelog.append_rows(changelog.with_part(new_leads, VISITOR_KEY), tables["leads"], batch_id)
 
-    affected = events.select("visitor_id").distinct()
-    candidates = events.filter(F.col("kind") == 0).select(*TOUCH_SCHEMA.fieldNames())
-    stored_touches = changelog.read_current(spark, tables["touches"], TOUCH_SCHEMA, ["visitor_id"], upto_batch=before)
-    touches = last_paid_touch(candidates.unionByName(_of_visitors(stored_touches, affected)))
-    changelog.write_changes(touches, tables["touches"], batch_id)
+    affected = events.select(VISITOR_KEY).distinct()
+    in_parts = F.col(changelog.PART).isin(changelog.parts_of(affected, VISITOR_KEY))
 
-    stored = f"{tables['touches'].rstrip('/')}/{changelog.BATCH}={batch_id}"
-    touches = spark.read.schema(TOUCH_SCHEMA).parquet(stored)
-    new = contributions(touches, changelog.read_appended(spark, tables["leads"], LEAD_SCHEMA, batch_id))
-    changelog.write_changes(new, tables["contributions"], batch_id)
+    def stored_before(name: str, schema: T.StructType) -> DataFrame:
+        rows = changelog.read_current(spark, tables[name], _in_parts(schema), [VISITOR_KEY], upto_batch=before, where=in_parts)
+        return _of_visitors(rows, affected).select(*schema.fieldNames())
 
-    old = changelog.read_current(
-        spark, tables["contributions"], CONTRIBUTION_SCHEMA, ["visitor_id"], upto_batch=before
-    )
-    old = _of_visitors(old, affected)
-    current = spark.read.schema(CONTRIBUTION_SCHEMA).parquet(
-        f"{tables['contributions'].rstrip('/')}/{changelog.BATCH}={batch_id}"
-    )
+    def store(name: str, schema: T.StructType, rows: DataFrame) -> DataFrame:
+        changelog.write_changes(changelog.with_part(rows, VISITOR_KEY), tables[name], batch_id)
+        return spark.read.schema(schema).parquet(f"{tables[name].rstrip('/')}/{changelog.BATCH}={batch_id}")
+
+    candidates = events.filter(F.col("kind") == 0).select(*TOUCH_SCHEMA.fieldNames())
+    touches = store("touches", TOUCH_SCHEMA, last_paid_touch(candidates.unionByName(stored_before("touches", TOUCH_SCHEMA))))
+    leads = changelog.read_appended(spark, tables["leads"], _in_parts(LEAD_SCHEMA), batch_id).filter(in_parts)
+    current = store("contributions", CONTRIBUTION_SCHEMA, contributions(touches, leads.select(*LEAD_SCHEMA.fieldNames())))
+    old = stored_before("contributions", CONTRIBUTION_SCHEMA)
     deltas = current.select(*COUNT_KEYS, *COUNT_VALUES).unionByName(
         old.select(*COUNT_KEYS, *[(-F.col(c)).alias(c) for c in COUNT_VALUES])
     )
     merge_counts(deltas, tables["counts"], batch_id)
-    changelog.compact_appended(spark, tables["leads"], LEAD_SCHEMA, batch_id, compact_every)
+    changelog.compact_appended(spark, tables["leads"], _in_parts(LEAD_SCHEMA), batch_id, compact_every)
     for name, schema, keys in (
-        ("touches", TOUCH_SCHEMA, ["visitor_id"]),
-        ("contributions", CONTRIBUTION_SCHEMA, ["visitor_id"]),
+        ("touches", _in_parts(TOUCH_SCHEMA), [VISITOR_KEY]),
+        ("contributions", _in_parts(CONTRIBUTION_SCHEMA), [VISITOR_KEY]),
         ("counts", COUNTS_SCHEMA, COUNT_KEYS),
     ):
         changelog.compact(spark, tables[name], schema, keys, batch_id, compact_every)
