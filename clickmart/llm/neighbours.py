@@ -85,6 +85,29 @@ class KdTree:
                 waiting += [(first, rows[lower]), (second, rows[~lower])]
         return found
 
+    def leaves_within(self, points: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each point with each leaf whose region is at most its ``reach`` (a squared distance) away: row, leaf.
+
+        Goes down the tree and drops a point where a whole branch is out of reach.
+        """
+        rows, leaves = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        waiting = [(0, np.arange(len(points)), np.zeros(points.shape))]
+        while waiting:
+            place, own, gaps = waiting.pop()  # gaps: squared distance from the branch's region in each dimension
+            near = gaps.sum(axis=1) <= reach[own]
+            own, gaps = own[near], gaps[near]
+            split = self.splits[place]
+            if isinstance(split, int):
+                rows.append(own)
+                leaves.append(np.full(len(own), split))
+            elif len(own):
+                dimension, cut, first, second = split
+                for child, past in ((first, points[own, dimension] - cut), (second, cut - points[own, dimension])):
+                    inner = gaps.copy()
+                    inner[past > 0, dimension] = past[past > 0] ** 2
+                    waiting.append((child, own, inner))
+        return np.concatenate(rows), np.concatenate(leaves)
+
     def distances(self, points: np.ndarray) -> np.ndarray:
         """Squared distance of each point from the region of each leaf."""
         total = np.zeros((len(points), len(self.leaves)))
@@ -161,6 +184,21 @@ def usable(vectors: DataFrame) -> DataFrame:
     return rows.where(F.size("vector") == (common["size"] if common else 0))
 
 
+def meeting(asked: DataFrame, blocks: DataFrame, block_rows: int) -> tuple[DataFrame, DataFrame]:
+    """Queries and the vectors of the blocks that they visit, both with a part.
+
+    The queries of a busy block are dealt into parts of about ``block_rows``, each
+    with a copy of the block. Blocks without queries are left out.
+    """
+    busy = asked.groupBy("block").agg(F.ceil(F.count("*") / block_rows).cast("int").alias("parts"))
+    part = F.pmod(F.xxhash64("query_id"), F.col("parts")).cast("int")
+    copies = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    return (
+        asked.join(busy, "block").withColumn("part", part).drop("parts"),
+        blocks.join(busy, "block").withColumn("part", copies).drop("parts"),
+    )
+
+
 def nearest(
     vectors: DataFrame,
     is_query: Column,
@@ -176,7 +214,8 @@ def nearest(
     Score is the inner product in double precision; ties go to the smaller
     vec_id. A true neighbour is missed with probability ``1 - sure`` at most.
     The cells are laid out by at most ``sample_rows`` vectors, but every vector
-    is indexed. Queries and vectors meet in blocks of about ``block_rows``.
+    is indexed. Queries and vectors meet in blocks of about ``block_rows``. A vec_id
+    must not be used twice.
     """
     rows = stored(usable(vectors), "neighbours")
     result = "query_id long, vec_id long, score double"
@@ -199,15 +238,11 @@ def nearest(
     parts = np.array([max(1, math.ceil(sizes.get(c, 0) / block_rows)) for c in range(len(cells.leaves))])
     first = np.concatenate([[0], np.cumsum(parts)])
     queries = rows.where(is_query).select(F.col("vec_id").alias("query_id"), "vector")
-    query_parts = max(1, math.ceil(queries.count() / block_rows))
     layout = rows.sparkSession.createDataFrame(
         [(int(c), int(first[c]), int(parts[c])) for c in range(len(parts))], "cell long, first long, parts long"
     )
     blocks = indexed.join(layout, "cell").select(
-        "vec_id",
-        "vector",
-        (F.col("first") + F.pmod(F.xxhash64("vec_id"), "parts")).alias("block"),
-        F.explode(F.sequence(F.lit(0), F.lit(query_parts - 1))).alias("part"),
+        "vec_id", "vector", (F.col("first") + F.pmod(F.xxhash64("vec_id"), "parts")).alias("block")
     )
 
     def visits(asked: DataFrame, others: bool) -> DataFrame:
@@ -215,22 +250,25 @@ def nearest(
 
         def choose(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for frame in frames:
+                if frame.empty:
+                    continue
                 q, least = np.stack(frame["vector"]), frame["least"].to_numpy(float)
                 projected = projection.queries(q)
-                own = cells.leaf_of(projected)[:, None] == np.arange(len(parts))
+                own = cells.leaf_of(projected)
+                row, cell = np.arange(len(q)), own
                 if others:
                     known = np.isfinite(least)
-                    reach = np.where(known, projection.distance(q, np.where(known, least, 0)), np.inf)
-                    going = ~own & (cells.distances(projected) <= reach[:, None] * stop + 1e-9)
-                else:
-                    going = own
+                    reach = np.where(known, projection.distance(q, np.where(known, least, 0)) * stop + 1e-9, np.inf)
+                    row, cell = cells.leaves_within(projected, reach)
+                    row, cell = row[cell != own[row]], cell[cell != own[row]]
+                order = row.argsort(kind="stable")
+                chosen = np.split(cell[order], np.searchsorted(row[order], np.arange(1, len(q))))
                 yield frame.assign(
-                    block=[np.concatenate([np.arange(first[c], first[c + 1]) for c in np.flatnonzero(g)] or [[]]).astype(np.int64) for g in going]
+                    block=[np.concatenate([np.arange(first[c], first[c + 1]) for c in own_cells] or [[]]).astype(np.int64) for own_cells in chosen]
                 )
 
         chosen = asked.mapInPandas(choose, "query_id long, vector array<double>, least double, block array<long>")
-        part = F.pmod(F.xxhash64("query_id"), F.lit(query_parts)).cast("int")
-        return chosen.withColumn("block", F.explode("block")).withColumn("part", part)
+        return chosen.withColumn("block", F.explode("block"))
 
     def search(asked: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
         if asked.empty or block.empty:
@@ -247,7 +285,8 @@ def nearest(
         )
 
     def searched(asked: DataFrame) -> DataFrame:
-        pairs = asked.groupBy("block", "part").cogroup(blocks.groupBy("block", "part"))
+        asked, visited = meeting(asked, blocks, block_rows)
+        pairs = asked.groupBy("block", "part").cogroup(visited.groupBy("block", "part"))
         return pairs.applyInPandas(search, result)
 
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

@@ -8,8 +8,9 @@ if their sets reach the similarity threshold.
 2. MinHash signatures are cut into bands. Texts that share a band are
    candidates, and connected candidates form a group. Only grouped texts,
    usually few, are looked at further.
-3. Groups are compared in blocks, so a large group spreads over many tasks. For
-   each candidate pair the signatures are compared a few values at a time, and
+3. Groups are compared in blocks, so a large group spreads over many tasks. A very
+   large group is mostly a chain of texts with little in common; its texts only
+   meet those that share a band with them. For each candidate pair the signatures are compared a few values at a time, and
    the pair is dropped once the probability that it reaches the threshold, given
    the matches so far, is below ``DOUBT``. The rest are verified on their exact
    sets. Tasks return sums of links and the components they saw, never pairs.
@@ -108,10 +109,13 @@ def least_matches(threshold: float, compared: int) -> int:
     return compared
 
 
-def compare_block(doc_ids: np.ndarray, parts: np.ndarray, copies: np.ndarray, texts: pa.Array, threshold: float) -> pd.DataFrame:
+def compare_block(
+    doc_ids: np.ndarray, parts: np.ndarray, copies: np.ndarray, texts: pa.Array, threshold: float, band: int | None = None
+) -> pd.DataFrame:
     """The links within a block: doc_id, links, root (the smallest doc_id connected to it here).
 
-    If the block has rows of two parts, only pairs across them count.
+    If the block has rows of two parts, only pairs across them count. With a
+    ``band``, only pairs for which it is the first band that they share count.
     """
     sets = ngram_sets(texts)
     signatures = np.array([signature(s) for s in sets])
@@ -126,7 +130,8 @@ def compare_block(doc_ids: np.ndarray, parts: np.ndarray, copies: np.ndarray, te
         others = np.arange(a + 1, len(sets))
         if across:
             others = others[parts[a + 1 :] != parts[a]]
-        others = others[(bands[others] == bands[a]).any(axis=1)]
+        same = bands[others] == bands[a]
+        others = others[same.any(axis=1) if band is None else same[:, band] & ~same[:, :band].any(axis=1)]
         matches = np.zeros(len(others), np.int64)
         for n, least in needed:
             step = slice(n - COMPARED, n)
@@ -152,7 +157,8 @@ def compare_block(doc_ids: np.ndarray, parts: np.ndarray, copies: np.ndarray, te
 def ngram_classes(docs: DataFrame, *, threshold: float = 0.8, block_rows: int = 1000) -> DataFrame:
     """Each document's class of linked texts: doc_id, class_id, class_size, links.
 
-    ``docs`` needs doc_id, unique, and text; rows without doc_id take no part.
+    ``docs`` needs doc_id and text; rows without doc_id take no part. Repeated rows
+    count once, and a doc_id must not have two texts.
     class_id is the smallest doc_id of all documents connected by links, and
     links counts the documents whose similarity to this one reaches the
     threshold, copies included. A document without links is its own class.
@@ -169,7 +175,8 @@ def ngram_classes(docs: DataFrame, *, threshold: float = 0.8, block_rows: int =
             yield pa.RecordBatch.from_arrays([batch.column(0), digests, bands], ["doc_id", "digest", "bands"])
 
     sketches = stored(texts.mapInArrow(sketch, "doc_id long, digest binary, bands array<long>"), "ngram-sketches")
-    distinct = stored(sketches.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")), "ngram-distinct")
+    ids = sketches.select("doc_id", "digest").distinct()
+    distinct = stored(ids.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")), "ngram-distinct")
     firsts = distinct.select(F.col("first").alias("doc_id"), "copies")
 
     keyed = sketches.join(firsts, "doc_id", "left_semi").select("doc_id", F.explode("bands").alias("band"))
@@ -182,31 +189,56 @@ def ngram_classes(docs: DataFrame, *, threshold: float = 0.8, block_rows: int =
         "ngram-groups",
     )
 
-    # A group of several blocks is compared block against block; each text goes to every pair with its own part.
-    sizes = members.groupBy("group").agg(F.ceil(F.count("*") / block_rows).cast("int").alias("parts"))
+    # A text of a very large group goes to a cell for each band that it has, any other text to that of its group.
+    sizes = members.groupBy("group").agg(F.count("*").alias("size"))
+    chained = F.col("size") > BANDS * block_rows
+    in_group = members.join(sizes.where(~chained), "group").select("doc_id", F.col("group").alias("cell"), F.lit(-1).alias("band"))
+    by_band = (
+        sketches.select("doc_id", "bands")
+        .join(members.join(sizes.where(chained), "group").select("doc_id"), "doc_id", "left_semi")
+        .select("doc_id", F.posexplode("bands").alias("band", "cell"))
+        .distinct()
+        .select("doc_id", "cell", "band")
+    )
+    cells = stored(in_group.unionByName(by_band), "ngram-cells")
+
+    # A cell of several blocks is compared block against block; each text goes to every pair with its own part.
+    parts = (
+        cells.groupBy("cell", "band")
+        .agg(F.count("*").alias("size"))
+        .where("size > 1")
+        .withColumn("parts", F.ceil(F.col("size") / block_rows).cast("int"))
+    )
+    compared = parts.agg(F.sum(F.col("size") * F.col("parts"))).first()[0] or 0
     part = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
     spread = (
-        members.join(sizes, "group")
-        .select("doc_id", "group", part.alias("part"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
+        cells.join(parts, ["cell", "band"])
+        .select("doc_id", "cell", "band", part.alias("part"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
         .join(firsts, "doc_id")
         .join(texts, "doc_id")
         .withColumn("low", F.least("part", "other"))
         .withColumn("high", F.greatest("part", "other"))
     )
+    # A fixed number of tasks, as tasks merged by their bytes would leave most of the comparing to a few.
+    tasks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), compared // (2 * block_rows))
+    spread = spread.repartition(tasks, "cell", "band", "low", "high")
 
     def compare(block: pd.DataFrame) -> pd.DataFrame:
+        block = block.drop_duplicates("doc_id")
         if block["low"].iloc[0] != block["high"].iloc[0] and block["part"].nunique() < 2:
             return pd.DataFrame({"doc_id": [], "links": [], "root": []})
+        band = int(block["band"].iloc[0])
         return compare_block(
             block["doc_id"].to_numpy(),
             block["part"].to_numpy(),
             block["copies"].to_numpy(),
             pa.array(block["text"], pa.large_string()),
             threshold,
+            None if band < 0 else band,
         )
 
     found = stored(
-        spread.groupBy("group", "low", "high").applyInPandas(compare, "doc_id long, links long, root long"), "ngram-links"
+        spread.groupBy("cell", "band", "low", "high").applyInPandas(compare, "doc_id long, links long, root long"), "ngram-links"
     )
     classes = connected_components(found.select(F.col("doc_id").alias("a"), F.col("root").alias("b")))
     labelled = (
@@ -221,7 +253,7 @@ def ngram_classes(docs: DataFrame, *, threshold: float = 0.8, block_rows: int =
     )
     class_sizes = labelled.groupBy("class_id").agg(F.sum("copies").alias("class_size"))
     named = distinct.select("digest", "first").join(labelled.drop("copies"), "first").join(class_sizes, "class_id")
-    return sketches.select("doc_id", "digest").join(named, "digest").select("doc_id", "class_id", "class_size", "links")
+    return ids.join(named, "digest").select("doc_id", "class_id", "class_size", "links")
 
 
 def drop_near_copies(docs: DataFrame, *, threshold: float = 0.8) -> DataFrame:

@@ -152,7 +152,7 @@ def pack(
         np.array([r["n_tokens"] for r in histogram], np.int64), np.array([r["count"] for r in histogram]), buckets
     )
     slices = max(1, math.isqrt(sum(r["count"] for r in histogram)))
-    padded = F.element_at(F.filter(F.array(*map(F.lit, bounds)), lambda b: b >= F.col("n_tokens")), 1) if bounds else F.lit(0)
+    padded = F.element_at(F.filter(F.array(*map(F.lit, bounds)), lambda b: b >= F.col("n_tokens")), 1) if bounds else F.lit(max_length)
     placed = sequences.withColumn("padded_length", padded.cast("int")).withColumn(
         "_slice", F.pmod(F.xxhash64("doc_id", "part"), F.lit(slices)).cast("int")
     )

@@ -73,18 +73,22 @@ def train(docs: DataFrame, labels: DataFrame, *, most_rows: int = 20_000) -> Add
 
     ``labels`` has doc_id and quality (0 or 1); held-out documents and NULL
     labels are left out. A larger sample changes the tables very little, as each
-    has only a few hundred entries.
+    has only a few hundred entries. A document with several labels counts once
+    for each.
+
+    Only the sample's ids are sent to the documents, so no other text is moved.
     """
     wanted = labels.where(labels["quality"].isNotNull() & ~held_out(labels["doc_id"]))
     sample = (
         wanted.select(labels["doc_id"].cast("long").alias("doc_id"), labels["quality"].alias("quality"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
+        .orderBy(F.xxhash64("doc_id"), "doc_id", "quality")
         .limit(most_rows)
     )
-    texts = docs.select(docs["doc_id"].alias("doc_id"), docs["text"].alias("text")).join(
-        sample.select("doc_id"), "doc_id", "left_semi"
+    texts = docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"].alias("text")).join(
+        F.broadcast(sample.select("doc_id").distinct()), "doc_id", "left_semi"
     )
-    rows = text_features(texts).join(sample, "doc_id").orderBy("doc_id").toPandas()
+    rows = text_features(texts).join(F.broadcast(sample), "doc_id").toPandas()
+    rows = rows.assign(order=rows["features"].map(tuple)).sort_values(["doc_id", "quality", "order"])
     features = np.array(rows["features"].tolist(), float).reshape(len(rows), len(FEATURES))
     return fit(features, rows["quality"].to_numpy(float))
 

@@ -52,13 +52,14 @@ BASE_RULES = (
     SecretRule("access", r"AKIA[A-Z0-9]+", least=20),
     SecretRule("hex", r"[0-9a-f]{24,}"),
 )
-# Formats that services give the credentials they issue.
+# Formats that services give the credentials they issue. A rule whose match can break off after many
+# characters starts only where such a run of characters does, so long texts are not scanned again and again.
 ISSUED_RULES = (
     SecretRule("github", r"gh[oprsu]_[A-Za-z0-9]{36,}"),
     SecretRule("slack", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     SecretRule("google", r"AIza[A-Za-z0-9_-]{35}"),
     SecretRule("stripe", r"[rs]k_live_[A-Za-z0-9]{16,}"),
-    SecretRule("jwt", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
+    SecretRule("jwt", r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
     SecretRule("private_key", r"-----BEGIN (?:RSA |EC |DSA |OPENSSH )?PRIVATE KEY-----"),
     SecretRule("url_login", r"://[^\s/:@]+:[^\s/:@]+@"),
 )
@@ -83,7 +84,7 @@ def scan(texts: pa.Array, rules: tuple[SecretRule, ...] = RULES) -> list[list[tu
 def find_secrets(docs: DataFrame, rules: tuple[SecretRule, ...] = RULES) -> DataFrame:
     """Every document with its secrets: doc_id, secrets (kind, start, end in characters, end exclusive).
 
-    Whole texts are scanned; NULL counts as empty. Kinds overlap freely, while
+    Whole texts are scanned; NULL counts as empty, and repeated rows are scanned once each. Kinds overlap freely, while
     matches of one kind do not. Columns other than doc_id and text are ignored.
     """
 

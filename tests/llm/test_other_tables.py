@@ -294,3 +294,24 @@ def test_links_equal_walking_through_each_chat(spark):
     rows = tool_calls.link_tool_calls(df, SCHEMAS).collect()
     found = [(r.conv_id, r.turn, r.call_id, r.status, json.loads(r.event)["result"]) for r in rows]
     assert sorted(found, key=repr) == sorted(expected, key=repr)
+
+
+def test_tree_search_finds_all_leaves_within_reach():
+    generator = np.random.default_rng(1)
+    tree = neighbours.KdTree(generator.standard_normal((3000, 8)), 40)
+    points, reach = generator.standard_normal((50, 8)), generator.uniform(0, 6, 50)
+    row, leaf = tree.leaves_within(points, reach)
+    assert sorted(zip(row, leaf)) == sorted(zip(*np.nonzero(tree.distances(points) <= reach[:, None])))
+
+
+def test_vectors_are_copied_only_for_busy_blocks(spark):
+    """Twice the blocks and queries make twice the copies, not four times as many."""
+
+    def copies(blocks: int) -> int:
+        vectors = spark.range(blocks * 100).selectExpr("id AS vec_id", f"id % {blocks} AS block")
+        asked = spark.range(blocks * 30).selectExpr("id AS query_id", f"id % {blocks} AS block")
+        return neighbours.meeting(asked, vectors, 10)[1].count()
+
+    assert copies(8) == 8 * 100 * 3 and copies(16) == 2 * copies(8)
+    hot, vectors = spark.range(95).selectExpr("id AS query_id", "1L AS block"), spark.range(40).selectExpr("id AS vec_id", "id % 4 AS block")
+    assert neighbours.meeting(hot, vectors, 10)[1].count() == 10 * 10
