@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from clickmart.llm import exact_dedup, ngram_join, packing, quality, secret_scan
 from clickmart.llm.jobs import tokenizer_path
-from clickmart.llm.storage import read_text_table, stored
+from clickmart.llm.storage import read_text_table, tables_dropped_afterwards
+from clickmart.sources import fresh_output_dir
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -52,9 +53,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a data folder."""
+def run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the documents of a data folder.
+
+    Each stage's result is stored as ``<output_dir>/<stage name>``, by default in
+    a new folder of the shared work folder. The batches returned give places in
+    the texts that the secret scan left there. Tables that a stage needed only in
+    between are deleted once its result is stored.
+
+    NULL texts count as empty. Documents that are empty are packed into no batch,
+    and an empty table gives no batches.
+    """
+    folder = (output_dir or fresh_output_dir(spark, "corpus-pipeline")).rstrip("/")
     docs = read_text_table(spark, data_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, data_dir), "corpus-pipeline")
+    for name, stage in STAGES:
+        with tables_dropped_afterwards(spark):
+            kept = stage(spark, docs, data_dir)
+            kept.write.parquet(f"{folder}/{name}")
+        docs = spark.read.schema(kept.schema).parquet(f"{folder}/{name}")
     return docs
