@@ -6,14 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickmart.operators import attribution as attr
 from clickmart.operators import crm, kpis, mart, quality, reports, spend, touches, traffic
+from clickmart.plans.dashboard_views_sql import DASHBOARD_VIEWS_SQL
 from clickmart.session import work_dir
 from clickmart.sources import (
     MarketingInputs,
     fresh_output_dir,
+    publish_sql_views,
     publish_view,
     read_inputs,
     read_table,
     store_table,
+    table_path,
     write_csv,
 )
 
@@ -291,11 +294,17 @@ CHART_REPORTS = (
 )
 
 
-def refresh_dashboard(spark: SparkSession, inputs: MarketingInputs, output_dir: str) -> dict[str, DataFrame]:
+def publish_dashboard_views(spark: SparkSession, data_dir: str) -> None:
+    """Publish the pipeline and chart views over a data folder; every query of them reads the inputs anew."""
+    tables = {name: table_path(data_dir, name) for name in ("sessions", "leads", "vk_ads", "ya_ads")}
+    publish_sql_views(spark, DASHBOARD_VIEWS_SQL, tables)
+
+
+def refresh_dashboard(spark: SparkSession, data_dir: str, output_dir: str) -> dict[str, DataFrame]:
     """Rebuild the whole dashboard.
 
-    1. Publish the pipeline and chart views (lazy, so later queries of a view
-       see new input rows), replacing earlier views of the same names.
+    1. Publish the pipeline and chart views, replacing earlier views of the same
+       names; later queries of a view see new input rows.
     2. Snapshot the mart once as Parquet under ``output_dir``; every chart
        report reads that snapshot instead of recomputing attribution, and the
        written table cuts the lineage, so a lost executor recomputes nothing
@@ -307,19 +316,10 @@ def refresh_dashboard(spark: SparkSession, inputs: MarketingInputs, output_dir:
 
     Returns the stored reports by name, plus 'campaign_daily' and 'kpi_summary'.
     """
-    sessions = inputs.sessions
-    touch = publish_view(touches.last_paid_touch(sessions), "paid_visits")
-    step_2 = publish_view(attr.attributed_leads(touch, inputs.leads), "step_2")
-    vk = publish_view(spend.daily_spend_vk(inputs.vk_ads), "vk_date_spent")
-    ya = publish_view(spend.daily_spend_yandex(inputs.ya_ads), "ya_date_spent")
-    step_3 = publish_view(mart.campaign_daily(touch, inputs.leads, vk, ya), "step_3")
-    wide = publish_view(traffic.daily_visits_wide(sessions), "visits_by_source")
-    publish_view(reports.funnel_by_channel(step_3), "gr_1_2")
-    publish_view(reports.leads_by_channel(step_3), "gr_2_1")
-    publish_view(reports.purchases_by_channel(step_3), "gr_2_2")
-    publish_view(reports.spend_by_source(step_3), "gr_3_6")
-    publish_view(reports.revenue_by_channel(step_3), "gr_3_7")
-    publish_view(reports.purchase_lag_histogram(step_2), "gr_4_4")
+    publish_dashboard_views(spark, data_dir)
+    inputs = read_inputs(spark, data_dir)
+    sessions, touch = inputs.sessions, touches.last_paid_touch(inputs.sessions)
+    vk, ya = spend.daily_spend_vk(inputs.vk_ads), spend.daily_spend_yandex(inputs.ya_ads)
 
     base = output_dir.rstrip("/")
     # The mart and the lag reports below share one stored computation of the touches.
@@ -365,4 +365,4 @@ def refresh_dashboard(spark: SparkSession, inputs: MarketingInputs, output_dir:
 def dashboard_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Refresh the dashboard for a data folder and return the mart rows."""
     folder = output_dir or fresh_output_dir(spark, "dashboard")
-    return refresh_dashboard(spark, read_inputs(spark, data_dir), folder)["campaign_daily"]
+    return refresh_dashboard(spark, data_dir, folder)["campaign_daily"]

@@ -20,6 +20,17 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
+def publish_sql_views(spark: SparkSession, views: dict[str, str], tables: dict[str, str]) -> None:
+    """Publish session views from SQL text over stored tables, replacing earlier ones of their names.
+
+    ``tables`` maps the placeholders in the text to Parquet folders. Each query of
+    such a view lists these anew, so it sees files added since.
+    """
+    places = {name: f"parquet.`{path.replace('`', '``')}`" for name, path in tables.items()}
+    for name, text in views.items():
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{name}` AS {text.format(**places)}")
+
+
 def refresh_views(spark: SparkSession, *names: str) -> None:
     """List the input files of published views anew, so that their next queries see added files."""
     for name in names:

@@ -228,7 +228,7 @@ def test_time_decay_credit_equals_listing_pairs(spark):
 
 
 def test_refreshed_reports_equal_their_queries(spark, odd_dir, tmp_path):
-    stored = dashboard.refresh_dashboard(spark, read_inputs(spark, odd_dir), str(tmp_path))
+    stored = dashboard.refresh_dashboard(spark, odd_dir, str(tmp_path))
     for name in dashboard.CHART_REPORTS:
         own = next(getattr(jobs, name) for jobs in (dashboard, attribution_jobs, traffic_jobs) if hasattr(jobs, name))
         assert bag(stored[name]) == bag(own(spark, odd_dir)), name

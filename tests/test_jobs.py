@@ -115,7 +115,7 @@ def test_lead_keyed_views_republish(spark, data_dir):
 
 
 def test_dashboard_refresh_outputs_agree(spark, data_dir, tmp_path):
-    stored = dashboard.refresh_dashboard(spark, read_inputs(spark, data_dir), str(tmp_path / "dash"))
+    stored = dashboard.refresh_dashboard(spark, data_dir, str(tmp_path / "dash"))
     mart = dashboard.campaign_daily(spark, data_dir)
     assert sorted(rows_of(stored["campaign_daily"]), key=repr) == sorted(rows_of(mart), key=repr)
     for view in ("paid_visits", "step_2", "vk_date_spent", "ya_date_spent", "step_3", "visits_by_source",
@@ -126,10 +126,33 @@ def test_dashboard_refresh_outputs_agree(spark, data_dir, tmp_path):
     assert rows_of(stored["campaign_roi"]) == rows_of(dashboard.campaign_roi(spark, data_dir))
     assert rows_of(stored["kpi_summary"]) == rows_of(dashboard.kpi_summary(spark, data_dir))
     # A second refresh replaces views and the KPI table instead of failing.
-    dashboard.refresh_dashboard(spark, read_inputs(spark, data_dir), str(tmp_path / "dash2"))
+    dashboard.refresh_dashboard(spark, data_dir, str(tmp_path / "dash2"))
     assert spark.table("gr_4_1").count() == 18
 
 
+def test_views_equal_the_reports_and_see_added_files(spark, data_dir, tmp_path):
+    tables = ("sessions", "leads", "vk_ads", "ya_ads")
+    for name in tables:
+        read_table(spark, data_dir, name).sample(0.5, seed=3).write.parquet(f"{tmp_path}/{name}.parquet")
+    dashboard.publish_dashboard_views(spark, str(tmp_path))
+    before = spark.table("step_3").count()
+    for name in tables:
+        read_table(spark, data_dir, name).write.mode("append").parquet(f"{tmp_path}/{name}.parquet")
+    folder, inputs = str(tmp_path), read_inputs(spark, str(tmp_path))
+    expected = {
+        "paid_visits": attribution.last_paid_touch(spark, folder), "step_2": attribution.attributed_leads(spark, folder),
+        "vk_date_spent": dashboard.daily_spend_vk(spark, folder), "ya_date_spent": dashboard.daily_spend_yandex(spark, folder),
+        "step_3": dashboard.campaign_daily(spark, folder), "visits_by_source": traffic.daily_visits_wide(inputs.sessions),
+        "gr_1_2": dashboard.funnel_by_channel(spark, folder), "gr_2_1": dashboard.leads_by_channel(spark, folder),
+        "gr_2_2": dashboard.purchases_by_channel(spark, folder), "gr_3_6": dashboard.spend_by_source(spark, folder),
+        "gr_3_7": dashboard.revenue_by_channel(spark, folder), "gr_4_4": attribution.purchase_lag_histogram(spark, folder),
+    }
+    for name, report in expected.items():
+        view = spark.table(name)
+        assert view.columns == report.columns and sorted(rows_of(view), key=repr) == sorted(rows_of(report), key=repr), name
+    assert spark.table("step_3").count() > before
+
+
 def test_results_do_not_depend_on_input_partitioning(spark, data_dir):
     inputs = read_inputs(spark, data_dir)
     base = sorted(rows_of(dashboard.build_mart(inputs)), key=repr)
