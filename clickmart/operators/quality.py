@@ -31,16 +31,19 @@ def rule_counts(df: DataFrame, table: str) -> DataFrame:
     """Rows breaking each rule of ``table``, zero counts included.
 
     repeated_row counts rows identical in every column to an earlier one (a
-    row present k times adds k - 1). Rows are first counted per distinct row,
-    a map-side-combined aggregation, so heavy repetition stays cheap; the
-    rule counts are then weighted sums over those distinct rows.
+    row present k times adds k - 1). Rows are first counted per 128-bit hash of
+    all their columns, combined before the shuffle, so that neither long texts
+    nor heavy repetition travel; the rule counts are then weighted sums.
     Columns: table_name, rule, bad_rows, total_rows.
     """
     rules = row_rules(table)
-    distinct_rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    # A hash passes over NULLs, so it also gets which columns are NULL.
+    cells = [cell for name in df.columns for cell in (F.col(name).isNull(), F.col(name))]
+    same_row = [F.xxhash64(F.lit(seed), *cells).alias(f"_hash_{seed}") for seed in (1, 2)]
+    distinct_rows = df.groupBy(*same_row, *[test.alias(name) for name, test in rules.items()]).agg(F.count(F.lit(1)).alias("_copies"))
     sums = distinct_rows.agg(
         F.sum("_copies").alias("_total"),
-        *[F.sum(F.when(test, F.col("_copies")).otherwise(0)).alias(name) for name, test in rules.items()],
+        *[F.sum(F.when(F.col(name), F.col("_copies")).otherwise(0)).alias(name) for name in rules],
         F.sum(F.col("_copies") - 1).alias("repeated_row"),
     )
     names = [*rules, "repeated_row"]

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickmart.operators import attribution as attr
 from clickmart.operators import crm, lead_stages, markov, propensity, reports, shapley, touches
+from clickmart.session import work_dir
 from clickmart.sources import read_table
 
 
@@ -115,9 +116,11 @@ def lead_purchase_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each credited lead's modelled chance of ending as a purchase.
 
     Trains on closed leads outside the holdout (lead ids ending in 0 or 1),
-    then scores every credited lead: one row per distinct lead_id.
+    then scores every credited lead: one row per distinct lead_id. The credited
+    leads are stored, as training passes over them several times.
     """
-    credited = attributed_leads(spark, data_dir)
+    work_dir(spark)
+    credited = attributed_leads(spark, data_dir).checkpoint()
     model = propensity.train(credited)
     return propensity.score(model, credited)
 
