@@ -16,13 +16,14 @@ from tests.fixtures import leads_df, sessions_df, ts
 HALF_HOUR, HOUR, WEEK = dt.timedelta(minutes=30), dt.timedelta(hours=1), dt.timedelta(days=7)
 
 
-@pytest.fixture(params=[changelog.DEFAULT_COMPACT_EVERY, 1], ids=["rare-snapshots", "snapshot-every-batch"])
-def folders(tmp_path, request):
-    return StreamFolders(str(tmp_path / "landing"), str(tmp_path / "results"), str(tmp_path / "checkpoints"), compact_every=request.param)
+@pytest.fixture
+def folders(tmp_path):
+    """Every second batch makes a snapshot, so results come from snapshots and later batches."""
+    return StreamFolders(str(tmp_path / "landing"), str(tmp_path / "results"), str(tmp_path / "checkpoints"), compact_every=2)
 
 
-def run_in_landings(spark, folders, tables, start, landings=3):
-    """Land a scattered third of each table at a time, so that many rows come late, and restart the job each time."""
+def run_in_landings(spark, folders, tables, start, landings=4):
+    """Land a scattered quarter of each table at a time, so that many rows come late, and restart the job each time."""
     for i in range(landings):
         for name, rows in tables.items():
             rows.filter(F.pmod(F.xxhash64(*rows.columns), F.lit(landings)) == i).write.mode("append").parquet(folders.table(name))
