@@ -63,31 +63,31 @@ def _steps(sessions: DataFrame) -> DataFrame:
 
 
 def _slice_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Count consecutive same-visitor state pairs in one sorted slice; keep its edges."""
+    """Count consecutive same-visitor state pairs in one sorted slice; list each visitor's first and last state.
+
+    A visitor that spans batches gets a row for each, numbered in n.
+    """
+    columns = ["kind", "visitor_id", "from_state", "to_state", "n", "part"]
     counts: dict[tuple[str, str], int] = {}
-    first = last = None
-    part = None
-    for pdf in batches:
+    last = None
+    for number, pdf in enumerate(batches):
         if pdf.empty:
             continue
-        part = int(pdf["_part"].iloc[0])
         vis = pdf["visitor_id"].to_numpy()
         st = pdf["state"].to_numpy()
         if last is not None and last[0] == vis[0]:
             counts[(last[1], st[0])] = counts.get((last[1], st[0]), 0) + 1
-        if first is None:
-            first = (vis[0], st[0])
         same = vis[1:] == vis[:-1]
         if same.any():
             pairs = pd.DataFrame({"f": st[:-1][same], "t": st[1:][same]}).value_counts()
             for (f, t), n in pairs.items():
                 counts[(f, t)] = counts.get((f, t), 0) + int(n)
         last = (vis[-1], st[-1])
-    rows = [("pair", None, f, t, n, None) for (f, t), n in counts.items()]
-    if first is not None:
-        rows.append(("first", first[0], first[1], None, 0, part))
-        rows.append(("last", last[0], last[1], None, 0, part))
-    yield pd.DataFrame(rows, columns=["kind", "visitor_id", "from_state", "to_state", "n", "part"])
+        starts = np.flatnonzero(np.concatenate([[True], ~same]))
+        ends = np.append(starts[1:], len(vis)) - 1
+        own = {"kind": "path", "visitor_id": vis[starts], "from_state": st[starts], "to_state": st[ends]}
+        yield pd.DataFrame({**own, "n": number, "part": int(pdf["_part"].iloc[0])}, columns=columns)
+    yield pd.DataFrame([("pair", None, f, t, n, None) for (f, t), n in counts.items()], columns=columns)
 
 
 def transition_counts(sessions: DataFrame, leads: DataFrame, slices: int | None = None) -> DataFrame:
@@ -106,30 +106,23 @@ def transition_counts(sessions: DataFrame, leads: DataFrame, slices: int | None
     # Range bounds are sampled anew in every run, so both uses below must see one set of slices.
     pieces = pieces.checkpoint()
     inner = pieces.filter(F.col("kind") == "pair").select("from_state", "to_state", "n")
-    edges = pieces.filter(F.col("kind") != "pair")
-    # Pair each slice's first step with the previous non-empty slice's last step.
-    w = Window.orderBy("part", F.when(F.col("kind") == "first", 0).otherwise(1))
-    linked = edges.select(
-        "kind",
-        "visitor_id",
-        "from_state",
-        F.lag("visitor_id").over(w).alias("_prev_visitor"),
-        F.lag("from_state").over(w).alias("_prev_state"),
-        F.lag("kind").over(w).alias("_prev_kind"),
+    place = F.struct("part", "n")
+    stretches = pieces.filter(F.col("kind") == "path")
+    # A visitor's slices follow each other, so its pairs across slices are each last state with the next first one.
+    by_slice = stretches.groupBy("visitor_id", "part").agg(
+        F.min_by("from_state", "n").alias("_first"), F.max_by("to_state", "n").alias("_last")
     )
-    straddling = linked.filter(
-        (F.col("kind") == "first") & (F.col("_prev_kind") == "last") & (F.col("_prev_visitor") == F.col("visitor_id"))
-    ).select(F.col("_prev_state").alias("from_state"), F.col("from_state").alias("to_state"), F.lit(1).cast("long").alias("n"))
-    # Start and end of each path: first and last state per visitor, map-side combined.
+    in_order = Window.partitionBy("visitor_id").orderBy("part")
+    straddling = by_slice.select(
+        F.lag("_last").over(in_order).alias("from_state"), F.col("_first").alias("to_state"), F.lit(1).cast("long").alias("n")
+    ).filter(F.col("from_state").isNotNull())
+    # Start and end of each path, from the same slices.
     buyers = (
         leads.filter((F.col("status_id") == PURCHASE_STATUS) & F.col("visitor_id").isNotNull())
         .select(F.col("visitor_id").alias("_buyer"))
         .distinct()
     )
-    order_key = F.struct(*[F.col(c) for c in _ORDER[1:]])
-    ends = steps.groupBy("visitor_id").agg(
-        F.min_by("state", order_key).alias("_first"), F.max_by("state", order_key).alias("_last")
-    )
+    ends = stretches.groupBy("visitor_id").agg(F.min_by("from_state", place).alias("_first"), F.max_by("to_state", place).alias("_last"))
     ends = ends.join(buyers, F.col("visitor_id") == F.col("_buyer"), "left")
     starts = ends.select(F.lit(START).alias("from_state"), F.col("_first").alias("to_state"), F.lit(1).cast("long").alias("n"))
     finals = ends.select(
