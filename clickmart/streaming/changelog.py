@@ -129,6 +129,11 @@ def compact_appended(
     replace_rows(before.unionByName(latest).hint("rebalance"), _snapshot_path(table_dir, batch_id))
 
 
+def replace_appended(rows: DataFrame, table_dir: str, upto_batch: int) -> None:
+    """Let ``rows`` stand for all batches of an append-only table up to ``upto_batch``."""
+    replace_rows(rows, _snapshot_path(table_dir, upto_batch))
+
+
 def write_changes(changes: DataFrame, table_dir: str, batch_id: int, deleted: Column | None = None) -> None:
     """Store the changed rows of one batch (with an optional tombstone flag)."""
     flag = deleted if deleted is not None else F.lit(False)

@@ -24,9 +24,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickmart.functions import ad_channel, is_paid, one_feed_cost, traffic_source
 from clickmart.operators import kpis
-from clickmart.operators.attribution import as_utm, credit_leads
+from clickmart.operators.attribution import LEAD_COLUMNS, as_utm, credit_leads
 from clickmart.operators.touches import last_paid_touch
-from clickmart.sources import TABLES, read_table
+from clickmart.sources import LEADS, TABLES, read_table
 from clickmart.streaming import changelog, visitor_totals
 
 UTM = ["utm_source", "utm_medium", "utm_campaign"]
@@ -163,23 +163,44 @@ def last_paid_touch_current(spark: SparkSession, folders: StreamFolders) -> Data
     return changelog.read_current(spark, folders.result("last_paid_touch"), TOUCH_SCHEMA, ["visitor_id"])
 
 
+ATTRIBUTED_SCHEMA = T.StructType(
+    [
+        *TOUCH_SCHEMA.fields[:2],
+        *(T.StructField(tag, T.StringType()) for tag in UTM),
+        *(LEADS[name] for name in LEAD_COLUMNS),
+    ]
+)
+
+
 def start_attributed_leads(spark: SparkSession, folders: StreamFolders, sessions: DataFrame) -> list[StreamingQuery]:
     """Credit leads as they stream in against the touches of the whole session table.
 
-    The touches are computed once and written as a table, so each micro-batch
-    joins against stored rows instead of re-deriving touches from sessions.
-    Results are appended through the file sink, whose log makes each batch
-    land exactly once.
+    The touches are computed once per start and written as a table, so each
+    micro-batch joins against stored rows. The leads are kept, too: at a restart
+    those received before are credited anew, as sessions that arrived since may
+    have moved their touches. Batch folders make each batch land exactly once.
     """
-    touches_dir = folders.result("_touches_snapshot")
+    touches_dir, leads_dir, credited_dir = (folders.result(name) for name in ("_touches_snapshot", "received_leads", "attributed_leads"))
     last_paid_touch(sessions).write.mode("overwrite").parquet(touches_dir)
-    touches = as_utm(spark.read.parquet(touches_dir))
-    credited = credit_leads(touches, read_stream(spark, folders, "leads"))
+
+    def credited(leads: DataFrame) -> DataFrame:
+        return credit_leads(as_utm(leads.sparkSession.read.schema(TOUCH_SCHEMA).parquet(touches_dir)), leads)
+
+    complete = [n for n in changelog.batch_ids(spark, leads_dir) if changelog.path_exists(spark, f"{leads_dir}/{changelog.BATCH}={n}/_SUCCESS")]
+    if complete:
+        received = changelog.read_appended(spark, leads_dir, LEADS, complete[-1])
+        changelog.replace_appended(credited(received), credited_dir, complete[-1])
+
+    def sink(leads: DataFrame, batch_id: int) -> None:
+        changelog.append_rows(leads, leads_dir, batch_id)
+        stored = leads.sparkSession.read.schema(LEADS).parquet(f"{leads_dir}/{changelog.BATCH}={batch_id}")
+        changelog.append_rows(credited(stored), credited_dir, batch_id)
+
     query = (
-        credited.writeStream.outputMode("append")
+        read_stream(spark, folders, "leads")
+        .writeStream.outputMode("append")
         .queryName("clickmart_attributed_leads")
-        .format("parquet")
-        .option("path", folders.result("attributed_leads"))
+        .foreachBatch(sink)
         .option("checkpointLocation", folders.checkpoint("attributed_leads"))
         .trigger(**folders.trigger)
         .start()
@@ -188,7 +209,9 @@ def start_attributed_leads(spark: SparkSession, folders: StreamFolders, sessions
 
 
 def attributed_leads(spark: SparkSession, folders: StreamFolders) -> DataFrame:
-    return spark.read.parquet(folders.result("attributed_leads"))
+    """The leads credited so far, repeated rows included."""
+    batches = changelog.batch_ids(spark, folders.result("received_leads"))
+    return changelog.read_appended(spark, folders.result("attributed_leads"), ATTRIBUTED_SCHEMA, max(batches, default=0))
 
 
 # --- spend ----------------------------------------------------------------------------------

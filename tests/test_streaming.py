@@ -197,3 +197,18 @@ def test_streamed_leads_equal_the_batch_credit(spark, folders):
         jobs.await_all(jobs.start_attributed_leads(spark, folders, sessions))
     expected = attributed_leads(touches.last_paid_touch(sessions), leads_df(spark))
     assert sorted(rows_of(jobs.attributed_leads(spark, folders)), key=_key) == sorted(rows_of(expected), key=_key)
+
+
+def test_leads_follow_sessions_that_arrive_between_restarts(spark, folders):
+    """Made-up late visits move touches of leads that were credited before the restart."""
+    leads = leads_df(spark, LEAD_ROWS[:3] + LEAD_ROWS[:1])
+    _land(leads, folders, "leads")
+    jobs.await_all(jobs.start_attributed_leads(spark, folders, sessions_df(spark, FIRST_LANDING_SESSIONS)))
+    sessions = sessions_df(spark, FIRST_LANDING_SESSIONS + SECOND_LANDING_SESSIONS)
+    for more in (None, leads_df(spark, SECOND_LANDING_LEADS)):
+        if more is not None:
+            _land(more, folders, "leads")
+            leads = leads.unionByName(more)
+        jobs.await_all(jobs.start_attributed_leads(spark, folders, sessions))
+        expected = attributed_leads(touches.last_paid_touch(sessions), leads)
+        assert sorted(rows_of(jobs.attributed_leads(spark, folders)), key=_key) == sorted(rows_of(expected), key=_key)
