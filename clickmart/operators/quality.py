@@ -70,12 +70,9 @@ def broken_rules(table: str) -> Column:
     )
 
 
-def split_quarantine(df: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
-    """(clean rows unchanged, bad rows with a ``broken_rules`` array column)."""
-    tagged = df.withColumn("broken_rules", broken_rules(table))
-    bad = tagged.filter(F.size("broken_rules") > 0)
-    clean = tagged.filter(F.size("broken_rules") == 0).drop("broken_rules")
-    return clean, bad
+def with_broken_rules(df: DataFrame, table: str) -> DataFrame:
+    """The rows with ``broken_rules``, and ``passed``: whether these are none."""
+    return df.withColumn("broken_rules", broken_rules(table)).withColumn("passed", F.size("broken_rules") == 0)
 
 
 def dedupe_rows(df: DataFrame) -> DataFrame:

@@ -26,20 +26,20 @@ def validate_inputs(
     """Check the four inputs and quarantine rows breaking a NULL or negative-spend rule.
 
     Each table is first checked against its declared schema (a missing column
-    or another type raises ``SchemaMismatch``). Bad rows are written to
-    ``<quarantine_dir>/<table>`` with a ``broken_rules`` array, the others
-    unchanged to ``<quarantine_dir>/clean/<table>``. Returns the rule counts
-    (23 rows) and the clean rows of each table, read back.
+    or another type raises ``SchemaMismatch``). One pass then stores its rows under
+    ``<quarantine_dir>/<table>``: bad ones in ``passed=false`` with the names of
+    their ``broken_rules``, the others in ``passed=true``. Returns the rule counts
+    (23 rows) and the clean rows of each table, unchanged.
     """
     counts = []
     clean = {}
     for table in ATTRIBUTION_TABLES:
         df = read_table(spark, data_dir, table, verify=True)
         counts.append(quality.rule_counts(df, table))
-        good, bad = quality.split_quarantine(df, table)
-        bad.write.mode("overwrite").parquet(f"{quarantine_dir.rstrip('/')}/{table}")
-        good.write.mode("overwrite").parquet(f"{quarantine_dir.rstrip('/')}/clean/{table}")
-        clean[table] = spark.read.schema(df.schema).parquet(f"{quarantine_dir.rstrip('/')}/clean/{table}")
+        checked = quality.with_broken_rules(df, table)
+        folder = f"{quarantine_dir.rstrip('/')}/{table}"
+        checked.write.mode("overwrite").partitionBy("passed").parquet(folder)
+        clean[table] = spark.read.schema(checked.schema).parquet(folder).filter("passed").select(*df.columns)
     return reduce(DataFrame.unionByName, counts), clean
 
 

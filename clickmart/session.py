@@ -18,6 +18,8 @@ RECOMMENDED_CONF = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # Writing passed and quarantined rows side by side needs no sort.
+    "spark.sql.maxConcurrentOutputFileWriters": "2",
     "spark.ui.enabled": "false",
 }
 

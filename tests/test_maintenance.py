@@ -37,10 +37,11 @@ def test_validate_counts_and_quarantine(spark, data_dir, con):
     assert_same_rows(report, con, VALIDATE_MARKETING_INPUTS_SQL)
     assert report.count() == 23
     for table in maintenance.ATTRIBUTION_TABLES:
-        bad = spark.read.parquet(f"{quarantine}/{table}")
+        bad = spark.read.parquet(f"{quarantine}/{table}/passed=false")
         total = con.sql(f"SELECT COUNT(*) FROM {table}").fetchall()[0][0]
         assert bad.count() + clean[table].count() == total
         assert bad.filter("size(broken_rules) = 0").count() == 0
+        assert clean[table].schema == maintenance.read_table(spark, data_dir, table).schema
 
 
 def test_validate_rejects_a_changed_type(spark, tmp_path):
