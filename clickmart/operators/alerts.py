@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickmart.functions import LOST_STATUS, PURCHASE_STATUS, is_paid, ntz_micros
+from clickmart.functions import is_paid, ntz_micros
+from clickmart.operators.lead_stages import is_open, stages
 
 _HALF_HOUR = 30 * 60 * 1_000_000
 _HOUR = 2 * _HALF_HOUR
@@ -111,23 +112,12 @@ def leads_after_ad_visit(leads: DataFrame, visits: DataFrame) -> DataFrame:
 def long_open_stages(history: DataFrame) -> DataFrame:
     """Open stages that lasted ``STALLED_DAYS`` or have not ended: lead_id, since, status_id, until.
 
-    ``history`` is ``lead_history``. Successive states with one status are one
-    stage, whatever happens to amount and reason; a delete ends it. Purchases,
-    lost leads and stages with unknown beginning are left out.
+    ``history`` is ``lead_history``. Purchases, lost leads and stages with unknown
+    beginning are left out.
     """
-    per_lead = Window.partitionBy("lead_id").orderBy("version")
-    same = F.col("status_id").eqNullSafe(F.lag("status_id").over(per_lead)) & (F.col("valid_from") == F.lag("valid_to").over(per_lead))
-    closed = F.coalesce(F.col("status_id").isin(PURCHASE_STATUS, LOST_STATUS), F.lit(False))
     return (
-        history.withColumn("_begins", F.when(same, 0).otherwise(1))
-        .withColumn("_stage", F.sum("_begins").over(per_lead))
-        .groupBy("lead_id", "_stage")
-        .agg(
-            F.min_by("valid_from", "version").alias("since"),
-            F.first("status_id").alias("status_id"),
-            F.max_by("valid_to", "version").alias("until"),
-        )
-        .filter(F.col("since").isNotNull() & ~closed & (F.col("until").isNull() | (F.col("until") >= _stalled_at())))
+        stages(history)
+        .filter(F.col("since").isNotNull() & is_open("status_id") & (F.col("until").isNull() | (F.col("until") >= _stalled_at())))
         .select("lead_id", "since", "status_id", "until")
     )
 

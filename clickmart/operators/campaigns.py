@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickmart.functions import is_paid
+from clickmart.functions import is_paid, rounded_ratio
 from clickmart.functions.intervals import containing_blocks, covering_blocks
 from clickmart.operators.spend import UTM
 
@@ -65,6 +65,49 @@ def overlapping_flights(flights: DataFrame) -> DataFrame:
     return pairs.select(*columns("first"), *columns("second"), shared.alias("shared_days"))
 
 
+FLIGHT_SURROUNDINGS = 7  # days
+
+
+def flight_response(flights: DataFrame, sessions: DataFrame, credited: DataFrame) -> DataFrame:
+    """Daily visits and leads before, during and after each flight, to tell what it brought and how long that lasted.
+
+    ``flights`` is ``campaign_flights``, ``credited`` the attributed leads. Up to
+    ``FLIGHT_SURROUNDINGS`` days before and after a flight count, but none of
+    another flight of the campaign, and none before the first or after the last
+    day of the session log. A day between two flights can come after one and
+    before the other. Visits are those with the campaign's tags; leads are those
+    credited to it, on the day they were left. Columns: utm_source, utm_medium,
+    utm_campaign, flight_start, flight_end, phase, days, visits, leads,
+    visits_per_day, leads_per_day. A phase without days has no row.
+    """
+    first, last = (F.lit(day).cast("date") for day in sessions.agg(F.to_date(F.min("visit_date")), F.to_date(F.max("visit_date"))).first())
+    visits = sessions.select(*(F.col(tag.removeprefix("utm_")).alias(tag) for tag in UTM), F.to_date("visit_date").alias("day"))
+    counted = [
+        visits.groupBy(*UTM, "day").agg(F.count("*").alias("visits")),
+        credited.groupBy(*UTM, F.to_date("created_at").alias("day")).agg(F.count("*").alias("leads")),
+    ]
+
+    per_campaign = Window.partitionBy(*UTM).orderBy("start")
+    around = flights.withColumn("_ended", F.lag("end").over(per_campaign)).withColumn("_next", F.lead("start").over(per_campaign))
+    phases = {
+        "before": (F.greatest(F.date_sub("start", FLIGHT_SURROUNDINGS), F.date_add("_ended", 1), first), F.date_sub("start", 1)),
+        "during": (F.col("start"), F.col("end")),
+        "after": (F.date_add("end", 1), F.least(F.date_add("end", FLIGHT_SURROUNDINGS), F.date_sub("_next", 1), last)),
+    }
+    spans = F.array(*(F.struct(F.lit(name).alias("phase"), F.greatest(a, first).alias("a"), F.least(b, last).alias("b")) for name, (a, b) in phases.items()))
+    days = (
+        around.select(*UTM, F.col("start").alias("flight_start"), F.col("end").alias("flight_end"), F.explode(spans).alias("span"))
+        .filter(first.isNotNull() & (F.col("span.a") <= F.col("span.b")))
+        .select(*UTM, "flight_start", "flight_end", "span.phase", F.explode(F.sequence("span.a", "span.b")).alias("day"))
+    )
+    for counts in counted:
+        days = days.join(counts, [*UTM, "day"], "left")
+    totals = days.groupBy(*UTM, "flight_start", "flight_end", "phase").agg(
+        F.count("*").alias("days"), *(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("visits", "leads"))
+    )
+    return totals.select("*", *(rounded_ratio(c, "days", 2).alias(f"{c}_per_day") for c in ("visits", "leads")))
+
+
 # --- similar tags ---------------------------------------------------------------------------
 
 _EDITS = 2

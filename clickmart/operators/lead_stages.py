@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickmart.functions import PURCHASE_STATUS, ntz_micros
+from clickmart.functions import LOST_STATUS, PURCHASE_STATUS, ad_channel, ntz_micros
 from clickmart.functions.intervals import containing_blocks, covering_blocks
 from clickmart.operators.asof import latest_before
 from clickmart.operators.crm import base_state, lead_history
@@ -94,6 +94,26 @@ def latest_time(leads: DataFrame, changes: DataFrame) -> DataFrame:
     return times.agg(F.max("at").alias("until"))
 
 
+def with_share_left(days: DataFrame, *groups: str) -> DataFrame:
+    """``days`` with at_risk and share_left, the Kaplan-Meier estimate of what has not happened yet after each day.
+
+    ``days`` has one row per group and day: day, ended (how many were watched
+    until then) and happened (to how many of them it then did).
+    """
+    per_group = Window.partitionBy(*groups)
+    from_last = per_group.orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = per_group.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return days.withColumn("at_risk", F.sum("ended").over(from_last)).withColumn(
+        "share_left", F.product(1 - F.col("happened") / F.col("at_risk")).over(so_far)
+    )
+
+
+def _end_or_latest(end: str, leads: DataFrame, changes: DataFrame) -> Column:
+    """A time, or the latest one that the CRM tables know of where it is NULL."""
+    until = latest_time(leads, changes).first()["until"]
+    return F.coalesce(end, F.lit(until and until.isoformat()).cast("timestamp_ntz"))
+
+
 def purchase_curve(credited: DataFrame, leads: DataFrame, changes: DataFrame, valid_changes: DataFrame) -> DataFrame:
     """Share of credited leads that have bought within so many days of the ad visit (Kaplan-Meier estimate).
 
@@ -112,18 +132,77 @@ def purchase_curve(credited: DataFrame, leads: DataFrame, changes: DataFrame, va
         .groupBy("lead_id")
         .agg(F.min("valid_from").alias("bought_at"))
     )
-    until = latest_time(leads, changes).first()["until"]
-    end = F.coalesce("bought_at", F.lit(until and until.isoformat()).cast("timestamp_ntz"))
+    end = _end_or_latest("bought_at", leads, changes)
     days = (
         touched.join(bought, "lead_id", "left")
         .groupBy(F.greatest(F.lit(0), F.datediff(F.to_date(end), F.to_date("touch"))).alias("day"))
-        .agg(F.count("*").alias("ended"), F.count("bought_at").alias("purchases"))
+        .agg(F.count("*").alias("ended"), F.count("bought_at").alias("happened"))
+    )
+    return (
+        with_share_left(days)
+        .filter(F.col("happened") > 0)
+        .select("day", "at_risk", F.col("happened").alias("purchases"), (1 - F.col("share_left")).alias("purchased_share"))
     )
-    from_last = Window.orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    left = F.product(1 - F.col("purchases") / F.col("at_risk")).over(so_far)
+
+
+def stages(history: DataFrame) -> DataFrame:
+    """Each lead's stages: lead_id, status_id, since, until (NULL for the one it is in).
+
+    ``history`` is ``lead_history``. Successive states with one status are one
+    stage, whatever happens to amount and reason; a delete ends it.
+    """
+    per_lead = Window.partitionBy("lead_id").orderBy("version")
+    same = F.col("status_id").eqNullSafe(F.lag("status_id").over(per_lead)) & (F.col("valid_from") == F.lag("valid_to").over(per_lead))
     return (
-        days.withColumn("at_risk", F.sum("ended").over(from_last))
-        .filter(F.col("purchases") > 0)
-        .select("day", "at_risk", "purchases", (1 - left).alias("purchased_share"))
+        history.withColumn("_begins", F.when(same, 0).otherwise(1))
+        .withColumn("_stage", F.sum("_begins").over(per_lead))
+        .groupBy("lead_id", "_stage")
+        .agg(
+            F.first("status_id").alias("status_id"),
+            F.min_by("valid_from", "version").alias("since"),
+            F.max_by("valid_to", "version").alias("until"),
+        )
+        .drop("_stage")
+    )
+
+
+def is_open(status_id: str) -> Column:
+    """True unless the stage is a purchase or a lost lead; an unknown stage is open."""
+    return ~F.coalesce(F.col(status_id).isin(PURCHASE_STATUS, LOST_STATUS), F.lit(False))
+
+
+_HALF = 0.5 + 1e-9  # allows for rounding
+
+
+def stage_durations(credited: DataFrame, leads: DataFrame, changes: DataFrame, valid_changes: DataFrame) -> DataFrame:
+    """How long leads stay in each open stage, by the ad channel that brought them.
+
+    ``credited`` has lead_id, visit_date and utm_source. A lead's channel is that
+    of its earliest credited visit, or NULL if it has none. Columns: channel,
+    status_id, stages (how often leads entered it), left_stages (how often they
+    left it, deletes included) and median_days.
+
+    A median over the stages that ended would be too short, as slow leads are
+    still in theirs. So each stage is watched to its end or to the latest time in
+    the CRM tables, and median_days is the first day by which half have left by
+    the Kaplan-Meier estimate; NULL if fewer have. Stages with unknown beginning
+    are left out. The windows run over one row per channel, stage and day.
+    """
+    channels = (
+        credited.filter(F.col("lead_id").isNotNull())
+        .groupBy("lead_id")
+        .agg(F.min_by(ad_channel("utm_source"), F.struct("visit_date", "utm_source")).alias("channel"))
+    )
+    end = _end_or_latest("until", leads, changes)
+    days = (
+        stages(lead_history(leads, valid_changes))
+        .filter(F.col("since").isNotNull() & is_open("status_id"))
+        .join(channels, "lead_id", "left")
+        .groupBy("channel", "status_id", F.greatest(F.lit(0), F.datediff(F.to_date(end), F.to_date("since"))).alias("day"))
+        .agg(F.count("*").alias("ended"), F.count("until").alias("happened"))
+    )
+    return with_share_left(days, "channel", "status_id").groupBy("channel", "status_id").agg(
+        F.sum("ended").alias("stages"),
+        F.sum("happened").alias("left_stages"),
+        F.min(F.when(F.col("share_left") <= _HALF, F.col("day"))).alias("median_days"),
     )

@@ -160,3 +160,10 @@ def purchase_curve_with_open_leads(spark: SparkSession, data_dir: str) -> DataFr
     changes = read_table(spark, data_dir, "lead_changes")
     valid, _ = crm.split_changes(changes)
     return lead_stages.purchase_curve(attributed_leads(spark, data_dir), _leads(spark, data_dir), changes, valid)
+
+
+def lead_stage_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long leads stay in each open stage, per ad channel, leads still in it counted."""
+    changes = read_table(spark, data_dir, "lead_changes")
+    valid, _ = crm.split_changes(changes)
+    return lead_stages.stage_durations(attributed_leads(spark, data_dir), _leads(spark, data_dir), changes, valid)

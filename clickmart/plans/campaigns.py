@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickmart.operators import campaigns, reports
+from clickmart.operators.attribution import attributed_leads
+from clickmart.operators.touches import last_paid_touch
 from clickmart.plans.dashboard import build_mart
 from clickmart.sources import fresh_output_dir, read_inputs, read_table
 
@@ -20,6 +22,13 @@ def overlapping_campaign_flights(spark: SparkSession, data_dir: str) -> DataFram
     return campaigns.overlapping_flights(campaigns.campaign_flights(inputs.vk_ads, inputs.ya_ads))
 
 
+def campaign_flight_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily visits and leads before, during and after each unbroken run of ad spend."""
+    inputs = read_inputs(spark, data_dir)
+    credited = attributed_leads(last_paid_touch(inputs.sessions), inputs.leads)
+    return campaigns.flight_response(campaigns.campaign_flights(inputs.vk_ads, inputs.ya_ads), inputs.sessions, credited)
+
+
 def similar_campaign_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Campaign tags so alike that one may be a misspelling of the other."""
     inputs = read_inputs(spark, data_dir)

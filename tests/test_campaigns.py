@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
-from itertools import combinations
+import datetime as dt
+from collections import Counter
+from itertools import combinations, takewhile
 
 import pytest
 from pyspark.sql import functions as F
 
 from clickmart.functions.intervals import containing_blocks, covering_blocks
-from clickmart.operators import campaigns, reports
+from clickmart.operators import attribution as attr
+from clickmart.operators import campaigns, reports, touches
 from clickmart.operators.campaigns_sql import CAMPAIGN_TOTALS_BY_TAG_LEVEL_SQL, OVERLAPPING_CAMPAIGN_FLIGHTS_SQL
 from clickmart.plans import campaigns as jobs
+from clickmart.plans.attribution import attributed_leads
 from clickmart.plans.dashboard import campaign_daily
-from tests.fixtures import ads_df
+from clickmart.sources import read_inputs
+from tests.fixtures import ads_df, leads_df, sessions_df
 from tests.helpers import assert_same_rows, duckdb_over, rows_of
 
 
@@ -64,6 +69,44 @@ def test_flights_by_hand(spark):
     ]
 
 
+@pytest.mark.parametrize("surroundings", [7, 2])
+def test_flight_response_equals_looking_at_each_day(spark, folder, monkeypatch, surroundings):
+    monkeypatch.setattr(campaigns, "FLIGHT_SURROUNDINGS", surroundings)
+    inputs = read_inputs(spark, folder)
+    flights: dict[tuple, list] = {}
+    for f in campaigns.campaign_flights(inputs.vk_ads, inputs.ya_ads).collect():
+        flights.setdefault(tuple(f)[:3], []).append((f.start, f.end))
+    sessions = [r for r in inputs.sessions.select("source", "medium", "campaign", "visit_date").collect() if r.visit_date]
+    first, last = (pick(r.visit_date for r in sessions).date() for pick in (min, max))
+    visits = Counter((*tuple(r)[:3], r.visit_date.date()) for r in sessions)
+    leads = Counter((r.utm_source, r.utm_medium, r.utm_campaign, r.created_at.date()) for r in attributed_leads(spark, folder).collect())
+
+    expected = []
+    for tags, runs in flights.items():
+        for start, end in runs:
+            busy = {day for run in runs for day in days_between(*run)}
+            phases = {"during": list(days_between(start, end))}
+            for phase, edge, step in (("before", start, -1), ("after", end, 1)):
+                near = [edge + dt.timedelta(step * n) for n in range(1, surroundings + 1)]
+                phases[phase] = list(takewhile(lambda day: day not in busy, near))
+            for phase, days in phases.items():
+                days = [day for day in days if first <= day <= last]
+                counts = [sum(found[*tags, day] for day in days) for found in (visits, leads)]
+                if days:
+                    expected.append((*tags, start, end, phase, len(days), *counts, *(int(200 * n / len(days) + 1) // 2 / 100 for n in counts)))
+    assert expected and sorted(rows_of(jobs.campaign_flight_response(spark, folder))) == sorted(expected)
+
+
+def days_between(start: dt.date, end: dt.date):
+    return (start + dt.timedelta(n) for n in range((end - start).days + 1))
+
+
+def test_flight_response_without_visits(spark):
+    flights = campaigns.campaign_flights(ads_df(spark, [("2023-06-01 00:00:00", "vk", "cpc", "x", 5)]), ads_df(spark, []))
+    credited = attr.attributed_leads(touches.last_paid_touch(sessions_df(spark, [])), leads_df(spark, []))
+    assert campaigns.flight_response(flights, sessions_df(spark, []), credited).count() == 0
+
+
 def edits(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):

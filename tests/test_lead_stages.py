@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from fractions import Fraction
 from itertools import permutations
 
 import pytest
@@ -109,6 +110,55 @@ def test_purchase_curve_equals_counting_each_day(spark, folder):
     assert sorted(tuple(r) for r in jobs.purchase_curve_with_open_leads(spark, folder).collect()) == expected
 
 
+def test_stage_durations_by_hand(spark):
+    """Made-up leads in stage 7: left after 1, 3 and 5 days, one still there after 9; one came back to it after a delete."""
+    leads = leads_df(spark, [("a", str(n), "2023-06-01 12:00:00", 1, None, 7) for n in range(1, 5)] + [("a", "5", None, 1, None, 7), ("a", "6", "2023-06-01 12:00:00", 1, None, 142)])
+    changes = changes_df(
+        spark,
+        [("1", "2023-06-02 01:00:00", "upsert", 142, None), ("2", "2023-06-02 01:00:00", "upsert", 7, 5), ("2", "2023-06-04 23:00:00", "delete", None, None),
+         ("2", "2023-06-05 01:00:00", "upsert", 7, None), ("3", "2023-06-06 01:00:00", "upsert", 8, None), ("3", "2023-06-10 01:00:00", "upsert", 143, None)],
+    )
+    credited = spark.createDataFrame(
+        [("1", ts("2023-06-01 10:00:00"), "vk"), ("2", ts("2023-06-01 10:00:00"), "vk"), ("2", ts("2023-06-01 11:00:00"), "yandex"),
+         ("3", ts("2023-06-01 10:00:00"), "vk"), (None, None, "vk")],
+        "lead_id string, visit_date timestamp_ntz, utm_source string",
+    )
+    found = lead_stages.stage_durations(credited, leads, changes, changes).collect()
+    assert sorted((tuple(r) for r in found), key=repr) == [("vk", 7, 4, 3, 3), ("vk", 8, 1, 1, 4), (None, 7, 1, 0, None)]
+
+
+def test_stage_durations_equal_counting_each_day(spark, folder):
+    leads, changes = read_table(spark, folder, "leads"), read_table(spark, folder, "lead_changes")
+    end = max(*(r.created_at for r in leads.collect() if r.created_at), *(r.changed_at for r in changes.collect()))
+    first: dict[str, tuple] = {}
+    for r in jobs.attributed_leads(spark, folder).collect():
+        if r.lead_id is not None:
+            first[r.lead_id] = min((r.visit_date, r.utm_source or ""), first.get(r.lead_id, (r.visit_date, r.utm_source or "")))
+    history: dict[str, list] = {}
+    for r in crm.lead_history(leads, crm.split_changes(changes)[0]).orderBy("version").collect():
+        own = history.setdefault(r.lead_id, [])
+        if own and own[-1][0] == r.status_id and r.valid_from is not None and own[-1][2] == r.valid_from:
+            own[-1][2] = r.valid_to
+        else:
+            own.append([r.status_id, r.valid_from, r.valid_to])
+    times: dict[tuple, list] = {}
+    for lead, own in history.items():
+        source = first[lead][1] if lead in first else None
+        channel = source if source in ("vk", "yandex", None) else "other_adv_campaign"
+        for status, since, until in own:
+            if since is not None and status not in (142, 143):
+                days = ((until or end).date() - since.date()).days
+                times.setdefault((channel, status), []).append((max(0, days), until is not None))
+    expected = []
+    for key, watched in times.items():
+        left, median = Fraction(1), None
+        for day in sorted({t for t, _ in watched}):
+            left *= 1 - Fraction(watched.count((day, True)), sum(t >= day for t, _ in watched))
+            median = day if median is None and left <= Fraction(1, 2) else median
+        expected.append((*key, len(watched), sum(done for _, done in watched), median))
+    assert sorted((tuple(r) for r in jobs.lead_stage_durations(spark, folder).collect()), key=repr) == sorted(expected, key=repr)
+
+
 def test_shapley_credit_equals_averaging_over_all_orders(spark, folder):
     sessions, leads = read_table(spark, folder, "sessions"), read_table(spark, folder, "leads")
     mixes: dict[str, set] = {}
