@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickmart.functions import ad_channel, is_organic, is_paid, iso_week, plain_spelling, traffic_source
+from clickmart.functions import ad_channel, is_organic, is_paid, iso_week, plain_spelling, rounded_ratio, traffic_source
 
 SOURCE_COLUMNS = ("vk_visits", "ya_visits", "google_visits", "other_visits", "organic_visits")
 
@@ -243,3 +243,31 @@ def frequent_campaigns(sessions: DataFrame, share: float = 0.01) -> DataFrame:
     )
     total = counts.agg(F.sum("sessions_est")).scalar()
     return counts.filter(F.col("sessions_est") >= total * share)
+
+
+def weekly_visitor_retention(sessions: DataFrame) -> DataFrame:
+    """How many visitors come back how many weeks after their first visit, by the source that first brought them.
+
+    Visitors who first came in one week (named by its Monday) from one source form
+    a cohort; of several first visits at one instant, the smallest source counts,
+    NULL first. Columns: first_week, source, weeks_later (from 0), cohort_visitors,
+    visitors, visitors_pct. Weeks in which nobody came back have no row. Visits
+    without visitor or time are left out.
+
+    A visitor's visits are reduced to its distinct weeks before the shuffle, so a
+    robot is as light as anyone else.
+    """
+    monday = F.trunc(F.to_date("visit_date"), "week")
+    visitors = (
+        sessions.filter(F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull())
+        .groupBy("visitor_id")
+        .agg(F.collect_set(monday).alias("weeks"), F.min(F.struct("visit_date", "source")).alias("first"))
+        .select(F.array_min("weeks").alias("first_week"), traffic_source("first.source").alias("source"), F.explode("weeks").alias("week"))
+    )
+    weeks_later = (F.datediff("week", "first_week") / 7).cast("int")
+    counts = visitors.groupBy("first_week", "source", weeks_later.alias("weeks_later")).agg(F.count("*").alias("visitors"))
+    # Everyone is there in week 0.
+    cohort = F.max("visitors").over(Window.partitionBy("first_week", "source"))
+    return counts.select("first_week", "source", "weeks_later", cohort.alias("cohort_visitors"), "visitors").withColumn(
+        "visitors_pct", rounded_ratio(F.col("visitors") * 100, "cohort_visitors", 2)
+    )

@@ -65,3 +65,8 @@ def utm_tag_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_top_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag triples carrying at least one percent of paid sessions."""
     return traffic.frequent_campaigns(_sessions(spark, data_dir), 0.01)
+
+
+def weekly_visitor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of visitors who come back so many weeks after their first visit."""
+    return traffic.weekly_visitor_retention(_sessions(spark, data_dir))

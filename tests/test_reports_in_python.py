@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import calendar
+import datetime as dt
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
@@ -183,3 +184,19 @@ def test_spend_side_by_side(spark, tables):
         for tags, rows in grouped(feed.collect(), lambda r: (r.utm_source, r.utm_medium, r.utm_campaign, r.campaign_date.date())).items():
             sums.setdefault(tags, [None, None])[place] = total(r.daily_spent for r in rows)
     same(dashboard.daily_spend_side_by_side(spark, tables.folder), [(*tags, *own) for tags, own in sums.items()])
+
+
+def test_weekly_visitor_retention(spark, tables):
+    cohorts: dict = {}
+    for visits in grouped((r for r in tables.sessions if r.visitor_id is not None and r.visit_date), lambda r: r.visitor_id).values():
+        source = min(visits, key=lambda r: (r.visit_date, r.source is not None, (r.source or "").encode())).source
+        source = source if source in ("vk", "yandex", "google") else "other sources"
+        weeks = {r.visit_date.date() - dt.timedelta(r.visit_date.weekday()) for r in visits}
+        cohorts.setdefault((min(weeks), source), []).append(weeks)
+    expected = [
+        (first, source, n, len(members), back, ratio(100 * back, len(members)))
+        for (first, source), members in cohorts.items()
+        for n in range(60)
+        if (back := sum(first + dt.timedelta(7 * n) in weeks for weeks in members))
+    ]
+    assert sorted(rows_of(traffic.weekly_visitor_retention(spark, tables.folder))) == sorted(expected)
