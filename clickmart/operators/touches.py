@@ -16,17 +16,14 @@ from clickmart.functions import is_paid, ntz_micros
 TOUCH_COLUMNS = ("visitor_id", "visit_date", "source", "medium", "campaign")
 
 
-def _tags_smallest_first(names: tuple[str, ...] = ("source", "medium", "campaign")) -> list[Column]:
-    """Sort key parts: the tags ascending with NULLs last."""
-    parts: list[Column] = []
-    for name in names:
-        parts += [F.col(name).isNull(), F.col(name)]
-    return parts
+def _pick_per_visitor(paid: DataFrame, *time_order: Column, columns: tuple[str, ...] = TOUCH_COLUMNS) -> DataFrame:
+    """The first session of each visitor by ``time_order``, then by its tags ascending with NULLs last.
 
-
-def _pick_per_visitor(paid: DataFrame, order_key: Column, columns: tuple[str, ...] = TOUCH_COLUMNS) -> DataFrame:
-    payload = F.struct(*[F.col(c) for c in columns[1:]])
-    best = paid.groupBy("visitor_id").agg(F.min_by(payload, order_key).alias("touch"))
+    The session's columns are part of what it is ordered by, so each value is shuffled once.
+    """
+    tags = [part for name in columns[2:] for part in (F.col(name).isNull().alias(f"no_{name}"), F.col(name))]
+    ordered = F.struct(*[part.alias(f"_order_{i}") for i, part in enumerate(time_order)], "visit_date", *tags)
+    best = paid.groupBy("visitor_id").agg(F.min(ordered).alias("touch"))
     return best.select("visitor_id", *[F.col(f"touch.{c}").alias(c) for c in columns[1:]])
 
 
@@ -40,12 +37,7 @@ def last_paid_touch(sessions: DataFrame) -> DataFrame:
     Columns: visitor_id, visit_date, source, medium, campaign.
     """
     paid = sessions.filter(is_paid("medium")).select(*TOUCH_COLUMNS)
-    latest_first = F.struct(
-        F.col("visit_date").isNotNull(),
-        -ntz_micros("visit_date"),
-        *_tags_smallest_first(),
-    )
-    return _pick_per_visitor(paid, latest_first)
+    return _pick_per_visitor(paid, F.col("visit_date").isNotNull(), -ntz_micros("visit_date"))
 
 
 def last_paid_ad_touch(sessions: DataFrame) -> DataFrame:
@@ -57,12 +49,7 @@ def last_paid_ad_touch(sessions: DataFrame) -> DataFrame:
     """
     columns = (*TOUCH_COLUMNS, "content")
     paid = sessions.filter(is_paid("medium")).select(*columns)
-    latest_first = F.struct(
-        F.col("visit_date").isNotNull(),
-        -ntz_micros("visit_date"),
-        *_tags_smallest_first(("source", "medium", "campaign", "content")),
-    )
-    return _pick_per_visitor(paid, latest_first, columns)
+    return _pick_per_visitor(paid, F.col("visit_date").isNotNull(), -ntz_micros("visit_date"), columns=columns)
 
 
 def first_paid_touch(sessions: DataFrame) -> DataFrame:
@@ -75,8 +62,7 @@ def first_paid_touch(sessions: DataFrame) -> DataFrame:
         sessions.filter(is_paid("medium") & F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull())
         .select(*TOUCH_COLUMNS)
     )
-    earliest_first = F.struct(ntz_micros("visit_date"), *_tags_smallest_first())
-    return _pick_per_visitor(paid, earliest_first)
+    return _pick_per_visitor(paid)
 
 
 def last_paid_instant(sessions: DataFrame) -> DataFrame:

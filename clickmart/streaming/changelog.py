@@ -16,10 +16,16 @@ makes readers fall back to an earlier one.
 A large table can have a column ``part``, a hash of its key, which becomes a
 folder level. A batch that filters its reads on the parts of its own keys
 (``parts_of``) then opens only their files.
+
+Where rows of one key can be combined in any order and grouping (a sum, a latest
+visit), an append-only table does with less: each batch appends what its own rows
+come to, and readers combine the batches. No batch then reads earlier rows, and
+no state is held between batches.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -101,13 +107,13 @@ def append_rows(rows: DataFrame, table_dir: str, batch_id: int) -> None:
     replace_rows(rows, f"{_table(table_dir)}/{BATCH}={batch_id}")
 
 
-def read_appended(spark: SparkSession, table_dir: str, schema: T.StructType, upto_batch: int) -> DataFrame:
-    """All rows of an append-only table up to a batch: its latest snapshot and the batches after it."""
-    snapshot = _latest_snapshot(spark, table_dir, upto_batch + 1)
+def read_appended(spark: SparkSession, table_dir: str, schema: T.StructType, upto_batch: int | None = None) -> DataFrame:
+    """All rows of an append-only table, or those up to a batch: its latest snapshot and the batches after it."""
+    snapshot = _latest_snapshot(spark, table_dir, None if upto_batch is None else upto_batch + 1)
     batches = [
         f"{_table(table_dir)}/{BATCH}={n}"
         for n in batch_ids(spark, table_dir)
-        if n <= upto_batch and (snapshot is None or n > snapshot)
+        if (upto_batch is None or n <= upto_batch) and (snapshot is None or n > snapshot)
     ]
     parts = [] if snapshot is None else [spark.read.schema(schema).parquet(_snapshot_path(table_dir, snapshot))]
     if batches:
@@ -118,15 +124,21 @@ def read_appended(spark: SparkSession, table_dir: str, schema: T.StructType, upt
 
 
 def compact_appended(
-    spark: SparkSession, table_dir: str, schema: T.StructType, batch_id: int, every: int = DEFAULT_COMPACT_EVERY
+    spark: SparkSession,
+    table_dir: str,
+    schema: T.StructType,
+    batch_id: int,
+    every: int = DEFAULT_COMPACT_EVERY,
+    combine: Callable[[DataFrame], DataFrame] | None = None,
 ) -> None:
-    """Store the rows of an append-only table as one snapshot every ``every`` batches."""
+    """Store the rows of an append-only table, combined if they can be, as one snapshot every ``every`` batches."""
     if every <= 0 or batch_id <= 0 or batch_id % every:
         return
     # Read below this batch's snapshot, so that a replay never reads the folder it rewrites.
     before = read_appended(spark, table_dir, schema, batch_id - 1)
     latest = spark.read.schema(schema).parquet(f"{_table(table_dir)}/{BATCH}={batch_id}")
-    replace_rows(before.unionByName(latest).hint("rebalance"), _snapshot_path(table_dir, batch_id))
+    rows = before.unionByName(latest)
+    replace_rows(combine(rows) if combine else rows.hint("rebalance"), _snapshot_path(table_dir, batch_id))
 
 
 def replace_appended(rows: DataFrame, table_dir: str, upto_batch: int) -> None:

@@ -15,6 +15,7 @@ then stop: the incremental batch mode) or e.g.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -83,6 +84,35 @@ def start_keyed(
     )
 
 
+def start_combined(
+    rows: DataFrame,
+    folders: StreamFolders,
+    name: str,
+    schema: T.StructType,
+    summarise: Callable[[DataFrame], DataFrame],
+    combine: Callable[[DataFrame], DataFrame],
+) -> StreamingQuery:
+    """Append each batch's own summary; ``combine`` makes one of several, whatever their order.
+
+    Meant for results with a row per visitor: unlike a streaming aggregation it
+    holds no state, whose upkeep grows with all visitors ever seen.
+    """
+    table_dir = folders.result(name)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        changelog.append_rows(summarise(batch), table_dir, batch_id)
+        changelog.compact_appended(batch.sparkSession, table_dir, schema, batch_id, folders.compact_every, combine)
+
+    return (
+        rows.writeStream.outputMode("append")
+        .queryName(f"clickmart_{name}")
+        .foreachBatch(sink)
+        .option("checkpointLocation", folders.checkpoint(name))
+        .trigger(**folders.trigger)
+        .start()
+    )
+
+
 def await_all(queries: list[StreamingQuery]) -> None:
     """Wait for availableNow queries to finish; re-raise a failure."""
     for q in queries:
@@ -152,15 +182,15 @@ TOUCH_SCHEMA = T.StructType(
 def start_last_paid_touch(spark: SparkSession, folders: StreamFolders) -> list[StreamingQuery]:
     """Continuously maintained last paid touch per visitor.
 
-    The streaming aggregation keeps one partial touch per visitor in the
-    state store; a late paid session with a later time replaces it.
+    Each batch stores the touches of its own sessions. The last of a visitor's
+    touches is its touch, so a late paid session with a later time replaces it.
     """
-    touches = last_paid_touch(read_stream(spark, folders, "sessions"))
-    return [start_keyed(touches, folders, "last_paid_touch", TOUCH_SCHEMA, ["visitor_id"])]
+    paid = read_stream(spark, folders, "sessions").filter(is_paid("medium")).select(*TOUCH_SCHEMA.fieldNames())
+    return [start_combined(paid, folders, "last_paid_touch", TOUCH_SCHEMA, last_paid_touch, last_paid_touch)]
 
 
 def last_paid_touch_current(spark: SparkSession, folders: StreamFolders) -> DataFrame:
-    return changelog.read_current(spark, folders.result("last_paid_touch"), TOUCH_SCHEMA, ["visitor_id"])
+    return last_paid_touch(changelog.read_appended(spark, folders.result("last_paid_touch"), TOUCH_SCHEMA))
 
 
 ATTRIBUTED_SCHEMA = T.StructType(
@@ -263,7 +293,7 @@ def touch_updates(spark: SparkSession, folders: StreamFolders) -> DataFrame:
     again changes nothing, so repeats are harmless downstream.
     """
     schema = T.StructType(
-        [*TOUCH_SCHEMA.fields, T.StructField(changelog.DELETED, T.BooleanType()), T.StructField(changelog.BATCH, T.LongType())]
+        [*TOUCH_SCHEMA.fields, T.StructField(changelog.BATCH, T.LongType())]
     )
     reader = spark.readStream.schema(schema)
     if folders.max_files_per_trigger:

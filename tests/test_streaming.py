@@ -212,3 +212,12 @@ def test_leads_follow_sessions_that_arrive_between_restarts(spark, folders):
         jobs.await_all(jobs.start_attributed_leads(spark, folders, sessions))
         expected = attributed_leads(touches.last_paid_touch(sessions), leads)
         assert sorted(rows_of(jobs.attributed_leads(spark, folders)), key=_key) == sorted(rows_of(expected), key=_key)
+
+
+def test_live_touches_hold_no_state(spark, folders):
+    """What a batch costs must not grow with the visitors seen before."""
+    for rows in (FIRST_LANDING_SESSIONS, SECOND_LANDING_SESSIONS):
+        _land(sessions_df(spark, rows), folders, "sessions")
+        queries = jobs.start_last_paid_touch(spark, folders)
+        jobs.await_all(queries)
+        assert [p.stateOperators for q in queries for p in q.recentProgress if p.numInputRows] == [[]]
