@@ -33,11 +33,28 @@ def half_hours(sessions: DataFrame) -> DataFrame:
     )
 
 
+def combined_half_hours(summed: DataFrame) -> DataFrame:
+    """One row per visitor and half hour from the ``half_hours`` of several parts of the session log.
+
+    Rows are dealt out by visitor, which is also how ``visit_bursts`` needs them.
+    """
+    return (
+        summed.repartition("visitor_id")
+        .groupBy("visitor_id", "half_hour")
+        .agg(
+            F.min("first_visit").alias("first_visit"),
+            F.max("last_visit").alias("last_visit"),
+            F.sum("visits").alias("visits"),
+            F.sum("paid_visits").alias("paid_visits"),
+        )
+    )
+
+
 def visit_bursts(summed: DataFrame) -> DataFrame:
     """Runs of two or more visits of a visitor, each at most 30 minutes after the one before.
 
-    ``summed`` is ``half_hours``, so however busy a visitor is, its window has at
-    most 48 rows a day. Columns: visitor_id, first_visit, last_visit, visits, paid_visits.
+    ``summed`` has one row per visitor and half hour, so however busy a visitor is, its
+    window has at most 48 rows a day. Columns: visitor_id, first_visit, last_visit, visits, paid_visits.
     """
     in_time = Window.partitionBy("visitor_id").orderBy("half_hour")
     gap = ntz_micros("first_visit") - ntz_micros(F.lag("last_visit").over(in_time))

@@ -15,7 +15,7 @@ from clickmart.operators import alerts, crm
 from clickmart.sources.schemas import LEAD_CHANGES, LEADS
 from clickmart.streaming import changelog
 from clickmart.streaming.changelog import PART, PART_FIELD
-from clickmart.streaming.jobs import StreamFolders, read_stream, start_keyed
+from clickmart.streaming.jobs import StreamFolders, read_stream, start_combined
 
 # --- bursts of visits -----------------------------------------------------------------------
 
@@ -34,18 +34,18 @@ HALF_HOUR_SCHEMA = T.StructType(
 def start_visit_bursts(spark: SparkSession, folders: StreamFolders) -> list[StreamingQuery]:
     """Keep each visitor's visits summed per half hour; ``visit_bursts`` joins these up.
 
-    A late visit changes the row of its own half hour, and with it the bursts
-    around it. Sums are combined before the shuffle, so a robot is no heavier
-    than other visitors.
+    Each batch stores the sums of its own visits. A late visit adds to its own
+    half hour, and with it changes the bursts around it. Sums are combined before
+    the shuffle, so a robot is no heavier than other visitors.
     """
-    summed = alerts.half_hours(read_stream(spark, folders, "sessions"))
-    return [start_keyed(summed, folders, "visit_half_hours", HALF_HOUR_SCHEMA, ["visitor_id", "half_hour"])]
+    visits = read_stream(spark, folders, "sessions").select("visitor_id", "visit_date", "medium")
+    return [start_combined(visits, folders, "visit_half_hours", HALF_HOUR_SCHEMA, alerts.half_hours, alerts.combined_half_hours)]
 
 
 def visit_bursts(spark: SparkSession, folders: StreamFolders) -> DataFrame:
     """The current bursts of visits."""
-    summed = changelog.read_current(spark, folders.result("visit_half_hours"), HALF_HOUR_SCHEMA, ["visitor_id", "half_hour"])
-    return alerts.visit_bursts(summed)
+    summed = changelog.read_appended(spark, folders.result("visit_half_hours"), HALF_HOUR_SCHEMA)
+    return alerts.visit_bursts(alerts.combined_half_hours(summed))
 
 
 # --- leads within an hour of an ad visit ------------------------------------------------------

@@ -64,6 +64,17 @@ def test_visit_bursts(spark, folders, odd_dir):
     ]
 
 
+def test_live_bursts_hold_no_state_and_shuffle_stored_visits_once(spark, folders):
+    for day in ("2023-06-01", "2023-06-02"):
+        sessions_df(spark, [("x", f"{day} 10:00:00", "vk", "cpc", "x")] * 2).write.mode("append").parquet(folders.table("sessions"))
+        queries = alerts.start_visit_bursts(spark, folders)
+        jobs.await_all(queries)
+        assert [p.stateOperators for q in queries for p in q.recentProgress if p.numInputRows] == [[]]
+    found = alerts.visit_bursts(spark, folders)
+    assert [r.visits for r in found.collect()] == [2, 2]
+    assert found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0].count("Exchange hashpartitioning") == 1
+
+
 def quick_leads(sessions, leads) -> list[tuple]:
     visits: dict[str, list] = {}
     for r in sessions.collect():
