@@ -16,13 +16,21 @@ from clickmart.functions import is_paid, ntz_micros
 TOUCH_COLUMNS = ("visitor_id", "visit_date", "source", "medium", "campaign")
 
 
-def _pick_per_visitor(paid: DataFrame, *time_order: Column, columns: tuple[str, ...] = TOUCH_COLUMNS) -> DataFrame:
-    """The first session of each visitor by ``time_order``, then by its tags ascending with NULLs last.
+def _ordered_touch(*time_order: Column, columns: tuple[str, ...] = TOUCH_COLUMNS) -> Column:
+    """A session as a struct that sorts by ``time_order``, then by the tags ascending with NULLs last.
 
     The session's columns are part of what it is ordered by, so each value is shuffled once.
     """
     tags = [part for name in columns[2:] for part in (F.col(name).isNull().alias(f"no_{name}"), F.col(name))]
-    ordered = F.struct(*[part.alias(f"_order_{i}") for i, part in enumerate(time_order)], "visit_date", *tags)
+    return F.struct(*[part.alias(f"_order_{i}") for i, part in enumerate(time_order)], "visit_date", *tags)
+
+
+def latest_first(columns: tuple[str, ...] = TOUCH_COLUMNS) -> Column:
+    """A paid session as a struct whose smallest value is the last paid touch."""
+    return _ordered_touch(F.col("visit_date").isNotNull(), -ntz_micros("visit_date"), columns=columns)
+
+
+def _pick_per_visitor(paid: DataFrame, ordered: Column, columns: tuple[str, ...] = TOUCH_COLUMNS) -> DataFrame:
     best = paid.groupBy("visitor_id").agg(F.min(ordered).alias("touch"))
     return best.select("visitor_id", *[F.col(f"touch.{c}").alias(c) for c in columns[1:]])
 
@@ -37,7 +45,7 @@ def last_paid_touch(sessions: DataFrame) -> DataFrame:
     Columns: visitor_id, visit_date, source, medium, campaign.
     """
     paid = sessions.filter(is_paid("medium")).select(*TOUCH_COLUMNS)
-    return _pick_per_visitor(paid, F.col("visit_date").isNotNull(), -ntz_micros("visit_date"))
+    return _pick_per_visitor(paid, latest_first())
 
 
 def last_paid_ad_touch(sessions: DataFrame) -> DataFrame:
@@ -49,7 +57,7 @@ def last_paid_ad_touch(sessions: DataFrame) -> DataFrame:
     """
     columns = (*TOUCH_COLUMNS, "content")
     paid = sessions.filter(is_paid("medium")).select(*columns)
-    return _pick_per_visitor(paid, F.col("visit_date").isNotNull(), -ntz_micros("visit_date"), columns=columns)
+    return _pick_per_visitor(paid, latest_first(columns), columns)
 
 
 def first_paid_touch(sessions: DataFrame) -> DataFrame:
@@ -62,7 +70,7 @@ def first_paid_touch(sessions: DataFrame) -> DataFrame:
         sessions.filter(is_paid("medium") & F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull())
         .select(*TOUCH_COLUMNS)
     )
-    return _pick_per_visitor(paid)
+    return _pick_per_visitor(paid, _ordered_touch())
 
 
 def last_paid_instant(sessions: DataFrame) -> DataFrame:

@@ -54,9 +54,9 @@ def parts_of(keys: DataFrame, key: str) -> list[int]:
 def replace_rows(rows: DataFrame, path: str) -> None:
     """Replace a folder, with a level of part folders if the rows have a part."""
     if PART in rows.columns:
-        rows.hint("rebalance", PART).write.mode("overwrite").partitionBy(PART).parquet(path)
+        rows.hint("rebalance", PART).write.mode("overwrite").partitionBy(PART).parquet(path, compression="zstd")
     else:
-        rows.write.mode("overwrite").parquet(path)
+        rows.write.mode("overwrite").parquet(path, compression="zstd")
 
 
 def _fs(spark: SparkSession, path: str):
@@ -96,12 +96,6 @@ def _snapshot_path(table_dir: str, upto: int) -> str:
     return f"{_table(table_dir)}/{SNAPSHOTS}/upto={upto}"
 
 
-def ensure_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder if it is missing, so that a stream can watch it before its first file."""
-    fs, hpath = _fs(spark, path)
-    fs.mkdirs(hpath)
-
-
 def append_rows(rows: DataFrame, table_dir: str, batch_id: int) -> None:
     """Store one batch of an append-only table; a replayed batch replaces its own folder."""
     replace_rows(rows, f"{_table(table_dir)}/{BATCH}={batch_id}")

@@ -284,32 +284,11 @@ COUNT_KEYS = visitor_totals.COUNT_KEYS
 COUNT_VALUES = visitor_totals.COUNT_VALUES
 
 
-def touch_updates(spark: SparkSession, folders: StreamFolders) -> DataFrame:
-    """The stored last-paid-touch changelog read back as a stream of touch updates.
-
-    Each row is a visitor's new touch after some micro-batch of sessions: the
-    session log already reduced, map-side, to at most one row per visitor and
-    batch. A replayed batch may land its rows twice; taking the best touch
-    again changes nothing, so repeats are harmless downstream.
-    """
-    schema = T.StructType(
-        [*TOUCH_SCHEMA.fields, T.StructField(changelog.BATCH, T.LongType())]
-    )
-    reader = spark.readStream.schema(schema)
-    if folders.max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", folders.max_files_per_trigger)
-    return reader.parquet(folders.result("last_paid_touch"))
-
-
 def _visitor_events(spark: SparkSession, folders: StreamFolders) -> DataFrame:
-    """Touch updates (kind 0) and dated leads of known visitors (kind 1) as one stream."""
-    touches = touch_updates(spark, folders).select(
+    """Paid sessions (kind 0) and dated leads of known visitors (kind 1) as one stream."""
+    sessions = read_stream(spark, folders, "sessions").filter(is_paid("medium")).select(
         F.lit(0).alias("kind"),
-        "visitor_id",
-        "visit_date",
-        "source",
-        "medium",
-        "campaign",
+        *TOUCH_SCHEMA.fieldNames(),
         F.lit(None).cast("string").alias("lead_id"),
         F.lit(None).cast("timestamp_ntz").alias("created_at"),
         F.lit(None).cast("int").alias("status_id"),
@@ -331,27 +310,22 @@ def _visitor_events(spark: SparkSession, folders: StreamFolders) -> DataFrame:
             "amount",
         )
     )
-    return touches.unionByName(leads).select(*visitor_totals.EVENT_COLUMNS)
+    return sessions.unionByName(leads).select(*visitor_totals.EVENT_COLUMNS)
 
 
 def _mart_tables(folders: StreamFolders) -> dict[str, str]:
     return {
         "touches": folders.result("mart_touches"),
         "leads": folders.result("mart_leads"),
-        "contributions": folders.result("mart_contributions"),
         "counts": folders.result("campaign_counts"),
     }
 
 
 def _mart_sink(tables: dict[str, str], compact_every: int):
-    """foreachBatch sink: revise the affected visitors' contributions and the per-key counts."""
+    """foreachBatch sink: revise the affected visitors' touches and the per-key counts."""
 
     def sink(events: DataFrame, batch_id: int) -> None:
-        events.persist()
-        try:
-            visitor_totals.apply_batch(events, tables, batch_id, compact_every)
-        finally:
-            events.unpersist()
+        visitor_totals.apply_batch(events, tables, batch_id, compact_every)
 
     return sink
 
@@ -359,21 +333,11 @@ def _mart_sink(tables: dict[str, str], compact_every: int):
 def start_campaign_daily(spark: SparkSession, folders: StreamFolders) -> list[StreamingQuery]:
     """Keep the daily campaign mart current while all four inputs stream in.
 
-    Three queries. (1) The live last paid touch: Spark's streaming
-    aggregation, combined map-side, so a visitor with a third of all sessions
-    still yields one touch update per batch. (2) A micro-batch job over those
-    touch updates and the lead stream that revises, with joins and
-    aggregations over stored tables, what each affected visitor adds to its
-    mart key, and adds the differences to stored per-key counts
-    (``visitor_totals``). (3) The live spend of both feeds. The mart is the
-    join of (2) and (3) at read time (``campaign_daily``). With the
-    availableNow trigger the touch query finishes before (2) reads its output.
+    Two queries. (1) A micro-batch job over sessions and leads that finds whose
+    last paid touch or leads changed, and adds the difference this makes to
+    stored per-key counts (``visitor_totals``). (2) The live spend of both feeds.
+    The mart is the join of both at read time (``campaign_daily``).
     """
-    touch_queries = start_last_paid_touch(spark, folders)
-    if folders.trigger.get("availableNow"):
-        await_all(touch_queries)
-    # An always-on job starts watching the touches before the first of them is written.
-    changelog.ensure_folder(spark, folders.result("last_paid_touch"))
     counts = (
         _visitor_events(spark, folders)
         .writeStream.outputMode("append")
@@ -383,7 +347,7 @@ def start_campaign_daily(spark: SparkSession, folders: StreamFolders) -> list[St
         .trigger(**folders.trigger)
         .start()
     )
-    return [*touch_queries, counts, *start_daily_spend(spark, folders)]
+    return [counts, *start_daily_spend(spark, folders)]
 
 
 def campaign_daily(spark: SparkSession, folders: StreamFolders) -> DataFrame:
