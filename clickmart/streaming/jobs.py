@@ -211,7 +211,7 @@ def start_attributed_leads(spark: SparkSession, folders: StreamFolders, sessions
     have moved their touches. Batch folders make each batch land exactly once.
     """
     touches_dir, leads_dir, credited_dir = (folders.result(name) for name in ("_touches_snapshot", "received_leads", "attributed_leads"))
-    last_paid_touch(sessions).write.mode("overwrite").parquet(touches_dir)
+    changelog.replace_rows(last_paid_touch(sessions), touches_dir)
 
     def credited(leads: DataFrame) -> DataFrame:
         return credit_leads(as_utm(leads.sparkSession.read.schema(TOUCH_SCHEMA).parquet(touches_dir)), leads)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from clickmart.operators import kpis, touches
 from clickmart.operators.attribution import attributed_leads
 from clickmart.plans.dashboard import build_mart
 from clickmart.sources import MarketingInputs, read_inputs
-from clickmart.streaming import changelog, jobs
+from clickmart.streaming import changelog, jobs, visitor_totals
 from clickmart.streaming.jobs import StreamFolders
 from tests.fixtures import LEAD_ROWS, SESSION_ROWS, VK_ROWS, YA_ROWS, ads_df, hand_inputs, leads_df, sessions_df
 from tests.helpers import rows_of
@@ -221,3 +222,20 @@ def test_live_touches_hold_no_state(spark, folders):
         queries = jobs.start_last_paid_touch(spark, folders)
         jobs.await_all(queries)
         assert [p.stateOperators for q in queries for p in q.recentProgress if p.numInputRows] == [[]]
+
+
+def test_a_batch_revises_only_visitors_whose_touch_or_leads_change(spark):
+    """Made-up visits: 'a' comes again later, 'b' gets an earlier visit, 'c' a lead, 'd' is new."""
+    stored = sessions_df(spark, [(v, "2023-06-02 10:00:00", "vk", "cpc", "x") for v in "abc"])
+    late = [("a", "2023-06-03 10:00:00", "vk", "cpc", "y"), ("b", "2023-06-01 10:00:00", "vk", "cpc", "y"), ("d", "2023-06-01 10:00:00", "vk", "cpc", "y")]
+    leads = spark.createDataFrame([("a", False), ("b", False), ("c", True), ("e", True)], "visitor_id string, is_new boolean")
+    revised = visitor_totals.revised_touches(sessions_df(spark, late), stored, leads)
+    found = {(r.visitor_id, r.campaign, r.old_campaign, r.has_leads) for r in revised.collect()}
+    assert found == {("a", "y", "x", True), ("c", "x", "x", True), ("d", "y", None, False)}
+
+
+def test_touches_for_streamed_leads_are_stored_compactly(spark, folders):
+    _land(leads_df(spark, LEAD_ROWS), folders, "leads")
+    jobs.await_all(jobs.start_attributed_leads(spark, folders, sessions_df(spark)))
+    files = list(Path(folders.result("_touches_snapshot")).glob("*.parquet"))
+    assert files and all(f.name.endswith(".zstd.parquet") for f in files)
