@@ -26,9 +26,10 @@ def validate_inputs(
     """Check the four inputs and quarantine rows breaking a NULL or negative-spend rule.
 
     Each table is first checked against its declared schema (a missing column
-    or another type raises ``SchemaMismatch``). One pass then stores its rows under
+    or another type raises ``SchemaMismatch``). Its rows are then stored under
     ``<quarantine_dir>/<table>``: bad ones in ``passed=false`` with the names of
-    their ``broken_rules``, the others in ``passed=true``. Returns the rule counts
+    their ``broken_rules``, the others in ``passed=true``. Each kind is written by
+    itself, as writing both at once would sort them in memory. Returns the rule counts
     (23 rows) and the clean rows of each table, unchanged.
     """
     counts = []
@@ -38,7 +39,8 @@ def validate_inputs(
         counts.append(quality.rule_counts(df, table))
         checked = quality.with_broken_rules(df, table)
         folder = f"{quarantine_dir.rstrip('/')}/{table}"
-        checked.write.mode("overwrite").partitionBy("passed").parquet(folder)
+        for passed in ("false", "true"):
+            checked.filter(f"passed = {passed}").drop("passed").write.mode("overwrite").parquet(f"{folder}/passed={passed}")
         clean[table] = spark.read.schema(checked.schema).parquet(folder).filter("passed").select(*df.columns)
     return reduce(DataFrame.unionByName, counts), clean
 

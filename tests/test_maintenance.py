@@ -44,6 +44,13 @@ def test_validate_counts_and_quarantine(spark, data_dir, con):
         assert clean[table].schema == maintenance.read_table(spark, data_dir, table).schema
 
 
+def test_passed_and_bad_rows_are_written_one_after_the_other(spark, data_dir, tmp_path):
+    """A single write of both kinds would sort each input file's rows in memory."""
+    maintenance.validate_inputs(spark, data_dir, str(tmp_path))
+    for table in maintenance.ATTRIBUTION_TABLES:
+        assert all((tmp_path / table / f"passed={passed}" / "_SUCCESS").exists() for passed in ("true", "false"))
+
+
 def test_validate_rejects_a_changed_type(spark, tmp_path):
     path = tmp_path / "leads.parquet"
     spark.range(3).selectExpr("cast(id as string) as visitor_id", "id as lead_id").write.parquet(str(path))
