@@ -109,7 +109,8 @@ def _revise_quick_leads(folders: StreamFolders):
         lead_days = left | visited | {day + 1 for day in visited}
         affected = leads.filter(F.col(PART).isin(lead_days)).join(visitors, "visitor_id", "left_semi")
         affected = affected.groupBy(*QUICK_LEAD_KEYS).agg(F.sum("copies").alias("copies"))
-        near = visits.filter(F.col(PART).isin(lead_days | {day - 1 for day in lead_days})).join(visitors, "visitor_id", "left_semi")
+        # Few visitors leave leads, so only their visits are sorted by time.
+        near = visits.filter(F.col(PART).isin(lead_days | {day - 1 for day in lead_days})).join(affected, "visitor_id", "left_semi")
         found = alerts.leads_after_ad_visit(affected, alerts.ad_instants(near))
         changelog.write_changes(found.select(*QUICK_LEAD_SCHEMA.fieldNames()), found_dir, batch_id)
         changelog.compact_appended(spark, visits_dir, VISIT_SCHEMA, batch_id, folders.compact_every)
